@@ -85,3 +85,26 @@ class RunStore:
         except AnalysisException:
             return self.spark.createDataFrame([], full)
         return df
+
+
+def publish(
+    store: RunStore,
+    run_id: str,
+    outputs: dict[str, DataFrame],
+    at: datetime,
+    gates: tuple[str, ...] = (),
+    partition_by: dict[str, list[str]] | None = None,
+) -> dict[str, DataFrame]:
+    """Write every output of a run, then commit it unless a gate output has rows.
+
+    Outputs are written in the given order (put the snapshot last) and read back,
+    which also cuts their lineage. Gates are violation outputs: any row in one
+    blocks the commit, so nothing of the run becomes visible. Returns the written
+    outputs as DataFrames read from storage.
+    """
+    written = {}
+    for name, df in outputs.items():
+        written[name] = store.write(name, run_id, df, (partition_by or {}).get(name))
+    if all(written[g].isEmpty() for g in gates):
+        store.commit(run_id, list(outputs), at)
+    return written
