@@ -46,13 +46,10 @@ def check_foreign_key_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def check_foreign_key_account_report(spark: SparkSession, root: str) -> DataFrame:
-    """Replica accounts whose owner is missing from the client replica."""
-    return check_foreign_key(
-        read_table(spark, root, "account_report"),
-        read_table(spark, root, "holder_report"),
-        {"client_id": "client_id"},
-        report=["account_number", "client_id"],
-    )
+    """Replica accounts whose owner is missing from the client replica (the owner is required)."""
+    replica = read_table(spark, root, "account_report").select("account_number", "client_id")
+    clients = read_table(spark, root, "holder_report").select("client_id")
+    return replica.join(clients, "client_id", "left_anti").select("account_number", "client_id")
 
 
 def check_not_null_accounts(spark: SparkSession, root: str) -> DataFrame:

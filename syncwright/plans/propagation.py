@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwright.operators.constraints import check_foreign_key
 from syncwright.plans import accounts as acc
 from syncwright.plans import holders as hold
 from syncwright.plans.context import RunContext
@@ -30,8 +29,10 @@ def account_replica(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphaned_accounts(accounts: DataFrame, clients: DataFrame) -> DataFrame:
-    """Account replica rows whose owner is absent from the client replica."""
-    return check_foreign_key(accounts, clients, {"client_id": "client_id"}, report=["account_number", "client_id"])
+    """Account replica rows whose owner is absent from the client replica (a missing owner included)."""
+    return accounts.select("account_number", "client_id").join(clients.select("client_id"), "client_id", "left_anti").select(
+        "account_number", "client_id"
+    )
 
 
 def replica_integrity_after_propagation(spark: SparkSession, root: str) -> DataFrame:
