@@ -191,34 +191,47 @@ def merge(
             return "INSERT"
         return "UPDATE"
 
-    action = None
+    # Stage 1, over the join: the chosen clause once per row, every value a clause may
+    # assign, and the old image. Stage 2 refers to the clause number by name, so the
+    # condition chain is evaluated once instead of once per output column.
+    staged = [
+        *[F.coalesce(tgt(k), src(k)).alias(f"key_{k}") for k in key],
+        F.when(is_matched, MATCHED).when(source_only, SOURCE_ONLY).otherwise(TARGET_ONLY).alias(MATCH),
+        clause_no.alias("_clause"),
+        t_p.alias(_T_PRESENT),
+        *[tgt(c).alias(f"old_{c}") for c in columns],
+    ]
+    choices: dict[str, list[tuple[int, str]]] = {c: [] for c in columns}
     for no, clause in all_clauses.items():
-        cond = clause_no == no
-        action = F.when(cond, action_of(clause)) if action is None else action.when(cond, action_of(clause))
-    action = action if action is not None else F.lit(None).cast("string")
-
-    new_cols = []
-    for c in columns:
-        expr = None
-        for no, clause in all_clauses.items():
+        for c in columns:
             if isinstance(clause, (Update, UpdateBySource)) and c in clause.set:
                 value = clause.set[c]
             elif isinstance(clause, Insert):
                 value = src(c) if clause.values is None else clause.values.get(c, F.lit(None))
             else:
                 continue
-            cond = clause_no == no
-            expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-        expr = tgt(c) if expr is None else expr.otherwise(tgt(c))
-        new_cols.append(expr.cast(target.schema[c].dataType).alias(f"new_{c}"))
+            name = f"_v{no}_{c}"
+            staged.append(value.alias(name))
+            choices[c].append((no, name))
+    stage1 = joined.select(*staged)
 
-    label = F.when(is_matched, MATCHED).when(source_only, SOURCE_ONLY).otherwise(TARGET_ONLY)
-    classified = joined.select(
-        *[F.coalesce(tgt(k), src(k)).alias(f"key_{k}") for k in key],
-        label.alias(MATCH),
+    chosen = F.col("_clause")
+    action = None
+    for no, clause in all_clauses.items():
+        action = F.when(chosen == no, action_of(clause)) if action is None else action.when(chosen == no, action_of(clause))
+    action = action if action is not None else F.lit(None).cast("string")
+    new_cols = []
+    for c in columns:
+        expr = F.col(f"old_{c}")
+        for no, name in reversed(choices[c]):
+            expr = F.when(chosen == no, F.col(name)).otherwise(expr)
+        new_cols.append(expr.cast(target.schema[c].dataType).alias(f"new_{c}"))
+    classified = stage1.select(
+        *[F.col(f"key_{k}") for k in key],
+        F.col(MATCH),
         action.alias(ACTION),
-        t_p.alias(_T_PRESENT),
-        *[tgt(c).alias(f"old_{c}") for c in columns],
+        F.col(_T_PRESENT),
+        *[F.col(f"old_{c}") for c in columns],
         *new_cols,
     )
     return MergeResult(classified=classified, columns=columns, key=key)
