@@ -59,6 +59,16 @@ def accepted_changes(feed: DataFrame) -> DataFrame:
     return distinct_changes(feed).where(rates_valid())
 
 
+def accepted(feed: DataFrame) -> DataFrame:
+    """Changes with valid rate texts, redelivered copies still included.
+
+    Enough for the replica: a copy has the same seq and images as the original, so
+    the last-writer-wins registers ignore it, and the feed is never shuffled whole
+    just to drop copies.
+    """
+    return feed.where(rates_valid())
+
+
 def typed_image(side: str) -> Column:
     """An image struct with the rate read as DECIMAL(4,3); NULL when the image is NULL."""
     return F.when(
@@ -127,12 +137,12 @@ def replica_after(start: DataFrame, changes: DataFrame) -> DataFrame:
 
 def account_replica_apply(spark: SparkSession, root: str) -> DataFrame:
     """The account replica brought up to date from the whole account feed."""
-    return replica_after(read_table(spark, root, "account_report"), _accepted(spark, root))
+    return replica_after(read_table(spark, root, "account_report"), accepted(_feed(spark, root)))
 
 
 def account_replica_as_of(spark: SparkSession, root: str, as_of: datetime = REPLAY_AS_OF) -> DataFrame:
     """The account replica as it stood at ``as_of``: only changes committed by then count."""
-    changes = _accepted(spark, root).where(F.col("commit_time") <= stamp(as_of))
+    changes = accepted(_feed(spark, root)).where(F.col("commit_time") <= stamp(as_of))
     return replica_after(read_table(spark, root, "account_report"), changes)
 
 
@@ -273,7 +283,7 @@ def replica_as_written(start: DataFrame, changes: DataFrame) -> DataFrame:
 
 def account_replica_as_written(spark: SparkSession, root: str) -> DataFrame:
     """The account replica after the original trigger's update branch over the feed."""
-    return replica_as_written(read_table(spark, root, "account_report"), _accepted(spark, root))
+    return replica_as_written(read_table(spark, root, "account_report"), accepted(_feed(spark, root)))
 
 
 # ---------------------------------------------------------------------------

@@ -73,13 +73,17 @@ def replica_after(start: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def holder_replica_apply(spark: SparkSession, root: str) -> DataFrame:
-    """The client replica brought up to date from the whole client feed."""
-    return replica_after(read_table(spark, root, "holder_report"), _changes(spark, root))
+    """The client replica brought up to date from the whole client feed.
+
+    The raw feed goes straight into the registers: a redelivered copy has the same
+    seq and images, so it cannot change a last-writer-wins register.
+    """
+    return replica_after(read_table(spark, root, "holder_report"), read_table(spark, root, "holder_feed"))
 
 
 def holder_replica_as_of(spark: SparkSession, root: str, as_of: datetime = REPLAY_AS_OF) -> DataFrame:
     """The client replica as it stood at ``as_of``: only changes committed by then count."""
-    changes = _changes(spark, root).where(F.col("commit_time") <= stamp(as_of))
+    changes = read_table(spark, root, "holder_feed").where(F.col("commit_time") <= stamp(as_of))
     return replica_after(read_table(spark, root, "holder_report"), changes)
 
 
@@ -142,7 +146,7 @@ def replica_as_written(start: DataFrame, changes: DataFrame) -> DataFrame:
 
 def holder_replica_as_written(spark: SparkSession, root: str) -> DataFrame:
     """The client replica after the original trigger's update branch over the feed."""
-    return replica_as_written(read_table(spark, root, "holder_report"), _changes(spark, root))
+    return replica_as_written(read_table(spark, root, "holder_report"), read_table(spark, root, "holder_feed"))
 
 
 # ---------------------------------------------------------------------------

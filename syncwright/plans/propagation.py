@@ -21,11 +21,11 @@ from syncwright.sources.tables import read_table
 
 
 def client_replica(spark: SparkSession, root: str) -> DataFrame:
-    return hold.replica_after(read_table(spark, root, "holder_report"), hold.holder_changes(read_table(spark, root, "holder_feed")))
+    return hold.replica_after(read_table(spark, root, "holder_report"), read_table(spark, root, "holder_feed"))
 
 
 def account_replica(spark: SparkSession, root: str) -> DataFrame:
-    return acc.replica_after(read_table(spark, root, "account_report"), acc.accepted_changes(read_table(spark, root, "account_feed")))
+    return acc.replica_after(read_table(spark, root, "account_report"), acc.accepted(read_table(spark, root, "account_feed")))
 
 
 def orphaned_accounts(accounts: DataFrame, clients: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def holder_propagation(spark: SparkSession, root: str, ctx: RunContext = RunCont
     outputs = {
         "audit": hold.audit_rows(hold.audited_changes(changes), ctx),
         "delete_violations": hold.forbidden_deletes(changes, read_table(spark, root, "accounts")),
-        "replica": hold.replica_after(read_table(spark, root, "holder_report"), changes),
+        "replica": hold.replica_after(read_table(spark, root, "holder_report"), read_table(spark, root, "holder_feed")),
     }
     return publish(store, ctx.run_id, outputs, ctx.now)["replica"]
 
@@ -95,7 +95,7 @@ def account_propagation(spark: SparkSession, root: str, ctx: RunContext = RunCon
     feed = read_table(spark, root, "account_feed")
     distinct = acc.distinct_changes(feed)
     accepted = distinct.where(acc.rates_valid())
-    replica = acc.replica_after(read_table(spark, root, "account_report"), accepted)
+    replica = acc.replica_after(read_table(spark, root, "account_report"), acc.accepted(feed))
     rejected = distinct.where(~acc.rates_valid()).select("seq", acc.KEY, "op", F.lit("bad_rate").alias("reason"))
     outputs = {
         "quarantine": rejected,
