@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from syncwright.functions.compare import any_differs
+from syncwright.session import checkpoint_root
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 
@@ -103,12 +104,37 @@ def merge_registers(registers: DataFrame, key: str) -> DataFrame:
     )
 
 
+# Up to this many registers are broadcast to the replica's scan instead of shuffling
+# the replica; a register row is one key with two small images.
+BROADCAST_REGISTER_ROWS = 1_000_000
+
+
+def _replica_rows(key, columns, types, from_last, from_insert, t, in_start, r_key) -> tuple[Column, list[Column]]:
+    """(present, output columns) of a replica row from its start side ``t`` and register ``r``."""
+    touched = r_key.isNotNull()
+    has_insert = F.col("r.insert_seq").isNotNull()
+    present = F.when(~touched, in_start).when(F.col("r.last.op") == DELETE, F.lit(False)).otherwise(in_start | has_insert)
+    out = []
+    for c in columns:
+        if c == key:
+            value = F.coalesce(t(key), r_key)
+        elif c in from_last:
+            value = F.when(touched, F.col(f"r.last.image.{c}")).otherwise(t(c))
+        elif c in from_insert:
+            value = F.when(has_insert, F.col(f"r.inserted.{c}")).otherwise(t(c))
+        else:
+            value = t(c)
+        out.append(value.cast(types[c]).alias(c))
+    return present, out
+
+
 def apply_registers(
     start: DataFrame,
     registers: DataFrame,
     key: str,
     from_last: Sequence[str],
     from_insert: Sequence[str] = (),
+    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """The replica after applying per-key registers to ``start``.
 
@@ -116,25 +142,42 @@ def apply_registers(
     when it is in ``start`` or has an INSERT. Columns in ``from_last`` come from the
     last change's image; columns in ``from_insert`` from the last INSERT's image, or
     from ``start`` when the key has no INSERT. Keys without changes keep their row;
-    keys with neither a start row nor an INSERT are ignored. One full outer join.
+    keys with neither a start row nor an INSERT are ignored.
+
+    Plan shape: with ``broadcast_rows`` set, the registers are first checkpointed
+    (which cuts their lineage) and counted. If at most that many, they are
+    broadcast: the replica is scanned with a broadcast left join and a broadcast
+    semi join and is never shuffled, which suits a day's changes against a large
+    replica. Otherwise, or without the check, it is one full outer join that
+    shuffles both sides by key.
     """
     columns = start.columns
+    types = {c: start.schema[c].dataType for c in columns}
+    if broadcast_rows is not None:
+        checkpoint_root(registers.sparkSession)
+        registers = registers.checkpoint(eager=True)
+        if registers.count() <= broadcast_rows:
+            return _apply_broadcast(start, registers, key, columns, types, from_last, from_insert)
     t = start.withColumn("_in_start", F.lit(True)).alias("t")
-    r = registers.alias("r")
-    joined = t.join(r, F.col(f"t.{key}") == F.col(f"r.{key}"), "full_outer")
-    in_start = F.coalesce(F.col("_in_start"), F.lit(False))
-    touched = F.col(f"r.{key}").isNotNull()
-    has_insert = F.col("r.insert_seq").isNotNull()
-    present = F.when(~touched, in_start).when(F.col("r.last.op") == DELETE, F.lit(False)).otherwise(in_start | has_insert)
-    out = []
-    for c in columns:
-        if c == key:
-            value = F.coalesce(F.col(f"t.{key}"), F.col(f"r.{key}"))
-        elif c in from_last:
-            value = F.when(touched, F.col(f"r.last.image.{c}")).otherwise(F.col(f"t.{c}"))
-        elif c in from_insert:
-            value = F.when(has_insert, F.col(f"r.inserted.{c}")).otherwise(F.col(f"t.{c}"))
-        else:
-            value = F.col(f"t.{c}")
-        out.append(value.cast(start.schema[c].dataType).alias(c))
+    joined = t.join(registers.alias("r"), F.col(f"t.{key}") == F.col(f"r.{key}"), "full_outer")
+    present, out = _replica_rows(
+        key, columns, types, from_last, from_insert,
+        lambda c: F.col(f"t.{c}"), F.coalesce(F.col("_in_start"), F.lit(False)), F.col(f"r.{key}"),
+    )
     return joined.where(present).select(*out)
+
+
+def _apply_broadcast(start, registers, key, columns, types, from_last, from_insert) -> DataFrame:
+    small = F.broadcast(registers)
+    kept = start.alias("t").join(small.alias("r"), F.col(f"t.{key}") == F.col(f"r.{key}"), "left")
+    present, out = _replica_rows(
+        key, columns, types, from_last, from_insert, lambda c: F.col(f"t.{c}"), F.lit(True), F.col(f"r.{key}")
+    )
+    existing = kept.where(present).select(*out)
+    # Registers of keys the replica does not hold: only these can insert rows.
+    held = start.select(key).join(F.broadcast(registers.select(key)), key, "left_semi")
+    fresh = registers.join(held, key, "left_anti").alias("r")
+    present, out = _replica_rows(
+        key, columns, types, from_last, from_insert, lambda c: F.lit(None).cast(types[c]), F.lit(False), F.col(f"r.{key}")
+    )
+    return existing.unionByName(fresh.where(present).select(*out))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from syncwright.functions.compare import differs
 from syncwright.operators.changes import (
+    BROADCAST_REGISTER_ROWS,
     DELETE,
     INSERT,
     UPDATE,
@@ -69,7 +70,7 @@ def replica_after(start: DataFrame, changes: DataFrame) -> DataFrame:
     """
     image = F.struct(*[F.col(f"after.{f}").alias(f) for f in FIELDS])
     registers = change_registers(changes, KEY, image)
-    return apply_registers(start, registers, KEY, from_last=FIELDS)
+    return apply_registers(start, registers, KEY, from_last=FIELDS, broadcast_rows=BROADCAST_REGISTER_ROWS)
 
 
 def holder_replica_apply(spark: SparkSession, root: str) -> DataFrame:

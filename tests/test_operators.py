@@ -192,3 +192,15 @@ def test_date_literals_do_not_depend_on_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert value == datetime(2024, 4, 1)
     assert date(2024, 4, 1) == value.date()
+
+
+def test_broadcast_and_shuffled_register_apply_agree(spark):
+    rng = random.Random(23)
+    feed = _random_feed(rng, n=300)
+    start = {k: (f"s{k}", 2) for k in range(0, 40, 2)}
+    start_df = spark.createDataFrame([(k, *v) for k, v in start.items()], START)
+    regs = change_registers(spark.createDataFrame(feed, FEED), "k", F.col("after"))
+    expected = _brute_force_replica(start, feed, from_insert=("name",))
+    for limit in (None, 0, 10**6):  # no check, check that falls back to the shuffle, check that broadcasts
+        got = apply_registers(start_df, regs, "k", from_last=["rate"], from_insert=["name"], broadcast_rows=limit)
+        assert {r.k: (r.name, r.rate) for r in got.collect()} == expected, limit
