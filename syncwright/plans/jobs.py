@@ -9,12 +9,14 @@ unfinished one replaces only that run's own folders.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright.operators.changes import distinct_changes
 from syncwright.operators.constraints import duplicate_keys
 from syncwright.operators.identity import next_identity
+from syncwright.operators.merge import MergeResult
 from syncwright.plans import accounts as acc
 from syncwright.plans import appointments as appt
 from syncwright.plans import holders as hold
@@ -75,16 +77,23 @@ def run_daily_sync(
     if store.is_committed(ctx.run_id):
         return store.read("report", ctx.run_id, schema)
     view = appt.source_view(appointments, customers)
-    result = appt.sync_as_specified(report, view)
-    first_log_id = next_identity(audit, "log_id")
-    new_report = result.table
-    outputs = {
-        "quarantine": appointment_quarantine(appointments, customers),
-        "audit": appt.date_audit_rows(result.changes, first_log_id, ctx),
-        "report_key_violations": duplicate_keys(new_report, [appt.KEY]),
-        "report": new_report,
-    }
-    written = publish(store, ctx.run_id, outputs, ctx.now, gates=("report_key_violations",))
+    merged = appt.sync_as_specified(report, view)
+    # Report, audit and key check all derive from the one classified join: keep it
+    # for the run instead of joining three times (lost blocks recompute from lineage).
+    classified = merged.classified.persist(StorageLevel.MEMORY_AND_DISK)
+    result = MergeResult(classified=classified, columns=merged.columns, key=merged.key)
+    try:
+        first_log_id = next_identity(audit, "log_id")
+        new_report = result.table
+        outputs = {
+            "quarantine": appointment_quarantine(appointments, customers),
+            "audit": appt.date_audit_rows(result.changes, first_log_id, ctx),
+            "report_key_violations": duplicate_keys(new_report, [appt.KEY]),
+            "report": new_report,
+        }
+        written = publish(store, ctx.run_id, outputs, ctx.now, gates=("report_key_violations",))
+    finally:
+        classified.unpersist()
     return written["report"]
 
 

@@ -8,6 +8,7 @@ client replica and publishes nothing if one does not.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -93,7 +94,8 @@ def account_propagation(spark: SparkSession, root: str, ctx: RunContext = RunCon
     if store.is_committed(ctx.run_id):
         return store.read("replica", ctx.run_id, ACCOUNT_REPORT.schema)
     feed = read_table(spark, root, "account_feed")
-    distinct = acc.distinct_changes(feed)
+    # Quarantine and audit both read the deduplicated feed; keep it for the run.
+    distinct = acc.distinct_changes(feed).persist(StorageLevel.MEMORY_AND_DISK)
     accepted = distinct.where(acc.rates_valid())
     replica = acc.replica_after(read_table(spark, root, "account_report"), acc.accepted(feed))
     rejected = distinct.where(~acc.rates_valid()).select("seq", acc.KEY, "op", F.lit("bad_rate").alias("reason"))
@@ -103,8 +105,11 @@ def account_propagation(spark: SparkSession, root: str, ctx: RunContext = RunCon
         "replica": replica,
     }
     staged = {}
-    for name, df in outputs.items():
-        staged[name] = store.write(name, ctx.run_id, df)
+    try:
+        for name, df in outputs.items():
+            staged[name] = store.write(name, ctx.run_id, df)
+    finally:
+        distinct.unpersist()
     violations = store.write("owner_violations", ctx.run_id, orphaned_accounts(staged["replica"], client_replica(spark, root)))
     if violations.isEmpty():
         store.commit(ctx.run_id, list(outputs) + ["owner_violations"], ctx.now)
