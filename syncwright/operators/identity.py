@@ -32,6 +32,12 @@ def _numeric(column: Column, dtype: T.DataType) -> Column:
         return F.unix_micros(column.cast("timestamp"))
     if isinstance(dtype, T.DateType):
         return F.unix_date(column)
+    if isinstance(dtype, T.StringType):
+        # The first 7 UTF-8 bytes as a number: monotone in binary string order, so
+        # ranges stay ordered; strings sharing the prefix share a range.
+        return F.conv(F.rpad(F.substring(F.hex(column), 1, 14), 14, "0"), 16, 10).cast("long")
+    if isinstance(dtype, (T.DecimalType, T.DoubleType, T.FloatType)):
+        return F.floor(column).cast("long")
     return column.cast("long")
 
 

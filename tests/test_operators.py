@@ -204,3 +204,12 @@ def test_broadcast_and_shuffled_register_apply_agree(spark):
     for limit in (None, 0, 10**6):  # no check, check that falls back to the shuffle, check that broadcasts
         got = apply_registers(start_df, regs, "k", from_last=["rate"], from_insert=["name"], broadcast_rows=limit)
         assert {r.k: (r.name, r.rate) for r in got.collect()} == expected, limit
+
+
+def test_identity_by_text_order(spark):
+    rng = random.Random(9)
+    words = list({"".join(rng.choice("abcé ") for _ in range(rng.randrange(1, 12))) for _ in range(500)})
+    df = spark.createDataFrame([(w,) for w in words], "w string").repartition(7)
+    got = {r.w: r.n for r in assign_identity(df, "n", ["w"], rows_per_range=20).collect()}
+    ordered = sorted(words, key=lambda w: w.encode("utf-8"))
+    assert got == {w: i + 1 for i, w in enumerate(ordered)}
