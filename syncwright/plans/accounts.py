@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright.functions.compare import differs
@@ -31,6 +31,7 @@ from syncwright.operators.changes import (
     change_registers,
     distinct_changes,
     image_consistent,
+    replicas_by_day,
     snapshot_diff,
 )
 from syncwright.operators.clean import clean_rows
@@ -148,71 +149,8 @@ def account_replica_as_of(spark: SparkSession, root: str, as_of: datetime = REPL
 
 
 def daily_replicas(start: DataFrame, changes: DataFrame) -> DataFrame:
-    """One replica snapshot per calendar day of the changes' span, in one pass.
-
-    Per (account, commit day) the day's changes reduce to a register (partial
-    aggregation absorbs hot accounts); a running merge of those registers over the
-    days gives each account's state at the end of every day it changed, which holds
-    until its next change day. Days are then expanded, and accounts never touched
-    repeat their start row on every day.
-    """
-    days = changes.select(F.to_date("commit_time").alias("day"))
-    span = days.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
-    if span["first"] is None:
-        return start.limit(0).withColumn("snapshot_date", F.lit(None).cast("date"))
-    first, last = span["first"], span["last"]
-    dated = changes.withColumn("_day", F.to_date("commit_time"))
-    image = typed_image("after")
-    is_insert = F.col("op") == INSERT
-    per_day = dated.groupBy(KEY, "_day").agg(
-        F.max("seq").alias("last_seq"),
-        F.max_by(F.struct(F.col("op").alias("op"), image.alias("image")), F.col("seq")).alias("last"),
-        F.max(F.when(is_insert, F.col("seq"))).alias("insert_seq"),
-        F.max_by(F.when(is_insert, image), F.when(is_insert, F.col("seq"))).alias("inserted"),
-    )
-    running = Window.partitionBy(KEY).orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
-    upto = per_day.select(
-        KEY,
-        "_day",
-        F.max("last_seq").over(running).alias("last_seq"),
-        F.max_by("last", "last_seq").over(running).alias("last"),
-        F.max("insert_seq").over(running).alias("insert_seq"),
-        F.max_by("inserted", "insert_seq").over(running).alias("inserted"),
-        F.lead("_day").over(Window.partitionBy(KEY).orderBy("_day")).alias("_next_day"),
-    )
-    last_lit = F.lit(last.isoformat()).cast("date")
-    first_lit = F.lit(first.isoformat()).cast("date")
-    # Each register holds from its day until the day before the account's next change day.
-    held = upto.withColumn(
-        "snapshot_date",
-        F.explode(F.sequence(F.col("_day"), F.coalesce(F.date_sub(F.col("_next_day"), 1), last_lit))),
-    )
-    # Days before an account's first change: its start row (if any) as it was.
-    first_change = per_day.groupBy(KEY).agg(F.min("_day").alias("_first_day"))
-    all_days = F.sequence(first_lit, last_lit)
-    before_first = (
-        start.join(first_change, KEY, "left")
-        .withColumn("snapshot_date", F.explode(all_days))
-        .where(F.col("_first_day").isNull() | (F.col("snapshot_date") < F.col("_first_day")))
-        .select("snapshot_date", *REPLICA_COLUMNS)
-    )
-    touched = (
-        held.join(start.withColumn("_in_start", F.lit(True)).alias("t"), KEY, "left")
-        .where(
-            F.when(F.col("last.op") == DELETE, F.lit(False)).otherwise(
-                F.coalesce(F.col("_in_start"), F.lit(False)) | F.col("insert_seq").isNotNull()
-            )
-        )
-        .select(
-            "snapshot_date",
-            KEY,
-            F.when(F.col("insert_seq").isNotNull(), F.col("inserted.client_id")).otherwise(F.col("t.client_id")).alias("client_id"),
-            F.when(F.col("insert_seq").isNotNull(), F.col("inserted.account_type")).otherwise(F.col("t.account_type")).alias("account_type"),
-            F.col("last.image.interest_rate").alias("interest_rate"),
-            F.col("last.image.modified_date").alias("modified_date"),
-        )
-    )
-    return before_first.unionByName(touched)
+    """One account replica per calendar day of the changes' span, computed in one pass."""
+    return replicas_by_day(start, changes, KEY, typed_image("after"), from_last=MUTABLE, from_insert=FROZEN)
 
 
 # ---------------------------------------------------------------------------

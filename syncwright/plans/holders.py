@@ -27,6 +27,7 @@ from syncwright.operators.changes import (
     distinct_changes,
     flatten_images,
     image_consistent,
+    replicas_by_day,
     snapshot_diff,
 )
 from syncwright.operators.constraints import check_delete_restrict
@@ -88,6 +89,12 @@ def holder_replica_as_of(spark: SparkSession, root: str, as_of: datetime = REPLA
     return replica_after(read_table(spark, root, "holder_report"), changes)
 
 
+def daily_replicas(start: DataFrame, changes: DataFrame) -> DataFrame:
+    """One client replica per calendar day of the changes' span, computed in one pass."""
+    image = F.struct(*[F.col(f"after.{f}").alias(f) for f in FIELDS])
+    return replicas_by_day(start, changes, KEY, image, from_last=FIELDS)
+
+
 # ---------------------------------------------------------------------------
 # Audit
 

@@ -238,3 +238,12 @@ def account_replica_daily_snapshots(spark: SparkSession, root: str, ctx: RunCont
     if not store.is_committed(ctx.run_id):
         publish(store, ctx.run_id, {"snapshots": snapshots}, ctx.now, partition_by={"snapshots": ["snapshot_date"]})
     return store.read("snapshots", ctx.run_id, snapshots.schema).select(*snapshots.columns)
+
+
+def holder_replica_daily_snapshots(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
+    """Backfill one client replica snapshot per day of the client feed's span, written per snapshot_date."""
+    store = run_store(spark, "holder_replica_daily_snapshots", root, dest)
+    snapshots = hold.daily_replicas(read_table(spark, root, "holder_report"), read_table(spark, root, "holder_feed"))
+    if not store.is_committed(ctx.run_id):
+        publish(store, ctx.run_id, {"snapshots": snapshots}, ctx.now, partition_by={"snapshots": ["snapshot_date"]})
+    return store.read("snapshots", ctx.run_id, snapshots.schema).select(*snapshots.columns)

@@ -68,6 +68,7 @@ QUERIES = {
     "cross_database_copy": jobs.cross_database_copy,
     "daily_change_summary": monitoring.daily_change_summary,
     "account_replica_daily_snapshots": jobs.account_replica_daily_snapshots,
+    "holder_replica_daily_snapshots": jobs.holder_replica_daily_snapshots,
 }
 
 # Checks whose rule the clean tables keep: an empty result there is the right answer.
