@@ -47,7 +47,7 @@ FIELDS = ["client_id", "account_type", "interest_rate", "modified_date"]
 REPLICA_COLUMNS = ACCOUNT_REPORT.columns
 MUTABLE = ["interest_rate", "modified_date"]
 FROZEN = ["client_id", "account_type"]
-# The original account audit trigger labels its rows 'U' in a CHAR(6) column.
+# The legacy account audit trigger labels its rows 'U' in a CHAR(6) column.
 AS_WRITTEN_ACTION = "U".ljust(6)
 
 
@@ -191,14 +191,14 @@ def owner_kept() -> Column:
 
 
 def account_audit_as_written(spark: SparkSession, root: str, ctx: RunContext = RunContext()) -> DataFrame:
-    """The original account audit trigger: every owner-preserving update, changed or not."""
+    """The legacy account audit trigger: every owner-preserving update, changed or not."""
     changes = _accepted(spark, root)
     updates = changes.where((F.col("op") == UPDATE) & owner_kept())
     return audit_rows(updates, ctx, action=F.lit(AS_WRITTEN_ACTION))
 
 
 def replica_as_written(start: DataFrame, changes: DataFrame) -> DataFrame:
-    """The original account trigger over the updates.
+    """The legacy account trigger over the updates.
 
     An update copies rate and modified_date only if it keeps the owner and the
     replica row still has the update's old owner and type; among matching updates
@@ -221,7 +221,7 @@ def replica_as_written(start: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def account_replica_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """The account replica after the original trigger's update branch over the feed."""
+    """The account replica after the legacy trigger's update branch over the feed."""
     return replica_as_written(read_table(spark, root, "account_report"), accepted(_feed(spark, root)))
 
 

@@ -1,4 +1,4 @@
--- Report after one run of the original first-match-wins clause list.
+-- Report after one run of the legacy first-match-wins clause list.
 WITH clean AS (
     SELECT appointment_id,
            any_value(customer_id) AS customer_id,

@@ -6,7 +6,7 @@ extract). The report holds one row per appointment with the customer's names, an
 
 Two sync presets exist. *As specified*: insert new appointments, delete vanished
 ones, and update names and dates, compared null-safe, converging in one run. *As
-written*: the original clause list of the first-match-wins MERGE, kept to show
+written*: the legacy clause list of the first-match-wins MERGE, kept to show
 and measure its quirks (clause 1 shadows clause 3; dates only sync when both
 differ; comparisons with NULL are never true).
 
@@ -91,7 +91,7 @@ def sync_as_specified(report: DataFrame, view: DataFrame) -> MergeResult:
 
 
 def _as_written_clauses(t: dict[str, Column], s: dict[str, Column]) -> list[tuple[Column, list[str]]]:
-    """The original matched clauses in order: (condition, columns it sets).
+    """The legacy matched clauses in order: (condition, columns it sets).
 
     Plain ``<>`` and ``=``: a comparison with NULL is unknown and never fires.
     """
@@ -113,7 +113,7 @@ def _as_written_clauses(t: dict[str, Column], s: dict[str, Column]) -> list[tupl
 
 
 def sync_as_written(report: DataFrame, view: DataFrame) -> MergeResult:
-    """The original clause list, first true clause wins; deletes and inserts as specified."""
+    """The legacy clause list, first true clause wins; deletes and inserts as specified."""
     t = {c: tgt(c) for c in REPORT_COLUMNS}
     s = {c: src(c) for c in REPORT_COLUMNS}
     matched = [Update({c: src(c) for c in cols}, when=cond) for cond, cols in _as_written_clauses(t, s)]
@@ -148,7 +148,7 @@ def appointment_sync(spark: SparkSession, root: str) -> DataFrame:
 
 
 def appointment_sync_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """The report after one run of the original clause list."""
+    """The report after one run of the legacy clause list."""
     return sync_as_written(*_inputs(spark, root)).table
 
 
@@ -197,7 +197,7 @@ def date_audit_log(spark: SparkSession, root: str, ctx: RunContext = RunContext(
 
 
 def merge_date_audit_as_written(audit: DataFrame, report: DataFrame, ctx: RunContext) -> DataFrame:
-    """The original second merge: audit state describing each live appointment's last two dates.
+    """The legacy second merge: audit state describing each live appointment's last two dates.
 
     Matched audit rows become 'Changed' with old_date = previous new_date (on every
     run, even without a change); audit rows of vanished appointments are deleted;
@@ -230,7 +230,7 @@ def merge_date_audit_as_written(audit: DataFrame, report: DataFrame, ctx: RunCon
 
 
 def date_audit_as_written(spark: SparkSession, root: str, ctx: RunContext = RunContext()) -> DataFrame:
-    """Date audit state after the original second merge over the as-written report."""
+    """Date audit state after the legacy second merge over the as-written report."""
     report, view = _inputs(spark, root)
     new_report = sync_as_written(report, view).table
     return merge_date_audit_as_written(read_table(spark, root, "date_audit"), new_report, ctx)

@@ -1,4 +1,4 @@
--- Date audit state after the original second merge over the as-written report.
+-- Date audit state after the legacy second merge over the as-written report.
 WITH clean AS (
     SELECT appointment_id,
            any_value(customer_id) AS customer_id,

@@ -1,4 +1,4 @@
--- Original client trigger: replica rows take the after image of their latest update.
+-- Legacy client trigger: replica rows take the after image of their latest update.
 WITH f AS (SELECT DISTINCT * FROM holder_feed WHERE op = 'UPDATE'),
 l AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY client_id ORDER BY seq DESC) AS rn FROM f) WHERE rn = 1)
 SELECT r.client_id,

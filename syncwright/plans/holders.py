@@ -5,7 +5,7 @@ before, after, commit_time, arrival_time); a redelivered change repeats its row
 exactly. ``holder_report`` is the replica as last maintained, ``holders`` the source
 snapshot. Names and modified_date may change; client_id identifies the row.
 
-The ``*_as_written`` queries reproduce what the original per-statement triggers
+The ``*_as_written`` queries reproduce what the legacy per-statement triggers
 do over the same feed, for comparison with the specified behaviour.
 """
 
@@ -42,7 +42,7 @@ FIELDS = ["last_name", "first_name", "modified_date"]
 NAMES = ["last_name", "first_name"]
 REPLICA_COLUMNS = HOLDER_REPORT.columns
 MAX_NAME_LENGTH = 50
-# The original update trigger labels its rows 'u' in a CHAR(6) column.
+# The legacy update trigger labels its rows 'u' in a CHAR(6) column.
 AS_WRITTEN_ACTION = "u".ljust(6)
 
 
@@ -128,17 +128,17 @@ def holder_change_audit(spark: SparkSession, root: str, ctx: RunContext = RunCon
 
 
 def holder_audit_as_written(spark: SparkSession, root: str, ctx: RunContext = RunContext()) -> DataFrame:
-    """The original client audit trigger: every update logged, changed or not."""
+    """The legacy client audit trigger: every update logged, changed or not."""
     updates = _changes(spark, root).where(F.col("op") == UPDATE)
     return audit_rows(updates, ctx, action=F.lit(AS_WRITTEN_ACTION))
 
 
 # ---------------------------------------------------------------------------
-# The original replica trigger
+# The legacy replica trigger
 
 
 def replica_as_written(start: DataFrame, changes: DataFrame) -> DataFrame:
-    """The original client trigger over the updates: copy names and date by client id.
+    """The legacy client trigger over the updates: copy names and date by client id.
 
     Inserts and deletes are ignored and no row is added or removed; each replica row
     with updates takes the after image of its latest one (by seq).
@@ -153,7 +153,7 @@ def replica_as_written(start: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def holder_replica_as_written(spark: SparkSession, root: str) -> DataFrame:
-    """The client replica after the original trigger's update branch over the feed."""
+    """The client replica after the legacy trigger's update branch over the feed."""
     return replica_as_written(read_table(spark, root, "holder_report"), read_table(spark, root, "holder_feed"))
 
 

@@ -165,7 +165,7 @@ def account_feed_quarantine_job(spark: SparkSession, root: str, ctx: RunContext
 
 
 # ---------------------------------------------------------------------------
-# The original insert branch: append the whole source table
+# The legacy insert branch: append the whole source table
 
 
 def _append_whole_source(spark, job, root, replica, source, key, schema, ctx, dest) -> DataFrame:
@@ -183,7 +183,7 @@ def _append_whole_source(spark, job, root, replica, source, key, schema, ctx, de
 
 
 def account_replica_insert_as_written(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
-    """The account replica after the original insert branch appends the whole source table.
+    """The account replica after the legacy insert branch appends the whole source table.
 
     Duplicate and NULL keys are written as violations and block publishing.
     """
@@ -201,7 +201,7 @@ def account_replica_insert_as_written(spark: SparkSession, root: str, ctx: RunCo
 
 
 def holder_replica_insert_as_written(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
-    """The client replica after the original insert branch appends the whole client table."""
+    """The client replica after the legacy insert branch appends the whole client table."""
     return _append_whole_source(
         spark,
         "holder_replica_insert_as_written",
