@@ -60,7 +60,7 @@ QUERIES = {
     "account_snapshot_sync": accounts.account_snapshot_sync,
     "account_snapshot_diff": accounts.account_snapshot_diff,
     "account_feed_staging": jobs.account_feed_staging,
-    "account_feed_quarantine": accounts.account_feed_quarantine,
+    "account_feed_quarantine": jobs.account_feed_quarantine_job,
     "forbidden_account_updates": accounts.forbidden_account_updates,
     "late_account_changes": accounts.late_account_changes,
     "update_rate_where": accounts.update_rate_where,
