@@ -31,6 +31,8 @@ _T_PRESENT = "_t_present"
 _S_PRESENT = "_s_present"
 ACTION = "_action"
 MATCH = "_match"
+CLAUSE = "_clause"
+KEEP = "_keep"
 
 MATCHED = "matched"
 SOURCE_ONLY = "source_only"
@@ -102,14 +104,12 @@ class MergeResult:
     @property
     def table(self) -> DataFrame:
         """The target after the merge, with the target's columns."""
-        kept = self.classified.where(F.col(ACTION).isNull() | (F.col(ACTION) != "DELETE"))
-        kept = kept.where(F.col(_T_PRESENT) | F.col(ACTION).isNotNull())
-        return kept.select(*[F.col(f"new_{c}").alias(c) for c in self.columns])
+        return self.classified.where(F.col(KEEP)).select(*[F.col(f"new_{c}").alias(c) for c in self.columns])
 
     @property
     def changes(self) -> DataFrame:
         """One row per inserted, updated or deleted key: action, old_* and new_* images."""
-        changed = self.classified.where(F.col(ACTION).isNotNull())
+        changed = self.classified.where(F.col(CLAUSE).isNotNull())
         cols = [F.col(f"key_{k}").alias(k) for k in self.key] + [F.col(ACTION).alias("action")]
         for c in self.columns:
             cols.append(F.col(f"old_{c}"))
@@ -226,9 +226,17 @@ def merge(
         for no, name in reversed(choices[c]):
             expr = F.when(chosen == no, F.col(name)).otherwise(expr)
         new_cols.append(expr.cast(target.schema[c].dataType).alias(f"new_{c}"))
+    # Whether the row stays in the table, from the clause number alone: filters on it
+    # are pushed below these projections and should not carry the condition chain.
+    code = F.coalesce(chosen, F.lit(0))
+    inserts = [no for no, c in all_clauses.items() if isinstance(c, Insert)]
+    updates = [no for no, c in all_clauses.items() if isinstance(c, (Update, UpdateBySource))]
+    keep = F.when(F.col(_T_PRESENT), code.isin([0, *updates])).otherwise(code.isin(inserts) if inserts else F.lit(False))
     classified = stage1.select(
         *[F.col(f"key_{k}") for k in key],
         F.col(MATCH),
+        chosen.alias(CLAUSE),
+        keep.alias(KEEP),
         action.alias(ACTION),
         F.col(_T_PRESENT),
         *[F.col(f"old_{c}") for c in columns],
