@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from syncwright.functions.compare import is_true
-from syncwright.operators.identity import assign_identity, next_identity
+from syncwright.operators.identity import assign_identity, next_identity_frame
 
 
 def apply_defaults(rows: DataFrame, schema: T.StructType, defaults: Mapping[str, Column]) -> DataFrame:
@@ -59,7 +59,7 @@ def insert_select(
     """
     completed = apply_defaults(rows, target.schema, defaults or {})
     if identity is not None:
-        start = next_identity(target, identity)
+        start = next_identity_frame(target, identity)
         numbered = assign_identity(completed.drop(identity), identity, list(order_by or [c for c in rows.columns][:1]), start=start)
         completed = numbered.select(*target.columns)
     return target.unionByName(completed)

@@ -45,15 +45,19 @@ def assign_identity(
     df: DataFrame,
     column: str,
     order_by: Sequence[str],
-    start: int | Column = 1,
+    start: int | DataFrame = 1,
     step: int = 1,
     rows_per_range: int = 2_000_000,
 ) -> DataFrame:
     """Add ``column`` numbering the rows start, start + step, ... in ``order_by`` order.
 
     ``order_by`` should identify rows uniquely (ties are broken arbitrarily). NULLs
-    in the leading column sort first. ``start`` may be a literal or a one-value
-    Column expression such as a scalar subquery result passed in by the caller.
+    in the leading column sort first. ``start`` is a number or a one-row DataFrame
+    whose first column holds it (see ``next_identity_frame``).
+
+    The statistics are read with one small eager aggregate when the plan is built;
+    measured against scalar subqueries evaluated inside the plan, this was faster,
+    since each subquery runs as its own job.
     """
     lead = order_by[0]
     lead_num = _numeric(F.col(lead), df.schema[lead].dataType)
@@ -74,7 +78,9 @@ def assign_identity(
         (F.sum("_range_rows").over(Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
     ).fillna(0, subset=["_before"])
 
-    start_col = start if isinstance(start, Column) else F.lit(start)
+    if isinstance(start, DataFrame):
+        start = start.first()[0]
+    start_col = F.lit(start).cast("long")
     position = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*[F.col(c).asc_nulls_first() for c in order_by]))
     numbered = ranged.join(F.broadcast(offsets), _RANGE).withColumn(
         column, (start_col + (F.col("_before") + position - 1) * F.lit(step)).cast("long")
@@ -82,7 +88,11 @@ def assign_identity(
     return numbered.drop(_RANGE, "_before")
 
 
+def next_identity_frame(df: DataFrame, column: str) -> DataFrame:
+    """One row, one column: the first free number after the largest existing value (1 if none)."""
+    return df.agg((F.coalesce(F.max(column), F.lit(0)) + 1).cast("long").alias("start"))
+
+
 def next_identity(df: DataFrame, column: str) -> int:
     """The first free number after the largest existing value (1 for an empty table)."""
-    top = df.agg(F.max(column)).first()[0]
-    return 1 if top is None else int(top) + 1
+    return next_identity_frame(df, column).first()["start"]

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from syncwright.functions.compare import differs, is_true
 from syncwright.operators.clean import split_clean_rows
-from syncwright.operators.identity import assign_identity, next_identity
+from syncwright.operators.identity import assign_identity, next_identity_frame
 from syncwright.operators.merge import (
     DeleteBySource,
     Insert,
@@ -173,7 +173,7 @@ def appointment_sync_changes(spark: SparkSession, root: str) -> DataFrame:
 # Date audit
 
 
-def date_audit_rows(changes: DataFrame, first_log_id: int, ctx: RunContext) -> DataFrame:
+def date_audit_rows(changes: DataFrame, first_log_id: int | DataFrame, ctx: RunContext) -> DataFrame:
     """Audit rows for a sync's changes, numbered from ``first_log_id`` in appointment_id order.
 
     Name-only updates are logged too, with equal old and new dates.
@@ -193,7 +193,7 @@ def date_audit_log(spark: SparkSession, root: str, ctx: RunContext = RunContext(
     """Rows the specified daily sync appends to the date audit."""
     report, view = _inputs(spark, root)
     audit = read_table(spark, root, "date_audit")
-    return date_audit_rows(sync_as_specified(report, view).changes, next_identity(audit, "log_id"), ctx)
+    return date_audit_rows(sync_as_specified(report, view).changes, next_identity_frame(audit, "log_id"), ctx)
 
 
 def merge_date_audit_as_written(audit: DataFrame, report: DataFrame, ctx: RunContext) -> DataFrame:
@@ -204,7 +204,7 @@ def merge_date_audit_as_written(audit: DataFrame, report: DataFrame, ctx: RunCon
     appointments without an audit row get an 'Added' row numbered after the
     largest log_id in appointment_id order.
     """
-    first = next_identity(audit, "log_id")
+    first = next_identity_frame(audit, "log_id")
     result = merge(
         audit,
         report.select(KEY, "appointment_date"),

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from syncwright.operators.changes import distinct_changes
 from syncwright.operators.constraints import duplicate_keys
-from syncwright.operators.identity import next_identity
+from syncwright.operators.identity import next_identity_frame
 from syncwright.operators.merge import MergeResult
 from syncwright.plans import accounts as acc
 from syncwright.plans import appointments as appt
@@ -83,7 +83,7 @@ def run_daily_sync(
     classified = merged.classified.persist(StorageLevel.MEMORY_AND_DISK)
     result = MergeResult(classified=classified, columns=merged.columns, key=merged.key)
     try:
-        first_log_id = next_identity(audit, "log_id")
+        first_log_id = next_identity_frame(audit, "log_id")
         new_report = result.table
         outputs = {
             "quarantine": appointment_quarantine(appointments, customers),
