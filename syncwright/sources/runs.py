@@ -1,11 +1,14 @@
 """Per-run outputs published together through a commit log.
 
 A job run writes each of its outputs (new snapshot, appended audit rows,
-quarantined rows, violations) into its own folder ``<root>/<output>/run_id=<id>``,
-replacing whatever an earlier, failed attempt of the same run left there. Only then
-does it add one row to ``<root>/commits/run_id=<id>``. Readers see a run's outputs
-only once its commit row exists, so the outputs appear together or not at all, and
-a rerun of a committed run id returns the published result without writing again.
+quarantined rows, violations) into a folder of its own attempt,
+``<root>/<output>/run_id=<id>/attempt=<a>``. Only then does it append one row to
+``<root>/commits/run_id=<id>`` naming that attempt. Readers see a run's outputs
+only once its commit row exists, and only the committed attempt's files, so the
+outputs appear together or not at all. A rerun of a committed run id returns the
+published result without writing again. A rerun after a failure writes a fresh
+attempt and leaves the failed attempt's files untouched (nothing is deleted; an
+operator may remove uncommitted attempts).
 
 Everything is plain Parquet written by Spark, so the store works on any shared file
 system the cluster uses for ``spark.checkpoint.dir``.
@@ -13,6 +16,7 @@ system the cluster uses for ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.errors import AnalysisException
@@ -24,20 +28,26 @@ COMMIT_SCHEMA = T.StructType(
     [
         T.StructField("committed_at", T.TimestampNTZType()),
         T.StructField("outputs", T.StringType()),
+        T.StructField("attempt", T.StringType()),
         T.StructField("run_id", T.StringType()),
     ]
 )
 
 
 class RunStore:
-    """Outputs of one job, versioned by run id and published by a commit row."""
+    """Outputs of one job, versioned by run id and published by a commit row.
+
+    Each instance is one attempt: everything it writes goes to its own attempt
+    folders, which it may replace while it runs.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.attempt = uuid.uuid4().hex
 
-    def path(self, output: str, run_id: str) -> str:
-        return f"{self.root}/{output}/run_id={run_id}"
+    def path(self, output: str, run_id: str, attempt: str | None = None) -> str:
+        return f"{self.root}/{output}/run_id={run_id}/attempt={attempt or self.attempt}"
 
     def _commits(self) -> DataFrame | None:
         try:
@@ -45,6 +55,14 @@ class RunStore:
         except AnalysisException:
             return None
 
+    def committed_attempts(self) -> dict[str, str]:
+        """Run id to its published attempt (the first committed, should two exist)."""
+        commits = self._commits()
+        if commits is None:
+            return {}
+        rows = commits.groupBy("run_id").agg(F.min_by("attempt", "committed_at").alias("attempt")).collect()
+        return {r.run_id: r.attempt for r in rows}
+
     def is_committed(self, run_id: str) -> bool:
         commits = self._commits()
         if commits is None:
@@ -52,39 +70,39 @@ class RunStore:
         return not commits.where(F.col("run_id") == run_id).isEmpty()
 
     def committed_runs(self) -> list[str]:
-        commits = self._commits()
-        if commits is None:
-            return []
-        return sorted(r.run_id for r in commits.select("run_id").distinct().collect())
+        return sorted(self.committed_attempts())
 
     def write(self, output: str, run_id: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Write one output of a run, replacing an unfinished earlier attempt."""
+        """Write one output of a run into this attempt's folder and read it back."""
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(output, run_id))
-        return self.read(output, run_id, df.schema)
+        return self.spark.read.schema(df.schema).parquet(self.path(output, run_id))
 
     def read(self, output: str, run_id: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(output, run_id))
+        """An output of a run: the committed attempt's, or else this attempt's own."""
+        attempt = self.committed_attempts().get(run_id, self.attempt)
+        return self.spark.read.schema(schema).parquet(self.path(output, run_id, attempt))
 
     def commit(self, run_id: str, outputs: list[str], at: datetime) -> None:
-        row = self.spark.createDataFrame([(at, ",".join(outputs), run_id)], COMMIT_SCHEMA)
-        row.drop("run_id").coalesce(1).write.mode("overwrite").parquet(f"{self.root}/commits/run_id={run_id}")
+        row = self.spark.createDataFrame([(at, ",".join(outputs), self.attempt, run_id)], COMMIT_SCHEMA)
+        row.drop("run_id").coalesce(1).write.mode("append").parquet(f"{self.root}/commits/run_id={run_id}")
 
     def read_published(self, output: str, schema: T.StructType) -> DataFrame:
         """All committed runs of an output (an append-only log), with their run_id."""
         full = T.StructType(list(schema.fields) + [T.StructField("run_id", T.StringType())])
-        runs = self.committed_runs()
-        if not runs:
+        published = self.committed_attempts()
+        if not published:
             return self.spark.createDataFrame([], full)
+        with_attempt = T.StructType(list(full.fields) + [T.StructField("attempt", T.StringType())])
         try:
-            df = self.spark.read.schema(full).option("basePath", f"{self.root}/{output}").parquet(
-                *[self.path(output, r) for r in runs]
+            df = self.spark.read.schema(with_attempt).option("basePath", f"{self.root}/{output}").parquet(
+                *[self.path(output, run, attempt) for run, attempt in sorted(published.items())]
             )
         except AnalysisException:
             return self.spark.createDataFrame([], full)
-        return df
+        return df.drop("attempt")
 
 
 def publish(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from syncwright.sources.schemas import SPECS
@@ -28,14 +30,18 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
 def copy_to_namespace(spark: SparkSession, tables: dict[str, DataFrame], namespace: str, location: str) -> dict[str, str]:
     """Copy DataFrames unchanged into catalog tables of another namespace.
 
-    The namespace (a catalog database) is created at ``location`` if absent; each
-    table is written as Parquet under it and replaced if it exists. Rows, column
-    names and types are kept as they are. Returns the qualified table names.
+    The namespace (a catalog database) is created at ``location`` if absent. Each
+    copy is written as Parquet to a fresh folder under it and registered as an
+    external table, replacing only the catalog entry of an earlier copy (its files
+    stay). Rows, column names and types are kept as they are. Returns the
+    qualified table names.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{namespace}` LOCATION '{location}'")
+    copy_id = uuid.uuid4().hex
     names = {}
     for name, df in tables.items():
         qualified = f"`{namespace}`.`{name}`"
-        df.write.mode("overwrite").format("parquet").saveAsTable(qualified)
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        df.write.format("parquet").option("path", f"{location.rstrip('/')}/{name}/copy={copy_id}").saveAsTable(qualified)
         names[name] = qualified
     return names

@@ -31,7 +31,8 @@ def test_daily_sync_rerun_adds_nothing_even_after_a_partial_failure(spark):
     assert first == second == _rows(appointments.appointment_sync(spark, root))
     published_audit = store.read_published("audit", DATE_AUDIT.schema).drop("run_id")
     assert _rows(published_audit) == _rows(appointments.date_audit_log(spark, root, ctx))
-    quarantine = {r.reason for r in spark.read.parquet(store.path("quarantine", ctx.run_id)).collect()}
+    published = store.path("quarantine", ctx.run_id, store.committed_attempts()[ctx.run_id])
+    quarantine = {r.reason for r in spark.read.parquet(published).collect()}
     assert quarantine == {"null_key", "conflicting_copies", "unknown_customer"}
 
 
