@@ -59,3 +59,34 @@ def test_account_propagation_publishes_nothing_with_orphaned_owners(spark):
     assert not store.is_committed(ctx.run_id)
     assert replica.count() > 0
     assert store.read_published("audit", replica.schema).count() == 0
+
+
+def test_changes_applied_to_old_report_give_the_new_report(spark):
+    from pyspark.sql import functions as F
+
+    root = data_dir("odd")
+    old = spark.read.parquet(f"{root}/appointment_report.parquet")
+    changes = appointments.appointment_sync_changes(spark, root)
+    columns = ["customer_id", "last_name", "first_name", "appointment_date", "modified_date"]
+    untouched = old.join(changes.select("appointment_id"), "appointment_id", "left_anti")
+    written = changes.where(F.col("action") != "DELETE").select("appointment_id", *[F.col(f"new_{c}").alias(c) for c in columns])
+    rebuilt = untouched.unionByName(written)
+    assert _rows(rebuilt) == _rows(appointments.appointment_sync(spark, root))
+
+
+def test_key_violation_blocks_the_run_and_keeps_the_last_published_report(spark):
+    from syncwright.plans.jobs import run_daily_sync
+    from syncwright.sources.tables import read_table
+
+    root = data_dir("sf0.001")
+    dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    args = [read_table(spark, root, t) for t in ("appointments", "appt_customers")]
+    report = read_table(spark, root, "appointment_report")
+    audit = read_table(spark, root, "date_audit")
+    good = _rows(run_daily_sync(spark, *args, report, audit, RunStore(spark, dest), RunContext(run_id="day-1")))
+    # A report holding one key twice (made up for the test) gives a new report that breaks its key.
+    broken = report.unionByName(report.limit(1))
+    run_daily_sync(spark, *args, broken, audit, RunStore(spark, dest), RunContext(run_id="day-2"))
+    store = RunStore(spark, dest)
+    assert store.committed_runs() == ["day-1"]
+    assert _rows(store.read("report", "day-1", report.schema)) == good
