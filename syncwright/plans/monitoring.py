@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from syncwright.operators.changes import distinct_changes
 from syncwright.sources.tables import read_table
 
-# Relative standard deviation asked of the distinct-count sketch; 2% keeps daily
-# estimates well inside a 5% error budget.
-APPROX_RELATIVE_SD = 0.02
+# Relative standard deviation asked of the distinct-count sketch: 1% puts a 5% error
+# budget five standard deviations out, for a sketch of a few kilobytes per day.
+APPROX_RELATIVE_SD = 0.01
 
 
 def change_counts(changes: DataFrame, feed_name: str) -> DataFrame:
