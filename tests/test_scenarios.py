@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import tempfile
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 
@@ -142,3 +143,33 @@ def test_client_stream_survives_restart_late_rows_and_redelivery(spark):
     assert sorted(r.change_seq for r in audit) == [10, 20, 30, 40, 50]
     assert len({r.audit_pk for r in audit}) == 5
     assert {r.action for r in audit if r.change_seq == 20} == {INSERT}
+
+
+def test_account_stream_rejects_bad_rates_and_equals_the_batch_replica(spark):
+    from syncwright.plans import accounts as acc
+    from syncwright.sources.schemas import ACCOUNT_FEED, ACCOUNT_REPORT
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, output, checkpoint = (os.path.join(base, p) for p in ("landing", "output", "checkpoint"))
+    t = datetime(2024, 3, 1)
+
+    def img(owner, kind, rate):
+        return (owner, kind, rate, t)
+
+    start = spark.createDataFrame([(1, 7, "SAV", Decimal("1.000"), t), (2, 8, "CHK", None, t)], ACCOUNT_REPORT.schema)
+    # Made-up changes: a valid update, an update with a rate text that must be rejected,
+    # an insert landing after its own update, a delete, and one change delivered twice.
+    changes = [
+        (10, "UPDATE", 1, img(7, "SAV", "1.000"), img(7, "SAV", " 1.25 "), t, t),
+        (20, "UPDATE", 1, img(7, "SAV", "1.25"), img(7, "SAV", "n/a"), t, t),
+        (30, "INSERT", 3, None, img(9, "CHK", "2"), t, t),
+        (40, "UPDATE", 3, img(9, "CHK", "2"), img(9, "CHK", "2.5"), t, t),
+        (50, "DELETE", 2, img(8, "CHK", None), None, t, t),
+    ]
+    legs = [[changes[3], changes[0]], [changes[1], changes[2], changes[4], changes[0]]]
+    for leg in legs:
+        spark.createDataFrame(leg, ACCOUNT_FEED.schema).write.mode("append").parquet(landing)
+        feeds.account_replica_stream(spark, landing, start, output, checkpoint, max_files_per_trigger=1).awaitTermination()
+    streamed = {tuple(r) for r in feeds.account_replica_now(spark, output, start).collect()}
+    batch = {tuple(r) for r in acc.replica_after(start, acc.accepted(spark.createDataFrame(changes, ACCOUNT_FEED.schema))).collect()}
+    assert streamed == batch == {(1, 7, "SAV", Decimal("1.250"), t), (3, 9, "CHK", Decimal("2.500"), t)}
