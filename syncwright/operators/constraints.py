@@ -75,6 +75,8 @@ def check_max_length(df: DataFrame, table_name: str, key: str, lengths: Mapping[
 
     Length counts Unicode code points, trailing spaces included; NULL never violates.
     """
+    if not lengths:
+        raise ValueError("check_max_length needs at least one column with a declared length")
     parts = []
     for column, limit in lengths.items():
         parts.append(

@@ -213,3 +213,10 @@ def test_identity_by_text_order(spark):
     got = {r.w: r.n for r in assign_identity(df, "n", ["w"], rows_per_range=20).collect()}
     ordered = sorted(words, key=lambda w: w.encode("utf-8"))
     assert got == {w: i + 1 for i, w in enumerate(ordered)}
+
+
+def test_identity_numbers_null_order_values_first(spark):
+    rows = [(None, "a"), (5, "b"), (None, "c"), (2, "d"), (9, "e")]
+    df = spark.createDataFrame(rows, "k long, v string")
+    got = {r.v: r.n for r in assign_identity(df, "n", ["k", "v"], start=10, rows_per_range=2).collect()}
+    assert got == {"a": 10, "c": 11, "d": 12, "b": 13, "e": 14}
