@@ -65,6 +65,11 @@ def source_view(appointments: DataFrame, customers: DataFrame) -> DataFrame:
     land in one task.
     """
     clean, _ = clean_appointments(appointments)
+    return view_of_clean(clean, customers)
+
+
+def view_of_clean(clean: DataFrame, customers: DataFrame) -> DataFrame:
+    """The view from already cleaned appointments (see ``source_view``)."""
     return clean.where(F.col("customer_id").isNotNull()).join(
         customers.select("customer_id", "last_name", "first_name"), "customer_id", "inner"
     ).select(*REPORT_COLUMNS)

@@ -36,14 +36,16 @@ def run_store(spark: SparkSession, job: str, root: str, dest: str | None) -> Run
 # Daily appointment sync
 
 
-def appointment_quarantine(appointments: DataFrame, customers: DataFrame) -> DataFrame:
+def appointment_quarantine(
+    appointments: DataFrame, customers: DataFrame, cleaned: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
     """Appointment rows kept out of the report, with the reason.
 
     'null_key' and 'conflicting_copies' come from the cleaning rule (each distinct
     row listed once); 'unknown_customer' marks clean rows whose non-NULL customer
-    does not exist.
+    does not exist. ``cleaned`` passes in an already computed cleaning result.
     """
-    clean, rejected = appt.clean_appointments(appointments)
+    clean, rejected = cleaned or appt.clean_appointments(appointments)
     key = appt.KEY
     nulls = appointments.where(F.col(key).isNull()).distinct().withColumn("reason", F.lit("null_key"))
     conflicting_keys = rejected.where(F.col("reason") == "conflicting_copies").select(key)
@@ -76,24 +78,28 @@ def run_daily_sync(
     schema = APPOINTMENT_REPORT.schema
     if store.is_committed(ctx.run_id):
         return store.read("report", ctx.run_id, schema)
-    view = appt.source_view(appointments, customers)
-    merged = appt.sync_as_specified(report, view)
-    # Report, audit and key check all derive from the one classified join: keep it
-    # for the run instead of joining three times (lost blocks recompute from lineage).
+    # The cleaning aggregate feeds both the view and the quarantine, and report,
+    # audit and key check all derive from the one classified join: keep both for
+    # the run instead of recomputing them (lost blocks recompute from lineage).
+    clean, rejected = appt.clean_appointments(appointments)
+    clean = clean.persist(StorageLevel.MEMORY_AND_DISK)
+    rejected = rejected.persist(StorageLevel.MEMORY_AND_DISK)
+    merged = appt.sync_as_specified(report, appt.view_of_clean(clean, customers))
     classified = merged.classified.persist(StorageLevel.MEMORY_AND_DISK)
     result = MergeResult(classified=classified, columns=merged.columns, key=merged.key)
     try:
         first_log_id = next_identity_frame(audit, "log_id")
         new_report = result.table
         outputs = {
-            "quarantine": appointment_quarantine(appointments, customers),
+            "quarantine": appointment_quarantine(appointments, customers, (clean, rejected)),
             "audit": appt.date_audit_rows(result.changes, first_log_id, ctx),
             "report_key_violations": duplicate_keys(new_report, [appt.KEY]),
             "report": new_report,
         }
         written = publish(store, ctx.run_id, outputs, ctx.now, gates=("report_key_violations",))
     finally:
-        classified.unpersist()
+        for kept in (classified, clean, rejected):
+            kept.unpersist()
     return written["report"]
 
 
