@@ -114,3 +114,54 @@ def account_propagation(spark: SparkSession, root: str, ctx: RunContext = RunCon
     if violations.isEmpty():
         store.commit(ctx.run_id, list(outputs) + ["owner_violations"], ctx.now)
     return staged["replica"]
+
+
+PROPAGATION_OUTPUTS = (
+    "holder_audit",
+    "holder_delete_violations",
+    "holder_replica",
+    "account_quarantine",
+    "account_audit",
+    "account_replica",
+    "owner_violations",
+)
+
+
+def propagate_changes(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> dict[str, DataFrame]:
+    """Both propagations as one run: replicas, audits and violations of both feeds, published together.
+
+    The account replica's owners are checked against the client replica of the
+    same run, so the two published replicas are consistent with each other; any
+    orphaned account blocks the whole run. Returns every output by name (the
+    published ones for a committed run id).
+    """
+    store = run_store(spark, "propagate_changes", root, dest)
+    if store.is_committed(ctx.run_id):
+        attempt = store.committed_attempts()[ctx.run_id]
+        return {name: spark.read.parquet(store.path(name, ctx.run_id, attempt)) for name in PROPAGATION_OUTPUTS}
+    holder_feed = read_table(spark, root, "holder_feed")
+    account_feed = read_table(spark, root, "account_feed")
+    # Audits and quarantine read the deduplicated feeds more than once; keep them for the run.
+    holder_changes = hold.holder_changes(holder_feed).persist(StorageLevel.MEMORY_AND_DISK)
+    account_changes = acc.distinct_changes(account_feed).persist(StorageLevel.MEMORY_AND_DISK)
+    outputs = {
+        "holder_audit": hold.audit_rows(hold.audited_changes(holder_changes), ctx),
+        "holder_delete_violations": hold.forbidden_deletes(holder_changes, read_table(spark, root, "accounts")),
+        "holder_replica": hold.replica_after(read_table(spark, root, "holder_report"), holder_feed),
+        "account_quarantine": account_changes.where(~acc.rates_valid()).select("seq", acc.KEY, "op", F.lit("bad_rate").alias("reason")),
+        "account_audit": acc.audit_rows(acc.audited_changes(account_changes.where(acc.rates_valid())), ctx),
+        "account_replica": acc.replica_after(read_table(spark, root, "account_report"), acc.accepted(account_feed)),
+    }
+    written = {}
+    try:
+        for name, df in outputs.items():
+            written[name] = store.write(name, ctx.run_id, df)
+    finally:
+        holder_changes.unpersist()
+        account_changes.unpersist()
+    written["owner_violations"] = store.write(
+        "owner_violations", ctx.run_id, orphaned_accounts(written["account_replica"], written["holder_replica"])
+    )
+    if written["owner_violations"].isEmpty():
+        store.commit(ctx.run_id, list(written), ctx.now)
+    return written

@@ -90,3 +90,49 @@ def test_key_violation_blocks_the_run_and_keeps_the_last_published_report(spark)
     store = RunStore(spark, dest)
     assert store.committed_runs() == ["day-1"]
     assert _rows(store.read("report", "day-1", report.schema)) == good
+
+
+def test_combined_propagation_matches_the_single_queries_and_gates_on_owners(spark):
+    from syncwright.plans import accounts, holders
+
+    root = data_dir("sf0.001")
+    dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ctx = RunContext(run_id="both-1")
+    out = propagation.propagate_changes(spark, root, ctx, dest=dest)
+    assert _rows(out["holder_replica"]) == _rows(holders.holder_replica_apply(spark, root))
+    assert _rows(out["account_replica"]) == _rows(accounts.account_replica_apply(spark, root))
+    assert _rows(out["owner_violations"]) == _rows(propagation.replica_integrity_after_propagation(spark, root))
+    assert out["owner_violations"].count() > 0
+    assert not RunStore(spark, dest).is_committed(ctx.run_id)
+
+
+def test_combined_propagation_publishes_consistent_replicas(spark):
+    from datetime import datetime
+    from decimal import Decimal
+
+    from syncwright.sources.schemas import ACCOUNT, ACCOUNT_FEED, ACCOUNT_REPORT, HOLDER, HOLDER_FEED, HOLDER_REPORT
+
+    t = datetime(2024, 3, 1)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Made-up tables: client 2 is inserted, then given account 20; client 1 keeps account 10.
+    tables = {
+        "holder_report": spark.createDataFrame([(1, "Ben", "Ann", t)], HOLDER_REPORT.schema),
+        "holders": spark.createDataFrame([(1, "Ben", "Ann", t)], HOLDER.schema),
+        "holder_feed": spark.createDataFrame([(5, "INSERT", 2, None, ("Cole", "Bo", t), t, t)], HOLDER_FEED.schema),
+        "account_report": spark.createDataFrame([(10, 1, "SAV", Decimal("1.000"), t)], ACCOUNT_REPORT.schema),
+        "accounts": spark.createDataFrame([(10, 1, "SAV", Decimal("1.000"), t)], ACCOUNT.schema),
+        "account_feed": spark.createDataFrame(
+            [(6, "INSERT", 20, None, (2, "CHK", "0.5", t), t, t), (7, "UPDATE", 10, (1, "SAV", "1.000", t), (1, "SAV", "oops", t), t, t)],
+            ACCOUNT_FEED.schema,
+        ),
+    }
+    for name, df in tables.items():
+        df.write.parquet(f"{root}/{name}.parquet")
+    dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    ctx = RunContext(run_id="both-1")
+    out = propagation.propagate_changes(spark, root, ctx, dest=dest)
+    assert RunStore(spark, dest).is_committed(ctx.run_id)
+    assert {r.account_number: r.client_id for r in out["account_replica"].collect()} == {10: 1, 20: 2}
+    assert [r.seq for r in out["account_quarantine"].collect()] == [7]
+    again = propagation.propagate_changes(spark, root, ctx, dest=dest)
+    assert _rows(again["account_audit"]) == _rows(out["account_audit"])
