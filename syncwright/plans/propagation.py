@@ -74,13 +74,17 @@ def holder_propagation(spark: SparkSession, root: str, ctx: RunContext = RunCont
     store = run_store(spark, "holder_propagation", root, dest)
     if store.is_committed(ctx.run_id):
         return store.read("replica", ctx.run_id, HOLDER_REPORT.schema)
-    changes = hold.holder_changes(read_table(spark, root, "holder_feed"))
+    # Audit and delete check both read the deduplicated feed; keep it for the run.
+    changes = hold.holder_changes(read_table(spark, root, "holder_feed")).persist(StorageLevel.MEMORY_AND_DISK)
     outputs = {
         "audit": hold.audit_rows(hold.audited_changes(changes), ctx),
         "delete_violations": hold.forbidden_deletes(changes, read_table(spark, root, "accounts")),
         "replica": hold.replica_after(read_table(spark, root, "holder_report"), read_table(spark, root, "holder_feed")),
     }
-    return publish(store, ctx.run_id, outputs, ctx.now)["replica"]
+    try:
+        return publish(store, ctx.run_id, outputs, ctx.now)["replica"]
+    finally:
+        changes.unpersist()
 
 
 def account_propagation(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
