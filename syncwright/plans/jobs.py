@@ -23,7 +23,7 @@ from syncwright.plans import holders as hold
 from syncwright.plans.context import RunContext
 from syncwright.session import job_folder
 from syncwright.sources.runs import RunStore, publish
-from syncwright.sources.schemas import APPOINTMENT_REPORT, ACCOUNT_REPORT, HOLDER_REPORT
+from syncwright.sources.schemas import ACCOUNT_REPORT, APPOINTMENT_REPORT, DATE_AUDIT, HOLDER_REPORT
 from syncwright.sources.tables import copy_to_namespace, read_table
 
 
@@ -104,14 +104,25 @@ def run_daily_sync(
 
 
 def daily_appointment_sync(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
-    """The daily job over the tables under ``root``: the published report of run ``ctx.run_id``."""
+    """The daily job over the tables under ``root``: the published report of run ``ctx.run_id``.
+
+    Runs chain: a run starts from the report of the latest committed earlier run
+    (run ids order as text, e.g. dates), or from ``appointment_report`` for the
+    first run, and numbers its audit rows after every published one.
+    """
     store = run_store(spark, "daily_appointment_sync", root, dest)
+    report = read_table(spark, root, "appointment_report")
+    audit = read_table(spark, root, "date_audit")
+    earlier = [run for run in store.committed_runs() if run < ctx.run_id]
+    if earlier and not store.is_committed(ctx.run_id):
+        report = store.read("report", earlier[-1], APPOINTMENT_REPORT.schema)
+        audit = audit.unionByName(store.read_published("audit", DATE_AUDIT.schema).drop("run_id"))
     return run_daily_sync(
         spark,
         read_table(spark, root, "appointments"),
         read_table(spark, root, "appt_customers"),
-        read_table(spark, root, "appointment_report"),
-        read_table(spark, root, "date_audit"),
+        report,
+        audit,
         store,
         ctx,
     )

@@ -136,3 +136,16 @@ def test_combined_propagation_publishes_consistent_replicas(spark):
     assert [r.seq for r in out["account_quarantine"].collect()] == [7]
     again = propagation.propagate_changes(spark, root, ctx, dest=dest)
     assert _rows(again["account_audit"]) == _rows(out["account_audit"])
+
+
+def test_daily_runs_chain_and_a_second_day_without_changes_logs_nothing(spark):
+    root = data_dir("sf0.001")
+    dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    day1 = _rows(jobs.daily_appointment_sync(spark, root, RunContext(run_id="2024-04-01"), dest=dest))
+    day2 = _rows(jobs.daily_appointment_sync(spark, root, RunContext(run_id="2024-04-02"), dest=dest))
+    assert day1 == day2  # the same sources again: the specified sync is idempotent
+    store = RunStore(spark, dest)
+    assert store.committed_runs() == ["2024-04-01", "2024-04-02"]
+    audit = store.read_published("audit", DATE_AUDIT.schema)
+    assert audit.where("run_id = '2024-04-02'").count() == 0
+    assert audit.count() == audit.select("log_id").distinct().count()
