@@ -13,10 +13,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Collation that ignores letter case and trailing spaces but not accents.
-CASE_AND_TRAILING_SPACE_INSENSITIVE = "UTF8_LCASE_RTRIM"
-
-
 def differs(old: Column, new: Column) -> Column:
     """True when the values differ, treating NULLs as ordinary values."""
     return ~old.eqNullSafe(new)
@@ -34,9 +30,14 @@ def any_differs(pairs: Iterable[tuple[Column, Column]]) -> Column:
     return result
 
 
+def fold_case_and_trailing_spaces(text: Column) -> Column:
+    """Text with trailing spaces removed and letters lower-cased; accents are kept."""
+    return F.lower(F.rtrim(text))
+
+
 def differs_ignoring_case(old: Column, new: Column) -> Column:
     """Null-safe string difference ignoring letter case and trailing spaces."""
-    return differs(F.collate(old, CASE_AND_TRAILING_SPACE_INSENSITIVE), F.collate(new, CASE_AND_TRAILING_SPACE_INSENSITIVE))
+    return differs(fold_case_and_trailing_spaces(old), fold_case_and_trailing_spaces(new))
 
 
 def is_true(condition: Column) -> Column:

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwright.functions.compare import differs, is_true
+from syncwright.functions.compare import differs, differs_ignoring_case, is_true
 from syncwright.operators.clean import split_clean_rows
 from syncwright.operators.identity import assign_identity, next_identity_frame
 from syncwright.operators.merge import (
@@ -128,10 +128,7 @@ def sync_as_written(report: DataFrame, view: DataFrame) -> MergeResult:
 def sync_ignoring_case(report: DataFrame, view: DataFrame) -> MergeResult:
     """As specified, but a name is replaced only if it differs ignoring case and trailing spaces."""
 
-    def folded(c: Column) -> Column:
-        return F.lower(F.rtrim(c))
-
-    name_changed = {c: differs(folded(tgt(c)), folded(src(c))) for c in NAMES}
+    name_changed = {c: differs_ignoring_case(tgt(c), src(c)) for c in NAMES}
     any_change = name_changed["last_name"] | name_changed["first_name"]
     for c in DATES:
         any_change = any_change | differs(tgt(c), src(c))
