@@ -13,6 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def differs(old: Column, new: Column) -> Column:
     """True when the values differ, treating NULLs as ordinary values."""
     return ~old.eqNullSafe(new)
