@@ -173,3 +173,37 @@ def test_account_stream_rejects_bad_rates_and_equals_the_batch_replica(spark):
     streamed = {tuple(r) for r in feeds.account_replica_now(spark, output, start).collect()}
     batch = {tuple(r) for r in acc.replica_after(start, acc.accepted(spark.createDataFrame(changes, ACCOUNT_FEED.schema))).collect()}
     assert streamed == batch == {(1, 7, "SAV", Decimal("1.250"), t), (3, 9, "CHK", Decimal("2.500"), t)}
+
+
+def test_client_stream_recovers_from_a_batch_that_failed_before_commit(spark):
+    from pyspark.sql import functions as F
+
+    from syncwright.operators.changes import apply_registers
+    from syncwright.plans import holders as hold
+    from syncwright.streaming.replica import current_replica, replica_stream
+
+    base = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, output, checkpoint = (os.path.join(base, p) for p in ("landing", "output", "checkpoint"))
+    t = datetime(2024, 3, 1)
+    start = spark.createDataFrame([(1, "Ben", "Ann", t)], HOLDER_REPORT.schema)
+    # Made-up changes: an update of client 1 and an insert of client 2.
+    changes = [
+        (10, "UPDATE", 1, ("Ben", "Ann", t), ("Benn", "Ann", t), t, t),
+        (20, "INSERT", 2, None, ("Cole", "Bo", t), t, t),
+    ]
+    spark.createDataFrame(changes, HOLDER_FEED.schema).write.parquet(landing)
+    image = F.struct(*[F.col(f"after.{f}").alias(f) for f in hold.FIELDS])
+
+    def apply(rows, regs):
+        return apply_registers(rows, regs, hold.KEY, from_last=hold.FIELDS)
+
+    def failing_apply(rows, regs):
+        raise RuntimeError("executor lost while rebuilding rows")  # a made-up failure for the test
+
+    broken = replica_stream(spark, landing, HOLDER_FEED.schema, start, hold.KEY, image, failing_apply, output, checkpoint)
+    with pytest.raises(Exception):
+        broken.awaitTermination()
+    assert current_replica(spark, output, start).count() == 1  # nothing was published
+    replica_stream(spark, landing, HOLDER_FEED.schema, start, hold.KEY, image, apply, output, checkpoint).awaitTermination()
+    got = {r.client_id: r.last_name for r in current_replica(spark, output, start).collect()}
+    assert got == {1: "Benn", 2: "Cole"}
