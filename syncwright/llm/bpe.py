@@ -69,40 +69,30 @@ def codec(content: bytes) -> BytePairCodec:
     return BytePairCodec(content)
 
 
-def encoder(ranks: bytes) -> Column:
-    """A function from a text column to its ids, as little-endian unsigned 32-bit integers.
+def round_trip(ranks: bytes) -> Column:
+    """A function of a text column: its ids, as little-endian unsigned 32-bit integers, and the text they decode to.
 
-    A null or empty text has no ids.
+    A null or empty text has no ids and decodes to an empty one.
     """
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encode_text = codec(ranks).encode
+    @F.pandas_udf("ids binary, decoded string")
+    def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        own = codec(ranks)
         for texts in batches:
-            yield texts.map(encode_text)
-
-    return encode
-
-
-def decoder(ranks: bytes) -> Column:
-    """A function from a column of ids, as ``encoder`` gives them, to the bytes of the text."""
-
-    @F.pandas_udf("binary")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decode_ids = codec(ranks).decode
-        for ids in batches:
-            yield ids.map(decode_ids, na_action="ignore")
+            ids = [own.encode(t) for t in texts]
+            yield pd.DataFrame({"ids": ids, "decoded": [own.decode(i).decode("utf-8", "replace") for i in ids]})
 
-    return decode
+    return encode_and_decode
 
 
 def with_round_trip(docs: DataFrame, ranks: bytes, text: str = "text") -> DataFrame:
-    """``docs`` with the ids of each text and the text that decoding them gives back.
+    """``docs`` with the ids of each text and the text decoded from them.
 
     The new columns are called ``token_ids`` and ``decoded_text``, or free variants of these.
     """
-    ids, decoded = free_name(docs, "token_ids"), free_name(docs, "decoded_text")
-    return docs.withColumn(ids, encoder(ranks)(F.col(text))).withColumn(decoded, decoder(ranks)(F.col(ids)).cast("string"))
+    both, ids, decoded = (free_name(docs, name) for name in ("round_trip", "token_ids", "decoded_text"))
+    found = docs.withColumn(both, round_trip(ranks)(F.col(text)))
+    return found.withColumns({ids: F.col(both)["ids"], decoded: F.col(both)["decoded"]}).drop(both)
 
 
 def digests(ranks: bytes) -> Column:

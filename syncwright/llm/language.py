@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwright.llm.frames import free_name, text_sample
+from syncwright.llm.frames import free_name, in_fold, text_sample
 
 UNDETERMINED = "und"
 RESULT = "language string, score double, accepted boolean"
@@ -97,11 +97,6 @@ def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes], text: str =
     return identify(docs, dictionaries, text, **options).where(F.col(name)["accepted"]).drop(name)
 
 
-def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
-    """Whether a document belongs to a fold, by the checksum of its id's text."""
-    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(False))
-
-
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """Predicted language of every document.
 

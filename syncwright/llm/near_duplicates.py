@@ -167,6 +167,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     return result.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
 
 
+def without_near_duplicates(docs: DataFrame) -> DataFrame:
+    """``docs`` with the smallest doc_id of each group of near-duplicates alone, columns unchanged."""
+    others = near_duplicates(docs.select("doc_id", "text")).where("NOT kept").select("doc_id").distinct()
+    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+
+
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of all documents."""
     return near_duplicates(documents(spark, root))
