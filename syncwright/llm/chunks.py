@@ -1,26 +1,20 @@
 """Tokenising texts chunk by chunk, each different chunk once.
 
 Byte-level BPE with the pattern below never joins a space that precedes a visible character
-to what stands before it. So a text without doubled white space can be cut before every
-such space and around every other white-space character, and the pieces encoded on their own.
+to what stands before it. So a text whose white space is single spaces and line breaks can be
+cut before every space and around every line break, and the pieces encoded on their own.
 Texts repeat most of their pieces, which makes a memory of encoded pieces far cheaper than
 encoding whole texts.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
-from itertools import chain
 
 import regex
 
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
-# Texts that can't be cut: white space in a row, or control characters that are white space to
-# Python alone.
-UNCUT = re.compile(r"\s\s|[\x1c-\x1f]")
-OTHER_SPACE = re.compile(r"([^\S ])")
 
 
 class _Memory(dict):
@@ -31,9 +25,16 @@ class _Memory(dict):
         self.encode, self.prefix, self.limit = encode, prefix, limit
 
     def __missing__(self, piece: str) -> bytes:
+        word, last = piece[:-1], piece[-1:]
+        if piece.isalpha():  # letters alone are one match of the pattern
+            ids = self.encode(self.prefix + piece)
+        elif last in ".,;:!?" and word.isalpha():  # and so are they before a mark
+            ids = self[word] + self.encode(last)
+        else:
+            ids = b"".join(map(self.encode, PATTERN.findall(self.prefix + piece)))
         if len(self) >= self.limit:
             self.clear()
-        ids = self[piece] = b"".join(map(self.encode, PATTERN.findall(self.prefix + piece)))
+        self[piece] = ids
         return ids
 
 
@@ -44,18 +45,21 @@ class ChunkEncoder:
     of remembered pieces, and so the memory of a task.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 600_000):
-        self.first = _Memory(encode, "", limit)  # pieces at the start of a line or after a tab
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 1_000_000):
+        self.first = _Memory(encode, "", limit)  # pieces at the start of a line
         self.spaced = _Memory(encode, " ", limit)  # pieces after a space
+        self.newline = encode("\n")
 
     def __call__(self, text: str | None) -> bytes:
         """The ids of a whole text; none for a null or empty one."""
         if not text:
             return b""
-        if UNCUT.search(text):
+        if len(text.split()) != text.count(" ") + text.count("\n") + 1:  # other white space, or some in a row
             return b"".join(map(self.first.__getitem__, PATTERN.findall(text)))
-        return b"".join(chain.from_iterable(self._line(line) for line in OTHER_SPACE.split(text) if line))
-
-    def _line(self, line: str) -> chain:
-        head, *rest = line.split(" ")
-        return chain((self.first[head],), map(self.spaced.__getitem__, rest))
+        parts = []
+        for line in text.split("\n"):
+            head, *rest = line.split(" ")
+            parts.append(self.first[head])
+            parts += map(self.spaced.__getitem__, rest)
+            parts.append(self.newline)
+        return b"".join(parts[:-1])

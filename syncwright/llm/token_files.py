@@ -28,6 +28,9 @@ from syncwright.session import checkpoint_root
 SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, tokens array<int>"
 
 
+SLICE = 500  # documents whose ids a task holds at a time
+
+
 def byte_characters() -> dict[int, str]:
     """The printable character that stands for each byte in a byte-level vocabulary.
 
@@ -61,7 +64,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, r
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode_text, end, before = text_encoder(tokenizer), struct.pack("<I", end_id), 0
-        for batch in batches:
+        for batch in (b.slice(i, SLICE) for b in batches for i in range(0, b.num_rows, SLICE)):
             ids = [encode_text(t.as_py()) + end for t in batch["text"]]
             lengths = np.fromiter((len(i) // 4 for i in ids), np.int64, len(ids))
             offsets = np.concatenate([[0], np.cumsum(lengths)])
