@@ -69,7 +69,7 @@ def _variants(distinct: DataFrame) -> DataFrame:
     replaced = F.transform(words, lambda w, i: key("cut", "cut", F.xxhash64(F.lit("replaced"), count, i, F.col("placed").bitwiseXOR(F.xxhash64(i, w)))))
     removed = F.transform(words, lambda w: key("whole", "cut", F.xxhash64(F.lit("removed"), count - 1, F.col("loose").bitwiseXOR(F.xxhash64(w)))))
     whole = F.array(key("cut", "whole", F.xxhash64(F.lit("removed"), count, F.col("loose"))))
-    return sums.select("place", F.explode(F.concat(replaced, removed, whole)).alias("v")).select("place", "v.*").distinct()
+    return sums.select("place", F.explode(F.concat(replaced, removed, whole)).alias("v")).select("place", "v.*")
 
 
 def _within_one_edit(a: Column, b: Column) -> Column:
