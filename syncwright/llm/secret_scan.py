@@ -34,6 +34,10 @@ CODES = np.full(128, len(SYMBOLS), np.int64)
 CODES[[ord(c) for c in SYMBOLS]] = np.arange(len(SYMBOLS))
 ALPHABETS = (string.ascii_letters + string.digits, string.ascii_letters + string.digits + "+/", string.ascii_letters + string.digits + "_-", "0123456789abcdef", string.ascii_uppercase + "234567")
 
+#: Log-likelihood ratio per character from which a string counts as random: nearly all random
+#: strings score more, and identifiers in camel or snake case less.
+MIN_RATIO = 1.0
+
 Span = tuple[str, int, int]
 
 
@@ -113,7 +117,7 @@ def secret_spans(text: str | None, model: SecretModel, min_ratio: float) -> tupl
     return known, sorted({*known, *added}, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def scanner(model: SecretModel, min_ratio: float = 0.6) -> Column:
+def scanner(model: SecretModel, min_ratio: float = MIN_RATIO) -> Column:
     """A function of a text column that gives the spans of known formats and all spans."""
     spans = "array<struct<kind:string,start:int,end:int>>"
 
