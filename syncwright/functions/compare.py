@@ -2,8 +2,7 @@
 
 SQL's ``<>`` is unknown when either side is NULL, so a change to or from NULL goes
 unnoticed. ``differs`` is the null-safe form: two NULLs are equal and a NULL differs
-from any value. ``differs_sql`` keeps the three-valued behaviour for code that must
-reproduce plain ``<>``.
+from any value.
 """
 
 from __future__ import annotations
@@ -19,11 +18,6 @@ def differs(old: Column, new: Column) -> Column:
     return ~old.eqNullSafe(new)
 
 
-def differs_sql(old: Column, new: Column) -> Column:
-    """Plain ``<>``: NULL (unknown) when either side is NULL."""
-    return old != new
-
-
 def any_differs(pairs: Iterable[tuple[Column, Column]]) -> Column:
     result = F.lit(False)
     for old, new in pairs:
@@ -32,8 +26,11 @@ def any_differs(pairs: Iterable[tuple[Column, Column]]) -> Column:
 
 
 def fold_case_and_trailing_spaces(text: Column) -> Column:
-    """Text with trailing spaces removed and letters lower-cased; accents are kept."""
-    return F.lower(F.rtrim(text))
+    """Text with trailing spaces removed and letters lower-cased; accents are kept.
+
+    Lower-casing gives a Greek sigma another form at the end of a word; both forms count as one.
+    """
+    return F.translate(F.lower(F.rtrim(text)), "ς", "σ")
 
 
 def differs_ignoring_case(old: Column, new: Column) -> Column:

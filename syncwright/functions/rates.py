@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 RATE_TYPE = T.DecimalType(4, 3)
 
 # Optional sign, digits, and an optional point followed by one to three digits.
-RATE_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,3})?$"
+RATE_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,3})?\z"
 
 
 def _trimmed(text: Column) -> Column:

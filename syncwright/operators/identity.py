@@ -24,12 +24,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from syncwright.functions.times import micros
+
 _RANGE = "_identity_range"
 
 
 def _numeric(column: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(column.cast("timestamp"))
+        return micros(column, dtype)
     if isinstance(dtype, T.DateType):
         return F.unix_date(column)
     if isinstance(dtype, T.StringType):

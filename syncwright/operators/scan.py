@@ -21,13 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from syncwright.functions.times import micros
+
 _SEG = "_segment"
 
 
 def _as_number(df: DataFrame, column: str) -> Column:
     dtype = df.schema[column].dataType
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.unix_micros(F.col(column).cast("timestamp"))
+        return micros(F.col(column), dtype)
     return F.col(column).cast("long")
 
 

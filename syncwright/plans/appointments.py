@@ -355,7 +355,8 @@ def _as_text(c: Column, column: str) -> Column:
     if column == "appointment_date":
         return F.date_format(c, "yyyy-MM-dd")
     if column == "modified_date":
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSSSSS")
+        text = c.cast("string")  # formatting would go through the session's time zone
+        return F.rpad(F.when(text.contains("."), text).otherwise(F.concat(text, F.lit("."))), 26, "0")
     return c
 
 

@@ -9,6 +9,9 @@ unfinished one replaces only that run's own folders.
 
 from __future__ import annotations
 
+import uuid
+from dataclasses import replace
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -103,19 +106,18 @@ def run_daily_sync(
     return written["report"]
 
 
-def daily_appointment_sync(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
+def daily_appointment_sync(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None, chain: bool = False) -> DataFrame:
     """The daily job over the tables under ``root``: the published report of run ``ctx.run_id``.
 
-    Runs chain: a run starts from the report of the latest committed earlier run
-    (run ids order as text, e.g. dates), or from ``appointment_report`` for the
-    first run, and numbers its audit rows after every published one.
+    The run starts from ``appointment_report``. With ``chain`` it starts from the report that was
+    published last, if there is one, and numbers its audit rows after every published one.
     """
     store = run_store(spark, "daily_appointment_sync", root, dest)
     report = read_table(spark, root, "appointment_report")
     audit = read_table(spark, root, "date_audit")
-    earlier = [run for run in store.committed_runs() if run < ctx.run_id]
-    if earlier and not store.is_committed(ctx.run_id):
-        report = store.read("report", earlier[-1], APPOINTMENT_REPORT.schema)
+    last = store.last_committed() if chain and not store.is_committed(ctx.run_id) else None
+    if last:
+        report = store.read("report", last, APPOINTMENT_REPORT.schema)
         audit = audit.unionByName(store.read_published("audit", DATE_AUDIT.schema).drop("run_id"))
     return run_daily_sync(
         spark,
@@ -128,19 +130,19 @@ def daily_appointment_sync(spark: SparkSession, root: str, ctx: RunContext = Run
     )
 
 
+def _afresh(ctx: RunContext) -> RunContext:
+    """The same run parameters under an id of their own: the job reads its input anew on every call."""
+    return replace(ctx, run_id=f"{ctx.run_id}-{uuid.uuid4().hex}")
+
+
 def truncate_reload_report(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
-    """Rebuild the report from scratch: publish it emptied under its declared schema, then reloaded."""
-    store = run_store(spark, "truncate_reload_report", root, dest)
+    """Rebuild the report from scratch: one publication replaces all its rows by today's view."""
+    store, ctx = run_store(spark, "truncate_reload_report", root, dest), _afresh(ctx)
     schema = APPOINTMENT_REPORT.schema
-    reload_id = f"{ctx.run_id}-reload"
-    if store.is_committed(reload_id):
-        return store.read("report", reload_id, schema)
-    emptied = spark.createDataFrame([], schema)
-    publish(store, f"{ctx.run_id}-truncate", {"report": emptied}, ctx.now)
     view = appt.appointment_source_view(spark, root).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     written = publish(
         store,
-        reload_id,
+        ctx.run_id,
         {"report_key_violations": duplicate_keys(view, [appt.KEY]), "report": view},
         ctx.now,
         gates=("report_key_violations",),
@@ -153,10 +155,9 @@ def truncate_reload_report(spark: SparkSession, root: str, ctx: RunContext = Run
 
 
 def _staging(spark: SparkSession, job: str, root: str, staged: DataFrame, ctx: RunContext, dest: str | None) -> DataFrame:
-    store = run_store(spark, job, root, dest)
+    store, ctx = run_store(spark, job, root, dest), _afresh(ctx)
     with_date = staged.withColumn("commit_date", F.to_date("commit_time"))
-    if not store.is_committed(ctx.run_id):
-        publish(store, ctx.run_id, {"staging": with_date}, ctx.now, partition_by={"staging": ["commit_date"]})
+    publish(store, ctx.run_id, {"staging": with_date}, ctx.now, partition_by={"staging": ["commit_date"]})
     return store.read("staging", ctx.run_id, with_date.schema).drop("commit_date")
 
 
@@ -174,10 +175,9 @@ def account_feed_staging(spark: SparkSession, root: str, ctx: RunContext = RunCo
 
 def account_feed_quarantine_job(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
     """Rejected account changes written to their own table for the run."""
-    store = run_store(spark, "account_feed_quarantine", root, dest)
+    store, ctx = run_store(spark, "account_feed_quarantine", root, dest), _afresh(ctx)
     rejected = acc.quarantine_reasons(distinct_changes(read_table(spark, root, "account_feed")))
-    if not store.is_committed(ctx.run_id):
-        publish(store, ctx.run_id, {"quarantine": rejected}, ctx.now)
+    publish(store, ctx.run_id, {"quarantine": rejected}, ctx.now)
     return store.read("quarantine", ctx.run_id, rejected.schema)
 
 
@@ -250,17 +250,15 @@ def cross_database_copy(spark: SparkSession, root: str, namespace: str = "syncwr
 
 def account_replica_daily_snapshots(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
     """Backfill one account replica snapshot per day of the feed's span, written per snapshot_date."""
-    store = run_store(spark, "account_replica_daily_snapshots", root, dest)
+    store, ctx = run_store(spark, "account_replica_daily_snapshots", root, dest), _afresh(ctx)
     snapshots = acc.daily_replicas(read_table(spark, root, "account_report"), acc.accepted(read_table(spark, root, "account_feed")))
-    if not store.is_committed(ctx.run_id):
-        publish(store, ctx.run_id, {"snapshots": snapshots}, ctx.now, partition_by={"snapshots": ["snapshot_date"]})
+    publish(store, ctx.run_id, {"snapshots": snapshots}, ctx.now, partition_by={"snapshots": ["snapshot_date"]})
     return store.read("snapshots", ctx.run_id, snapshots.schema).select(*snapshots.columns)
 
 
 def holder_replica_daily_snapshots(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
     """Backfill one client replica snapshot per day of the client feed's span, written per snapshot_date."""
-    store = run_store(spark, "holder_replica_daily_snapshots", root, dest)
+    store, ctx = run_store(spark, "holder_replica_daily_snapshots", root, dest), _afresh(ctx)
     snapshots = hold.daily_replicas(read_table(spark, root, "holder_report"), read_table(spark, root, "holder_feed"))
-    if not store.is_committed(ctx.run_id):
-        publish(store, ctx.run_id, {"snapshots": snapshots}, ctx.now, partition_by={"snapshots": ["snapshot_date"]})
+    publish(store, ctx.run_id, {"snapshots": snapshots}, ctx.now, partition_by={"snapshots": ["snapshot_date"]})
     return store.read("snapshots", ctx.run_id, snapshots.schema).select(*snapshots.columns)

@@ -169,3 +169,23 @@ def propagate_changes(spark: SparkSession, root: str, ctx: RunContext = RunConte
     if written["owner_violations"].isEmpty():
         store.commit(ctx.run_id, list(written), ctx.now)
     return written
+
+
+def published_replicas(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
+    """Both replicas of one combined run, marking accounts without an owner and whether the run was published.
+
+    A run with an account whose owner is missing publishes nothing, so readers keep both old replicas.
+    """
+    out = propagate_changes(spark, root, ctx, dest)
+    clients, owned = out["holder_replica"], out["account_replica"]
+    owners = clients.select(F.col("client_id").alias("owner_id"), F.lit(False).alias("missing"))
+    nothing = F.lit(None)
+    client_rows = clients.select(
+        F.lit("client").alias("replica"), F.col("client_id").alias("record_id"), nothing.cast("long").alias("owner_id"), "last_name", "first_name",
+        nothing.cast("string").alias("account_type"), nothing.cast("decimal(4,3)").alias("interest_rate"), "modified_date", F.lit(False).alias("owner_missing"),
+    )
+    account_rows = owned.withColumnRenamed("client_id", "owner_id").join(owners, "owner_id", "left").select(
+        F.lit("account").alias("replica"), F.col("account_number").alias("record_id"), "owner_id", nothing.cast("string").alias("last_name"),
+        nothing.cast("string").alias("first_name"), "account_type", "interest_rate", "modified_date", F.coalesce("missing", F.lit(True)).alias("owner_missing"),
+    )
+    return client_rows.unionByName(account_rows).withColumn("published", F.lit(out["owner_violations"].isEmpty()))

@@ -47,17 +47,15 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "syncw
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Only when the session names none (a local run or a test) is a fresh local folder
-    created and registered as the checkpoint folder.
+    Only when a local session names none is a fresh local folder created and registered as the
+    checkpoint folder; on a cluster that is an error.
     """
-    configured = None
-    try:
-        configured = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        configured = None
-    if not configured:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
+    # The setting comes first: the folder that Spark makes below it is another one in each session,
+    # and a rerun must find what earlier sessions published.
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="run-", dir="/tmp")
         spark.sparkContext.setCheckpointDir(configured)
         configured = spark.sparkContext.getCheckpointDir() or configured

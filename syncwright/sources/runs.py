@@ -52,7 +52,9 @@ class RunStore:
     def _commits(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits")
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def committed_attempts(self) -> dict[str, str]:
@@ -72,6 +74,12 @@ class RunStore:
     def committed_runs(self) -> list[str]:
         return sorted(self.committed_attempts())
 
+    def last_committed(self) -> str | None:
+        """The run committed last; runs committed at the same time are ordered by id."""
+        commits = self._commits()
+        last = None if commits is None else commits.orderBy(F.desc("committed_at"), F.desc("run_id")).first()
+        return last["run_id"] if last else None
+
     def write(self, output: str, run_id: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
         """Write one output of a run into this attempt's folder and read it back."""
         writer = df.write.mode("overwrite")
@@ -90,18 +98,18 @@ class RunStore:
         row.drop("run_id").coalesce(1).write.mode("append").parquet(f"{self.root}/commits/run_id={run_id}")
 
     def read_published(self, output: str, schema: T.StructType) -> DataFrame:
-        """All committed runs of an output (an append-only log), with their run_id."""
+        """All committed runs of an output (an append-only log), with their run_id.
+
+        A committed run whose folder is missing is an error, never an empty log.
+        """
         full = T.StructType(list(schema.fields) + [T.StructField("run_id", T.StringType())])
         published = self.committed_attempts()
         if not published:
             return self.spark.createDataFrame([], full)
         with_attempt = T.StructType(list(full.fields) + [T.StructField("attempt", T.StringType())])
-        try:
-            df = self.spark.read.schema(with_attempt).option("basePath", f"{self.root}/{output}").parquet(
-                *[self.path(output, run, attempt) for run, attempt in sorted(published.items())]
-            )
-        except AnalysisException:
-            return self.spark.createDataFrame([], full)
+        df = self.spark.read.schema(with_attempt).option("basePath", f"{self.root}/{output}").parquet(
+            *[self.path(output, run, attempt) for run, attempt in sorted(published.items())]
+        )
         return df.drop("attempt")
 
 

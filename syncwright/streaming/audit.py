@@ -60,6 +60,8 @@ def audit_stream(
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         run = version_id(batch_id)
         if store.is_committed(run):
+            # Spark commits its state only for a batch that was read to the end.
+            batch.write.format("noop").mode("overwrite").save()
             return
         processed_at = datetime.now(timezone.utc).replace(tzinfo=None)
         rows = audit_rows(batch, RunContext(now=processed_at, run_id=run))

@@ -93,6 +93,8 @@ def replica_stream(
     def publish_batch(updated: DataFrame, batch_id: int) -> None:
         run = version_id(batch_id)
         if store.is_committed(run):
+            # Spark commits its state only for a batch that was read to the end.
+            updated.write.format("noop").mode("overwrite").save()
             return
         previous = latest_version(store, "replica", schema, run)
         previous = start if previous is None else previous

@@ -1,76 +1,14 @@
-"""Shared fixtures: one local Spark session, the test tables, and result comparison."""
+"""Shared fixtures: one local Spark session."""
 
 from __future__ import annotations
 
-import os
-from collections import Counter
-from datetime import date, datetime
-from decimal import Decimal
-
-import duckdb
 import pytest
 
 from syncwright.session import local_session
 
-TABLES = [
-    "appt_customers",
-    "appointments",
-    "appointment_report",
-    "date_audit",
-    "holders",
-    "holder_report",
-    "holder_feed",
-    "accounts",
-    "account_report",
-    "account_feed",
-]
-
-
-def data_dir(name: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="syncwright-tests")
     yield session
     session.stop()
-
-
-def duck(root: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    return con
-
-
-def _norm(value):
-    if isinstance(value, Decimal):
-        return Decimal(value).normalize()
-    if isinstance(value, datetime):
-        return value.replace(tzinfo=None)
-    if isinstance(value, (int, float, str, date, bool)) or value is None:
-        return value
-    return value
-
-
-def rows_of_spark(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in df.collect())
-
-
-def rows_of_sql(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(v) for v in row) for row in con.execute(sql).fetchall())
-
-
-def assert_same_rows(actual: Counter, expected: Counter, label: str = "") -> None:
-    missing = expected - actual
-    extra = actual - expected
-    if missing or extra:
-        def show(c):
-            return "\n".join(repr(r) for r in list(c.elements())[:8])
-
-        raise AssertionError(
-            f"{label}: {sum(missing.values())} rows missing, {sum(extra.values())} unexpected\n"
-            f"missing:\n{show(missing)}\nunexpected:\n{show(extra)}"
-        )

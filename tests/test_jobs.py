@@ -5,7 +5,14 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 
-from conftest import data_dir
+import pytest
+from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
+from support import data_dir
+
+from syncwright.functions.compare import differs_ignoring_case
+from syncwright.functions.rates import rate_text_valid
+from syncwright.functions.times import micros
 from syncwright.plans import appointments, jobs, propagation
 from syncwright.plans.context import RunContext
 from syncwright.sources.runs import RunStore
@@ -141,11 +148,37 @@ def test_combined_propagation_publishes_consistent_replicas(spark):
 def test_daily_runs_chain_and_a_second_day_without_changes_logs_nothing(spark):
     root = data_dir("sf0.001")
     dest = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    day1 = _rows(jobs.daily_appointment_sync(spark, root, RunContext(run_id="2024-04-01"), dest=dest))
-    day2 = _rows(jobs.daily_appointment_sync(spark, root, RunContext(run_id="2024-04-02"), dest=dest))
+    day1 = _rows(jobs.daily_appointment_sync(spark, root, RunContext(run_id="2024-04-01"), dest=dest, chain=True))
+    day2 = _rows(jobs.daily_appointment_sync(spark, root, RunContext(run_id="2024-04-02"), dest=dest, chain=True))
     assert day1 == day2  # the same sources again: the specified sync is idempotent
     store = RunStore(spark, dest)
     assert store.committed_runs() == ["2024-04-01", "2024-04-02"]
     audit = store.read_published("audit", DATE_AUDIT.schema)
     assert audit.where("run_id = '2024-04-02'").count() == 0
     assert audit.count() == audit.select("log_id").distinct().count()
+
+
+def test_timestamps_without_zone_keep_their_order_over_a_clock_change(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        times = spark.sql("SELECT TIMESTAMP_NTZ'2024-03-10 01:30:00' + make_dt_interval(0, 0, id * 10, id / 1000) AS t FROM range(18)")
+        numbers = [r.n for r in times.select(micros(F.col("t"), times.schema["t"].dataType).alias("n"), "t").orderBy("t").collect()]
+        assert {b - a for a, b in zip(numbers, numbers[1:])} == {600_001_000}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_rates_and_names_at_the_edges(spark):
+    row = spark.sql("SELECT '1.25\\n' AS rate, 'ΟΔΟΣ' AS upper, 'οδοσ' AS lower")
+    assert row.select(~rate_text_valid(F.col("rate")), ~differs_ignoring_case(F.col("upper"), F.col("lower"))).first() == (True, True)
+
+
+def test_published_log_with_a_missing_folder_is_an_error(spark, tmp_path):
+    store = RunStore(spark, str(tmp_path / "log"))
+    rows = spark.range(3)
+    store.write("audit", "a", rows)
+    store.commit("a", ["audit"], RunContext().now)
+    store.commit("b", ["audit"], RunContext().now)  # committed, but its folder never existed
+    with pytest.raises(AnalysisException):
+        store.read_published("audit", rows.schema).count()

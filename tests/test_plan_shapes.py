@@ -7,7 +7,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from syncwright.plans import accounts, appointments, checks, holders, monitoring, propagation
 
 QUERIES = [

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
+from support import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
 from syncwright.plans import accounts, appointments, checks, holders, jobs, monitoring, propagation, reference_sql
 
 QUERIES = {
