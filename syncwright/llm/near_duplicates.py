@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright.llm.components import connected
@@ -80,6 +80,11 @@ def sketches(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sketch, SKETCH)
 
 
+def _sizes_fit(a: Column, b: Column) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return 100 * F.least(a, b) >= SIMILARITY * F.greatest(a, b)
+
+
 def promising(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     """The pairs (a, b) whose set sizes and estimated similarity allow a link.
 
@@ -98,8 +103,7 @@ def promising(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
         return sketched.select(F.col("doc_id").alias(name), F.col("n_shingles").alias(f"size_{name}"), F.col("bands").alias(f"bands_{name}"))
 
     both = pairs.join(side("a"), "a").join(side("b"), "b")
-    sizes_fit = 100 * F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b")
-    return both.where(sizes_fit).mapInArrow(near, "a long, b long")
+    return both.where(_sizes_fit(F.col("size_a"), F.col("size_b"))).mapInArrow(near, "a long, b long")
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
@@ -154,9 +158,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     placed = shared.select("band", "key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
     apart = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "key")
-    left = stored(placed.join(apart, ["band", "key"]), "apart")
-    a, b = (left.select("band", "key", F.col("doc_id").alias(n), F.col("component").alias(f"component_{n}")) for n in "ab")
-    rest = a.join(b, ["band", "key"]).where("a < b AND component_a != component_b").select("a", "b").distinct().join(tried, ["a", "b"], "left_anti")
+    earlier = single.select("doc_id", "n_shingles", "bands")
+    left = placed.join(apart, ["band", "key"]).join(earlier, "doc_id").withColumn("bands", F.slice("bands", 1, F.col("band")))
+    left = stored(left.select("band", "key", "doc_id", "component", "n_shingles", "bands"), "apart")
+    a, b = (left.select("band", "key", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "component", "n_shingles", "bands"))) for n in "ab")
+    # A pair comes from the first band that it shares, not from each of them.
+    first_shared = ~F.exists(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), lambda same: same)
+    fits = _sizes_fit(F.col("n_shingles_a"), F.col("n_shingles_b"))
+    rest = a.join(b, ["band", "key"]).where(F.expr("doc_id_a < doc_id_b AND component_a != component_b") & fits & first_shared)
+    rest = rest.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).join(tried, ["a", "b"], "left_anti")
     more = stored(confirmed(promising(rest, single), texts), "links")
     if not more.isEmpty():
         groups = connected(links.union(more))
