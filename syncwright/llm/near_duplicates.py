@@ -88,14 +88,15 @@ def _sizes_fit(a: Column, b: Column) -> Column:
 def promising(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     """The pairs (a, b) whose set sizes and estimated similarity allow a link.
 
-    The estimate may fall short by 4.5 standard errors, so true links are kept.
+    The estimate may fall short by 4.5 standard errors of a pair that is just similar enough, so
+    true links are kept.
     """
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             size = [batch[c].to_numpy() for c in ("size_a", "size_b")]
             rows = [batch[c].flatten().to_numpy().view(np.uint16).reshape(-1, BUCKETS) for c in ("bands_a", "bands_b")]
-            error = np.sqrt(0.25 / np.minimum(BUCKETS, np.minimum(*size)))
+            error = np.sqrt(SIMILARITY / 100 * (1 - SIMILARITY / 100) / np.minimum(BUCKETS, np.minimum(*size)))
             kept = estimate(*rows, *size) >= SIMILARITY / 100 - 4.5 * error
             yield batch.select(["a", "b"]).filter(pa.array(kept))
 
