@@ -24,7 +24,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncwright.functions.compare import any_differs
-from syncwright.session import checkpoint_root
 
 INSERT, UPDATE, DELETE = "INSERT", "UPDATE", "DELETE"
 
@@ -105,11 +104,6 @@ def merge_registers(registers: DataFrame, key: str) -> DataFrame:
     )
 
 
-# Up to this many registers are broadcast to the replica's scan instead of shuffling
-# the replica; a register row is one key with two small images.
-BROADCAST_REGISTER_ROWS = 1_000_000
-
-
 def _replica_rows(key, columns, types, from_last, from_insert, t, in_start, r_key) -> tuple[Column, list[Column]]:
     """(present, output columns) of a replica row from its start side ``t`` and register ``r``."""
     touched = r_key.isNotNull()
@@ -135,7 +129,6 @@ def apply_registers(
     key: str,
     from_last: Sequence[str],
     from_insert: Sequence[str] = (),
-    broadcast_rows: int | None = None,
 ) -> DataFrame:
     """The replica after applying per-key registers to ``start``.
 
@@ -145,39 +138,19 @@ def apply_registers(
     from ``start`` when the key has no INSERT. Keys without changes keep their row;
     keys with neither a start row nor an INSERT are ignored.
 
-    Plan shape: with ``broadcast_rows`` set, the registers are first checkpointed
-    (which cuts their lineage) and counted. If at most that many, they are
-    broadcast: the replica is scanned with a broadcast left join and a broadcast
-    semi join and is never shuffled, which suits a day's changes against a large
-    replica. Otherwise, or without the check, it is one full outer join that
-    shuffles both sides by key.
+    Rows of ``start`` meet their registers in a left join, and an anti join finds the
+    registers of new keys. Neither join carries a hint: adaptive execution broadcasts
+    the registers when their measured size allows, which spares the replica's shuffle
+    in the left join, and otherwise shuffles both sides by key.
     """
     columns = start.columns
     types = {c: start.schema[c].dataType for c in columns}
-    if broadcast_rows is not None:
-        checkpoint_root(registers.sparkSession)
-        registers = registers.checkpoint(eager=True)
-        if registers.count() <= broadcast_rows:
-            return _apply_broadcast(start, registers, key, columns, types, from_last, from_insert)
-    t = start.withColumn("_in_start", F.lit(True)).alias("t")
-    joined = t.join(registers.alias("r"), F.col(f"t.{key}") == F.col(f"r.{key}"), "full_outer")
-    present, out = _replica_rows(
-        key, columns, types, from_last, from_insert,
-        lambda c: F.col(f"t.{c}"), F.coalesce(F.col("_in_start"), F.lit(False)), F.col(f"r.{key}"),
-    )
-    return joined.where(present).select(*out)
-
-
-def _apply_broadcast(start, registers, key, columns, types, from_last, from_insert) -> DataFrame:
-    small = F.broadcast(registers)
-    kept = start.alias("t").join(small.alias("r"), F.col(f"t.{key}") == F.col(f"r.{key}"), "left")
+    kept = start.alias("t").join(registers.alias("r"), F.col(f"t.{key}") == F.col(f"r.{key}"), "left")
     present, out = _replica_rows(
         key, columns, types, from_last, from_insert, lambda c: F.col(f"t.{c}"), F.lit(True), F.col(f"r.{key}")
     )
     existing = kept.where(present).select(*out)
-    # Registers of keys the replica does not hold: only these can insert rows.
-    held = start.select(key).join(F.broadcast(registers.select(key)), key, "left_semi")
-    fresh = registers.join(held, key, "left_anti").alias("r")
+    fresh = registers.where(F.col("insert_seq").isNotNull()).join(start.select(key), key, "left_anti").alias("r")
     present, out = _replica_rows(
         key, columns, types, from_last, from_insert, lambda c: F.lit(None).cast(types[c]), F.lit(False), F.col(f"r.{key}")
     )
@@ -187,21 +160,24 @@ def _apply_broadcast(start, registers, key, columns, types, from_last, from_inse
 def replicas_by_day(
     start: DataFrame,
     changes: DataFrame,
+    feed: DataFrame,
     key: str,
     image: Column,
     from_last: Sequence[str],
     from_insert: Sequence[str] = (),
 ) -> DataFrame:
-    """One replica per calendar day of the changes' commit span, as ``apply_registers`` would give
+    """One replica per calendar day of the feed's commit span, as ``apply_registers`` would give
     from the changes committed by the end of that day; adds a leading ``snapshot_date``.
 
+    ``feed`` also holds the changes that were rejected: a day with nothing else has a snapshot too.
+
     Per (key, commit day) the day's changes reduce to a register (partial
     aggregation absorbs hot keys); a running merge of those registers over the days
     gives each key's state at the end of every day it changed, which holds until its
     next change day. Keys are never expanded to days before their first change
     from anything but their start row. The output is inherently days x replica rows.
     """
-    span = changes.agg(F.min(F.to_date("commit_time")).alias("first"), F.max(F.to_date("commit_time")).alias("last")).first()
+    span = feed.agg(F.min(F.to_date("commit_time")).alias("first"), F.max(F.to_date("commit_time")).alias("last")).first()
     columns = start.columns
     types = {c: start.schema[c].dataType for c in columns}
     if span["first"] is None:

@@ -1,7 +1,7 @@
 -- One account replica per day of the feed's span: all accepted changes committed by the end of that day.
 WITH f AS (SELECT DISTINCT * FROM account_feed),
 a AS (SELECT *, CAST(commit_time AS DATE) AS day FROM f WHERE (struct_extract("before", 'interest_rate') IS NULL OR (regexp_full_match(trim(struct_extract("before", 'interest_rate')), '[+-]?[0-9]+(\.[0-9]{1,3})?') AND TRY_CAST(trim(struct_extract("before", 'interest_rate')) AS DECIMAL(4,3)) IS NOT NULL)) AND (struct_extract("after", 'interest_rate') IS NULL OR (regexp_full_match(trim(struct_extract("after", 'interest_rate')), '[+-]?[0-9]+(\.[0-9]{1,3})?') AND TRY_CAST(trim(struct_extract("after", 'interest_rate')) AS DECIMAL(4,3)) IS NOT NULL))),
-days AS (SELECT CAST(d AS DATE) AS d FROM (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS d FROM a)),
+days AS (SELECT CAST(d AS DATE) AS d FROM (SELECT unnest(generate_series(min(day), max(day), INTERVAL 1 DAY)) AS d FROM (SELECT CAST(commit_time AS DATE) AS day FROM f))),
 ad AS (SELECT days.d, a.* FROM days JOIN a ON a.day <= days.d),
 last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY d, account_number ORDER BY seq DESC) AS rn FROM ad) WHERE rn = 1),
 ins AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY d, account_number ORDER BY seq DESC) AS rn FROM ad WHERE op = 'INSERT') WHERE rn = 1)

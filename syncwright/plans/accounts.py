@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from syncwright.functions.compare import differs
 from syncwright.functions.rates import parse_rate, rate_text_valid
 from syncwright.operators.changes import (
-    BROADCAST_REGISTER_ROWS,
     DELETE,
     INSERT,
     UPDATE,
@@ -127,14 +126,14 @@ def registers(changes: DataFrame) -> DataFrame:
     return change_registers(changes, KEY, typed_image("after"))
 
 
-def replica_from_registers(start: DataFrame, regs: DataFrame, broadcast_rows: int | None = None) -> DataFrame:
-    return apply_registers(start, regs, KEY, from_last=MUTABLE, from_insert=FROZEN, broadcast_rows=broadcast_rows)
+def replica_from_registers(start: DataFrame, regs: DataFrame) -> DataFrame:
+    return apply_registers(start, regs, KEY, from_last=MUTABLE, from_insert=FROZEN)
 
 
 def replica_after(start: DataFrame, changes: DataFrame) -> DataFrame:
     """The account replica after accepted changes: rate and date from the last change,
     owner and type from the last INSERT or the replica; a final DELETE removes."""
-    return replica_from_registers(start, registers(changes), broadcast_rows=BROADCAST_REGISTER_ROWS)
+    return replica_from_registers(start, registers(changes))
 
 
 def account_replica_apply(spark: SparkSession, root: str) -> DataFrame:
@@ -148,9 +147,9 @@ def account_replica_as_of(spark: SparkSession, root: str, as_of: datetime = REPL
     return replica_after(read_table(spark, root, "account_report"), changes)
 
 
-def daily_replicas(start: DataFrame, changes: DataFrame) -> DataFrame:
-    """One account replica per calendar day of the changes' span, computed in one pass."""
-    return replicas_by_day(start, changes, KEY, typed_image("after"), from_last=MUTABLE, from_insert=FROZEN)
+def daily_replicas(start: DataFrame, feed: DataFrame) -> DataFrame:
+    """One account replica per calendar day of the feed's span, computed in one pass."""
+    return replicas_by_day(start, accepted(feed), feed, KEY, typed_image("after"), from_last=MUTABLE, from_insert=FROZEN)
 
 
 # ---------------------------------------------------------------------------

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from syncwright.functions.compare import differs
 from syncwright.operators.changes import (
-    BROADCAST_REGISTER_ROWS,
     DELETE,
     INSERT,
     UPDATE,
@@ -71,7 +70,7 @@ def replica_after(start: DataFrame, changes: DataFrame) -> DataFrame:
     """
     image = F.struct(*[F.col(f"after.{f}").alias(f) for f in FIELDS])
     registers = change_registers(changes, KEY, image)
-    return apply_registers(start, registers, KEY, from_last=FIELDS, broadcast_rows=BROADCAST_REGISTER_ROWS)
+    return apply_registers(start, registers, KEY, from_last=FIELDS)
 
 
 def holder_replica_apply(spark: SparkSession, root: str) -> DataFrame:
@@ -92,7 +91,7 @@ def holder_replica_as_of(spark: SparkSession, root: str, as_of: datetime = REPLA
 def daily_replicas(start: DataFrame, changes: DataFrame) -> DataFrame:
     """One client replica per calendar day of the changes' span, computed in one pass."""
     image = F.struct(*[F.col(f"after.{f}").alias(f) for f in FIELDS])
-    return replicas_by_day(start, changes, KEY, image, from_last=FIELDS)
+    return replicas_by_day(start, changes, changes, KEY, image, from_last=FIELDS)
 
 
 # ---------------------------------------------------------------------------

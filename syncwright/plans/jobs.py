@@ -251,7 +251,7 @@ def cross_database_copy(spark: SparkSession, root: str, namespace: str = "syncwr
 def account_replica_daily_snapshots(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
     """Backfill one account replica snapshot per day of the feed's span, written per snapshot_date."""
     store, ctx = run_store(spark, "account_replica_daily_snapshots", root, dest), _afresh(ctx)
-    snapshots = acc.daily_replicas(read_table(spark, root, "account_report"), acc.accepted(read_table(spark, root, "account_feed")))
+    snapshots = acc.daily_replicas(read_table(spark, root, "account_report"), read_table(spark, root, "account_feed"))
     publish(store, ctx.run_id, {"snapshots": snapshots}, ctx.now, partition_by={"snapshots": ["snapshot_date"]})
     return store.read("snapshots", ctx.run_id, snapshots.schema).select(*snapshots.columns)
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from syncwright.operators.changes import BROADCAST_REGISTER_ROWS, INSERT
+from syncwright.operators.changes import INSERT
 from syncwright.sources.runs import RunStore
 
 
@@ -101,14 +101,9 @@ def replica_stream(
         # The batch's registers are written once and read back, so the stateful
         # aggregation runs once per batch however often they are used below.
         updated = store.write("registers", run, updated)
-        touched_keys = updated.count()
-        if touched_keys == 0:
+        if updated.isEmpty():
             return  # nothing changed: the previous version stays current
         touched = updated.select(key)
-        # A micro-batch usually touches few keys: broadcast them to the replica's
-        # scan when their count is within the bound, else shuffle both sides.
-        if touched_keys <= BROADCAST_REGISTER_ROWS:
-            touched = F.broadcast(touched)
         kept = previous.join(touched, key, "left_anti")
         rebuilt = apply(start.join(touched, key, "left_semi"), updated)
         store.write("replica", run, kept.unionByName(rebuilt))

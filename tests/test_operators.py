@@ -194,16 +194,21 @@ def test_date_literals_do_not_depend_on_session_zone(spark):
     assert date(2024, 4, 1) == value.date()
 
 
-def test_broadcast_and_shuffled_register_apply_agree(spark):
+def test_register_apply_gives_the_same_rows_broadcast_or_shuffled(spark):
     rng = random.Random(23)
     feed = _random_feed(rng, n=300)
     start = {k: (f"s{k}", 2) for k in range(0, 40, 2)}
     start_df = spark.createDataFrame([(k, *v) for k, v in start.items()], START)
     regs = change_registers(spark.createDataFrame(feed, FEED), "k", F.col("after"))
     expected = _brute_force_replica(start, feed, from_insert=("name",))
-    for limit in (None, 0, 10**6):  # no check, check that falls back to the shuffle, check that broadcasts
-        got = apply_registers(start_df, regs, "k", from_last=["rate"], from_insert=["name"], broadcast_rows=limit)
-        assert {r.k: (r.name, r.rate) for r in got.collect()} == expected, limit
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        for limit in ("-1", "10m"):
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+            got = apply_registers(start_df, regs, "k", from_last=["rate"], from_insert=["name"])
+            assert {r.k: (r.name, r.rate) for r in got.collect()} == expected, limit
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
 def test_identity_by_text_order(spark):
@@ -220,3 +225,15 @@ def test_identity_numbers_null_order_values_first(spark):
     df = spark.createDataFrame(rows, "k long, v string")
     got = {r.v: r.n for r in assign_identity(df, "n", ["k", "v"], start=10, rows_per_range=2).collect()}
     assert got == {"a": 10, "c": 11, "d": 12, "b": 13, "e": 14}
+
+
+def test_daily_replicas_reach_the_last_day_of_the_feed_even_if_its_changes_are_rejected(spark):
+    from syncwright.plans.accounts import daily_replicas
+    from syncwright.sources.schemas import ACCOUNT_FEED, ACCOUNT_REPORT
+
+    first, last = datetime(2024, 3, 1, 9), datetime(2024, 3, 4, 9)
+    # Made-up changes: an insert, and an update three days later whose rate is no number.
+    good, bad = (7, "SAV", "1.5", first), (7, "SAV", "none", last)
+    feed = spark.createDataFrame([(1, "INSERT", 1, None, good, first, first), (2, "UPDATE", 1, good, bad, last, last)], ACCOUNT_FEED.schema)
+    days = daily_replicas(spark.createDataFrame([], ACCOUNT_REPORT.schema), feed).collect()
+    assert sorted((r.snapshot_date.day, str(r.interest_rate)) for r in days) == [(d, "1.500") for d in range(1, 5)]
