@@ -173,13 +173,14 @@ def disguised_spans(text: str) -> list[Span]:
 def private_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     """The plain spans of a text, and all spans with the disguised ones added.
 
-    A disguised span that touches a plain span of its kind is left out: the plain one stays.
+    A disguised span within a plain span of its kind adds nothing and is left out. One that reaches
+    further stands beside the plain span, which then covers only a part of the identifier.
     A null text has no spans.
     """
     if not text:
         return [], []
     plain = plain_spans(text)
-    added = [d for d in disguised_spans(text) if not any(p[0] == d[0] and p[1] < d[2] and d[1] < p[2] for p in plain)]
+    added = [d for d in disguised_spans(text) if not any(p[0] == d[0] and p[1] <= d[1] and d[2] <= p[2] for p in plain)]
     order = list(KINDS)
     return plain, sorted({*plain, *added}, key=lambda s: (order.index(s[0]), s[1], s[2]))
 
@@ -197,16 +198,26 @@ def finder() -> Column:
     return find
 
 
+def _joined(spans: list[Span]) -> list[Span]:
+    """The spans by position, with overlapping ones made one span of the first one's kind."""
+    found: list[Span] = []
+    for kind, start, end in sorted(spans, key=lambda s: (s[1], -s[2])):
+        if found and start < found[-1][2]:
+            first, begin, until = found[-1]
+            found[-1] = (first, begin, max(until, end))
+        else:
+            found.append((kind, start, end))
+    return found
+
+
 def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with each span of personal data replaced by its kind in angle brackets."""
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
         def one(t: str | None) -> str | None:
-            at = None if t is None else len(t)
-            for kind, start, end in sorted(private_spans(t)[1], key=lambda s: (-s[2], s[1])):
-                if end <= at:
-                    t, at = f"{t[:start]}<{kind}>{t[end:]}", start
+            for kind, start, end in reversed(_joined(private_spans(t)[1])):
+                t = f"{t[:start]}<{kind}>{t[end:]}"
             return t
 
         return texts.map(one)
