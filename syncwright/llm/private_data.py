@@ -36,9 +36,13 @@ STYLED = "！-～\U0001d400-\U0001d7ff①-⑨٠-٩۰-۹०-९"
 ODD_CHARACTER = re.compile(f"[{''.join(LOOKALIKES)}{INVISIBLE}{STYLED}]")
 
 DIGIT_WORDS = {"zero": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6", "seven": "7", "eight": "8", "nine": "9"}
-_DIGIT = rf"(?:{'|'.join(DIGIT_WORDS)}|[0-9])"
-SPELLED = re.compile(rf"(?<!\w)(?:plus[\s,-]+)?{_DIGIT}(?:[\s,-]+{_DIGIT}){{3,}}(?!\w)", re.IGNORECASE)
-SPELLED_PART = re.compile(rf"plus|{_DIGIT}", re.IGNORECASE)
+_NAMED = f"(?:{'|'.join(DIGIT_WORDS)})"
+_DIGIT = rf"(?:{_NAMED}|[0-9])"
+# Between dots, a number in figures ends where they end: "10.0.0.1 one" isn't 10.0.0.11.
+_NUMBER = rf"(?:{_NAMED}(?:[\s,-]+{_DIGIT})*|[0-9]+)"
+SPELLED = re.compile(rf"(?<!\w)(?:plus[\s,-]+)?(?:{_NUMBER}(?:\.{_NUMBER})+|{_DIGIT}(?:[\s,-]+{_DIGIT})+)(?!\w)", re.IGNORECASE)
+SPELLED_PART = re.compile(rf"plus|\.|{_DIGIT}", re.IGNORECASE)
+MIN_SPELLED = 4  # digits in a run, over all its dots; fewer are ordinary prose
 
 _BRACKETED_AT = r"\s*[\[({<]\s*(?:at|@)\s*[\])}>]\s*"
 _BRACKETED_DOT = r"\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*"
@@ -102,8 +106,8 @@ class Normalised:
             any(p[2] for p in self.pieces[first : last + 1]),
         )
 
-    def rewrite(self, pattern: re.Pattern, replacement: Callable[[str], str]) -> Normalised:
-        """Replace every match of the pattern; spans keep pointing to the first source."""
+    def rewrite(self, pattern: re.Pattern, replacement: Callable[[str], str | None]) -> Normalised:
+        """Replace every match of the pattern, except by None; spans keep pointing to the first source."""
         out, starts, pieces, at, length = [], [], [], 0, 0
 
         def add(part: str, start: int, end: int, changed: bool) -> None:
@@ -124,9 +128,12 @@ class Normalised:
                 start = stop
 
         for m in pattern.finditer(self.text):
+            part = replacement(m[0])
+            if part is None:
+                continue
             copy(at, m.start())
             source = self.source(m.start(), m.end())
-            add(replacement(m[0]), source[0], source[1], True)
+            add(part, source[0], source[1], True)
             at = m.end()
         copy(at, len(self.text))
         new = Normalised("".join(out))
@@ -141,9 +148,11 @@ def _ascii(character: str) -> str:
     return LOOKALIKES.get(character) or (str(digit) if digit is not None else unicodedata.normalize("NFKC", character))
 
 
-def _digits(found: str) -> str:
+def _digits(found: str) -> str | None:
+    """A spelled run in figures; None if it is too short or in figures already."""
     parts = (p.lower() for p in SPELLED_PART.findall(found))
-    return "".join("+" if p == "plus" else DIGIT_WORDS.get(p, p) for p in parts)
+    figures = "".join("+" if p == "plus" else DIGIT_WORDS.get(p, p) for p in parts)
+    return figures if figures != found and len(DIGIT.findall(figures)) >= MIN_SPELLED else None
 
 
 def disguised_spans(text: str) -> list[Span]:
@@ -152,7 +161,7 @@ def disguised_spans(text: str) -> list[Span]:
     The tests before each rewrite only skip rewrites that could match nothing.
     """
     lower = text.lower()
-    spaced = " ".join(lower.replace("-", " ").replace(",", " ").split()) if any(w in lower for w in DIGIT_WORDS) else ""
+    spaced = f" {' '.join(lower.replace('-', ' ').replace(',', ' ').replace('.', ' ').split())} " if any(w in lower for w in DIGIT_WORDS) else ""
     odd = bool(ODD_CHARACTER.search(text))
     if not (odd or "dot" in lower or BRACKETED.search(lower) or any(f" {w} " in spaced for w in DIGIT_WORDS)):
         return []
