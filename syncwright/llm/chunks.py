@@ -54,7 +54,10 @@ class ChunkEncoder:
         """The ids of a whole text; none for a null or empty one."""
         if not text:
             return b""
-        if len(text.split()) != text.count(" ") + text.count("\n") + 1:  # other white space, or some in a row
+        words = text.split()
+        gaps = len(words) - 1
+        # Only single characters between words, and all of them spaces or line breaks.
+        if not len(text) - len("".join(words)) == gaps == text.count(" ") + text.count("\n"):
             return b"".join(map(self.first.__getitem__, PATTERN.findall(text)))
         parts = []
         for line in text.split("\n"):
