@@ -57,18 +57,26 @@ def _variants(distinct: DataFrame) -> DataFrame:
 
     ``partner`` names the kind of key to pair with: a deletion that keeps its position pairs with
     the same one elsewhere (a replaced word), any other deletion with whole lines (an inserted word).
+    Keys depend on the order of the words that are left, so all lines of a key are within one edit of
+    those it is paired with, and the earliest of them can stand for all.
     """
     words, count = F.col("words"), F.size("words")
-    placed = F.aggregate(F.transform("words", lambda w, i: F.xxhash64(i, w)), F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(h))
-    loose = F.aggregate(F.transform("words", lambda w: F.xxhash64(w)), F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(h))
-    sums = distinct.withColumns({"words": F.split("line", " ")}).withColumns({"placed": placed, "loose": loose})
+
+    def combined(hashes: Column | str) -> Column:
+        return F.aggregate(hashes, F.lit(0).cast("long"), lambda a, h: a.bitwiseXOR(h))
+
+    # A removed word moves the later ones up by one. From one removal to the next, only the word between them moves.
+    own, moved = F.transform("words", lambda w, i: F.xxhash64(i, w)), F.transform(F.slice("words", 2, count), lambda w, i: F.xxhash64(i, w))
+    steps = F.zip_with(F.slice("own", 1, count - 1), "moved", lambda a, b: a.bitwiseXOR(b))
+    left = F.aggregate(steps, F.array(combined("moved")), lambda done, step: F.array_append(done, F.element_at(done, -1).bitwiseXOR(step)))
+    sums = distinct.withColumn("words", F.split("line", " ")).withColumns({"own": own, "moved": moved}).withColumns({"placed": combined("own"), "left": left})
 
     def key(partner: str, own: str, hashed: Column) -> Column:
         return F.struct(F.lit(partner).alias("partner"), F.lit(own).alias("kind"), hashed.alias("key"))
 
     replaced = F.transform(words, lambda w, i: key("cut", "cut", F.xxhash64(F.lit("replaced"), count, i, F.col("placed").bitwiseXOR(F.xxhash64(i, w)))))
-    removed = F.transform(words, lambda w: key("whole", "cut", F.xxhash64(F.lit("removed"), count - 1, F.col("loose").bitwiseXOR(F.xxhash64(w)))))
-    whole = F.array(key("cut", "whole", F.xxhash64(F.lit("removed"), count, F.col("loose"))))
+    removed = F.transform("left", lambda h: key("whole", "cut", F.xxhash64(F.lit("removed"), count - 1, h)))
+    whole = F.array(key("cut", "whole", F.xxhash64(F.lit("removed"), count, F.col("placed"))))
     return sums.select("place", F.explode(F.concat(replaced, removed, whole)).alias("v")).select("place", "v.*")
 
 
