@@ -44,10 +44,10 @@ def text_sample(texts: DataFrame, by: str | None, size: int, excerpt: int) -> li
     label = F.col(by) if by else F.lit("")
     rows = texts.select(label.alias("label"), F.xxhash64("text").alias("h"), "text").where("text IS NOT NULL AND label IS NOT NULL")
     spread = 1 << 20
-    totals = rows.groupBy("label").count().collect()
+    totals = rows.groupBy("label").agg(F.count_distinct("h").alias("texts")).collect()
     share = F.lit(0)
     for r in totals:
-        share = F.when(F.col("label") == r["label"], F.lit(max(1, min(spread, 4 * size * spread // r["count"])))).otherwise(share)
+        share = F.when(F.col("label") == r["label"], F.lit(max(1, min(spread, 4 * size * spread // r["texts"])))).otherwise(share)
     few = rows.where(F.pmod("h", F.lit(spread)) < share).select("label", F.substring("text", 1, excerpt).alias("text"), "h").distinct()
     rank = F.row_number().over(Window.partitionBy("label").orderBy("h", "text"))
     kept = few.withColumn("rank", rank).where(F.col("rank") <= size).orderBy("label", "rank").collect()
