@@ -15,12 +15,24 @@ from itertools import permutations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FEW_WORDS = 100
 MIN_DISTINCT_PERCENT = 80
 MAX_CAPITALS_PERCENT = 10
-WHITE_SPACE = r"[\x20\x09-\x0D]+"
-SYMBOLS = r"[#$%&*|]"
+CAPITALS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+SYMBOLS = b"#$%&*|"
+COUNTED = ["words", "different", "capitals", "symbols"]
+
+
+@F.pandas_udf(T.StructType([T.StructField(name, T.LongType()) for name in COUNTED]))
+def _counts(texts: pd.Series) -> pd.DataFrame:
+    """Words (runs of anything but ASCII white space), different words, capitals and symbols of texts in UTF-8."""
+    rows = []
+    for text in texts:
+        words = text.split()
+        rows.append((len(words), len(set(words)), *(len(text) - len(text.translate(None, found)) for found in (CAPITALS, SYMBOLS))))
+    return pd.DataFrame(rows, columns=COUNTED)
 
 
 def _removals(cells: pd.DataFrame, counts: list[str], filters: int) -> list[list[int]]:
@@ -102,16 +114,12 @@ def quality_failures(docs: DataFrame) -> DataFrame:
     empty string. Further columns of ``docs`` are ignored.
     """
     text = F.coalesce("text", F.lit(""))
-    words = F.array_remove(F.split("text", WHITE_SPACE), "")
-    capitals = F.char_length(F.regexp_replace("text", "[^A-Z]+", "")).cast("long")
-    found = docs.select("doc_id", F.coalesce("lang", F.lit("")).alias("part"), text.alias("text")).select(
+    found = docs.select(
         "doc_id",
-        "part",
-        F.sha2("text", 256).alias("same"),
-        F.char_length("text").cast("long").alias("chars"),
-        capitals.alias("capitals"),
-        F.col("text").rlike(SYMBOLS).alias("D"),
-        F.transform(F.array(words), lambda w: F.struct(F.size(w).cast("long").alias("all"), F.size(F.array_distinct(w)).cast("long").alias("different")))[0].alias("words"),
+        F.coalesce("lang", F.lit("")).alias("part"),
+        F.sha2(text, 256).alias("same"),
+        F.char_length(text).cast("long").alias("chars"),
+        _counts(text.cast("binary")).alias("n"),
     )
     # The first document of each text is found by its id, so a text with many copies fills no task.
     first = found.groupBy(F.col("same").alias("copied")).agg(F.min("doc_id").alias("first_id"))
@@ -119,10 +127,10 @@ def quality_failures(docs: DataFrame) -> DataFrame:
     return found.join(first, same_row, "left").select(
         "doc_id",
         "part",
-        (F.col("words.all") < FEW_WORDS).alias("A"),
-        (100 * F.col("words.different") < MIN_DISTINCT_PERCENT * F.col("words.all")).alias("B"),
-        (100 * F.col("capitals") > MAX_CAPITALS_PERCENT * F.col("chars")).alias("C"),
-        "D",
+        (F.col("n.words") < FEW_WORDS).alias("A"),
+        (100 * F.col("n.different") < MIN_DISTINCT_PERCENT * F.col("n.words")).alias("B"),
+        (100 * F.col("n.capitals") > MAX_CAPITALS_PERCENT * F.col("chars")).alias("C"),
+        (F.col("n.symbols") > 0).alias("D"),
         F.col("copied").isNull().alias("E"),
     )
 
