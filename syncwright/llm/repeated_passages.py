@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 LENGTH = 50  # bytes of a string that counts as repeated
 GRAM = 8  # bytes that choose an anchor
 BEFORE = LENGTH - GRAM  # the furthest that a string starts before its anchor
-RUN_BYTES = 1 << 24  # text in a run, and on average in a part
+RUN_BYTES = 1 << 23  # text in a run, and on average in a part
+SLICE = 1 << 18  # text whose anchors are found at a time
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # odd, with evenly spread bits
 NO_ID = np.iinfo(np.int64).max  # stands for a null id, which counts as the largest
 
@@ -63,33 +64,54 @@ def _shared(rows: np.ndarray) -> np.ndarray:
     return shared
 
 
+def _most_shared(shared: np.ndarray) -> np.ndarray:
+    """The most that each row shares with either neighbour, and so with any row."""
+    return np.maximum(shared, np.append(shared[1:], 0))
+
+
 def _as_strings(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows).view(f"V{rows.shape[1]}").ravel()
 
 
+def _planes(numbers: np.ndarray) -> np.ndarray:
+    """The first bytes of all numbers, then the second ones, and so on: the high ones hardly differ."""
+    return np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
+
+
 def _order(rows: np.ndarray) -> np.ndarray:
     """The order of byte rows."""
     return np.argsort(np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel(), kind="stable")
 
 
+def _rows(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The anchors in some joined texts: (place, hash, document, nearest and furthest start before it).
+
+    Neighbouring strings of a document with one anchor form a row. The text is searched in slices, which
+    may cut a row in two.
+    """
+    found = []
+    for begin in range(0, len(text) - LENGTH, SLICE):
+        hashes = _hashes(text[begin : begin + SLICE + LENGTH - 1])
+        anchors = _anchors(hashes)
+        starts = np.arange(begin, begin + len(anchors))
+        owner = np.searchsorted(ends, starts, "right")
+        inside = starts + LENGTH <= np.append(ends, 0)[owner]
+        starts, anchors, owner = starts[inside], anchors[inside], owner[inside]
+        new = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1]))[: len(starts)])
+        last = np.append(new[1:], len(starts)) - 1
+        at = anchors[new] + begin
+        found.append((at, hashes[anchors[new]], owner[new], at - starts[last[: len(new)]], at - starts[new]))
+    return tuple(np.concatenate(column) for column in zip(*found))
+
+
 def _run(documents: list[tuple[int, int, bytes]], parts: int) -> Iterator[tuple[int, bytes]]:
     """The sorted anchor suffixes of some documents (id, text hash, text) as one packed run per part."""
     text = np.frombuffer(b"".join([t for _, _, t in documents]) + bytes(LENGTH), np.uint8)
     ends = np.cumsum([len(t) for _, _, t in documents])
-    hashes = _hashes(text)
-    anchors = _anchors(hashes)
-    starts = np.arange(len(anchors))
-    owner = np.searchsorted(ends, starts, "right")
-    inside = starts + LENGTH <= np.append(ends, 0)[owner]
-    starts, anchors, owner = starts[inside], anchors[inside], owner[inside]
-    # Neighbouring strings of a document with one anchor form a row.
-    new = np.flatnonzero(np.append(True, (anchors[1:] != anchors[:-1]) | (owner[1:] != owner[:-1])))
-    last = np.append(new[1:], len(starts)) - 1
-    at, owner = anchors[new], owner[new]
-    furthest, nearest = at - starts[new], at - starts[last]
+    at, hashes, owner, nearest, furthest = _rows(text, ends)
     after = sliding_window_view(text, LENGTH)[at] * (np.arange(LENGTH) < LENGTH - nearest[:, None])
     before = sliding_window_view(np.append(np.zeros(BEFORE, np.uint8), text), BEFORE)[at][:, ::-1] * (np.arange(BEFORE) < furthest[:, None])
-    part = (hashes[at] % np.uint64(parts)).astype(">u4").view(np.uint8).reshape(-1, 4)
+    part = (hashes % np.uint64(parts)).astype(">u4").view(np.uint8).reshape(-1, 4)
     rows = np.concatenate([part, after, before, nearest[:, None], furthest[:, None]], axis=1, dtype=np.uint8, casting="unsafe")
     order = _order(rows)
     rows, at, owner = rows[order], at[order], owner[order]
@@ -108,14 +130,15 @@ def _run(documents: list[tuple[int, int, bytes]], parts: int) -> Iterator[tuple[
         lead = before[np.arange(BEFORE) < furthest]
         span = slice(*np.searchsorted(row_of, [start, end]))
         used, local = np.unique(owner[span], return_inverse=True)
-        places = (row_of[span] - start).astype(np.int32), local.astype(np.int32), at[span].astype(np.int64)
-        packed = (shared.astype(np.uint8), tails, lead, nearest.ravel(), furthest.ravel(), ids[used], texts[used], *places)
-        yield number, zstandard.compress(pickle.dumps(packed), 1)
+        copies = np.bincount(row_of[span] - start)
+        packed = (shared.astype(np.uint8), tails, lead, nearest.ravel(), furthest.ravel(), ids[used], texts[used], *map(_planes, (copies, local, at[span])))
+        yield number, zstandard.compress(pickle.dumps(packed), 3)
 
 
 def _unpacked(run: bytes) -> tuple[np.ndarray, ...]:
-    """(shared, after, before, nearest, furthest, ids, texts, row, document, place) of a packed run."""
-    shared, tails, lead, nearest, furthest, *rest = pickle.loads(zstandard.decompress(run))
+    """(shared, after, before, nearest, furthest, ids, texts, row, document, at) of a packed run."""
+    shared, tails, lead, nearest, furthest, ids, texts, *planes = pickle.loads(zstandard.decompress(run))
+    copies, document, at = (np.ascontiguousarray(p.T).view(np.int64).ravel() for p in planes)
     after = np.zeros((len(shared), LENGTH), np.uint8)
     after[np.arange(LENGTH) >= shared[:, None]] = tails
     for column in range(LENGTH):  # shared bytes are those of the last row that has its own
@@ -123,7 +146,7 @@ def _unpacked(run: bytes) -> tuple[np.ndarray, ...]:
         after[:, column] = after[own, column]
     before = np.zeros((len(shared), BEFORE), np.uint8)
     before[np.arange(BEFORE) < furthest[:, None]] = lead
-    return shared, after, before, nearest, furthest, *rest
+    return shared, after, before, nearest, furthest, ids, texts, np.repeat(np.arange(len(shared)), copies), document, at
 
 
 def merged(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[int], list[int]]:
@@ -135,74 +158,94 @@ def merged(runs: list[tuple[list[bytes], list[int]]]) -> tuple[list[int], list[i
     lengths alone; otherwise only the bytes behind the shared ones are compared.
     """
     size = 1 << max(1, (len(runs) - 1).bit_length())
-    loser, length = [-1] * size, [0] * size  # per inner node: the run that lost there and what it shares with the winner
-    heads = [run[0][0] if run[0] else b"" for run in runs] + [b""] * (size - len(runs))
-    steps = [zip(*run) for run in runs]
-    for step in steps:
-        next(step, None)
+    unset = 1 << 30  # shared by places of the tree that no run has reached; beats every string
+    loser, length = [size] * size, [unset] * size  # per inner node: the run that lost there, and what it shares
+    heads = [b""] * (size + 1)
+    steps = [zip(*run) for run in runs] + [iter(())] * (size - len(runs))
     sources, lengths = [], []
-    waiting = [(run, 0 if run < len(runs) and runs[run][0] else -1) for run in reversed(range(size))]  # -1: no strings left
+    waiting = list(range(size))
+    run = waiting.pop()
     while True:
-        run, shared = waiting.pop()
+        heads[run], shared = next(steps[run], (b"", -1))  # -1: the run has ended, every string beats it
         node = (size + run) >> 1
         while node:
-            other, known = loser[node], length[node]
-            if other < 0:  # the first to come here waits for its opponent
-                loser[node], length[node] = run, shared
-                break
+            known = length[node]
             if known > shared:
-                loser[node], length[node], run, shared = run, shared, other, known
-            elif known == shared >= 0:
+                loser[node], run = run, loser[node]
+                length[node], shared = shared, known
+            elif known == shared:
+                other = loser[node]
                 mine, theirs = heads[run][shared:], heads[other][shared:]
-                same = len(mine) - ((int.from_bytes(mine) ^ int.from_bytes(theirs)).bit_length() + 7) // 8 + shared
-                length[node] = same
+                length[node] = shared + len(mine) - ((int.from_bytes(mine) ^ int.from_bytes(theirs)).bit_length() + 7) // 8
                 if theirs < mine:
                     loser[node], run = run, other
             node >>= 1
+        if shared == unset:
+            run = waiting.pop()
+        elif shared < 0:
+            return sources, lengths
         else:
-            if shared < 0:
-                return sources, lengths
             sources.append(run)
             lengths.append(shared)
-            heads[run], shared = next(steps[run], (b"", -1))
-            waiting.append((run, shared))
+
+
+def _earliest(after: np.ndarray, before: np.ndarray, nearest: np.ndarray, furthest: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
+    """For each distance from string to anchor, the smallest id that holds each row's string there.
+
+    ``after`` says what each row, in sorted order, shares with the one before it; the other arguments
+    are the bytes before the anchors, the distances that each row covers, and its own smallest id.
+    """
+    rank = _order(before)
+    lead = _shared(before[rank])
+    left = np.empty(len(rank), np.int64)
+    for distance in range(BEFORE + 1):
+        # Strings are equal if both sides of the anchor are.
+        left[rank] = np.cumsum(lead < distance)
+        here = np.flatnonzero((nearest <= distance) & (distance <= furthest))
+        key = (np.cumsum(after < LENGTH - distance) * (len(rank) + 1) + left)[here]
+        order = np.argsort(key)
+        begins = np.flatnonzero(np.diff(key[order], prepend=-1))
+        earliest = np.full(len(rank), NO_ID)
+        if len(here):
+            earliest[here[order]] = np.repeat(np.minimum.reduceat(first[here[order]], begins), np.diff(begins, append=len(here)))
+        yield earliest
 
 
 def _repeats(runs: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[int, int, bytes]]:
     """(id, text hash, packed first and last bytes) of what documents repeat, from all runs of a part."""
-    sources, shared = (np.array(x) for x in merged([(_as_strings(r[1]).tolist(), r[0].tolist()) for r in runs]))
-    # Where the rows of each run went: a stable sort by run keeps their order.
-    place = np.argsort(sources, kind="stable")
-    offsets = np.cumsum([0, *(len(r[0]) for r in runs)])
-    documents = np.cumsum([0, *(len(r[5]) for r in runs)])
-    before, nearest, furthest = (np.concatenate([r[i] for r in runs]) for i in (2, 3, 4))
-    ids, texts, at = (np.concatenate([r[i] for r in runs]) for i in (5, 6, 9))
-    row = np.concatenate([r[7] + offset for r, offset in zip(runs, offsets)])
-    owner = np.concatenate([r[8] + offset for r, offset in zip(runs, documents)])
-    first = np.full(len(place), NO_ID)
+    sources, after = (np.array(x, np.int64) for x in merged([(_as_strings(r[1]).tolist(), r[0].tolist()) for r in runs]))
+    sorted_rows = np.argsort(np.argsort(sources, kind="stable"))  # a run's rows keep their order
+    rows_before, documents_before = (np.cumsum([0, *(len(r[i]) for r in runs)]) for i in (0, 5))
+    before, nearest, furthest, ids, texts, at = (np.concatenate([r[i] for r in runs]) for i in (2, 3, 4, 5, 6, 9))
+    row = np.concatenate([r[7] + offset for r, offset in zip(runs, rows_before)])
+    owner = np.concatenate([r[8] + offset for r, offset in zip(runs, documents_before)])
+    first = np.full(len(sources), NO_ID)
     np.minimum.at(first, row, ids[owner])
+
+    # Only rows that share enough bytes on both sides with any others, or have several documents, can repeat.
     rank = _order(before)
-    lead = _shared(before[rank])
+    lead = np.empty(len(rank), np.int64)
+    lead[rank] = _most_shared(_shared(before[rank]))
+    candidates = np.flatnonzero((_most_shared(after) + lead[sorted_rows] >= LENGTH) | (np.bincount(row, minlength=len(rank)) > 1)[sorted_rows])
+    kept = sorted_rows[candidates]
+    new_row = np.full(len(rank), -1)
+    new_row[kept] = np.arange(len(kept))
+    found = np.flatnonzero(new_row[row] >= 0)
+    row, owner, at = new_row[row[found]], owner[found], at[found]
+    if not len(kept):
+        return
+    between = np.append(0, candidates[:-1] + 1)
+    after = np.minimum.reduceat(after[: candidates[-1] + 1], between)
+
     low, high = np.full(len(row), LENGTH), np.full(len(row), -1)
-    for offset in range(BEFORE + 1):
-        # Strings that start this far before their anchor are equal if both sides of it are.
-        group = np.empty((2, len(place)), np.int64)
-        group[0, np.arange(len(place))] = np.cumsum(shared < LENGTH - offset)[place]
-        group[1, rank] = np.cumsum(lead < offset)
-        valid = np.flatnonzero((nearest <= offset) & (offset <= furthest))
-        key = group[0, valid] * (len(place) + 1) + group[1, valid]
-        order = np.argsort(key)
-        begins = np.flatnonzero(np.append(True, np.diff(key[order]) != 0)) if len(order) else order
-        earliest = np.full(len(place), NO_ID)
-        if len(order):
-            earliest[valid[order]] = np.repeat(np.minimum.reduceat(first[valid[order]], begins), np.diff(np.append(begins, len(order))))
+    for distance, earliest in enumerate(_earliest(after, before[kept], nearest[kept], furthest[kept], first[kept])):
         seen = earliest[row] < ids[owner]
-        low[seen & (low == LENGTH)] = offset
-        high[seen] = offset
+        low[seen & (low == LENGTH)] = distance
+        high[seen] = distance
     found = np.flatnonzero(high >= 0)
     found = found[np.argsort(owner[found], kind="stable")]
     spans = np.stack([at[found] - high[found], at[found] - low[found] + LENGTH], axis=1)
-    cuts = np.flatnonzero(np.append(True, np.diff(owner[found]) != 0)) if len(found) else found
+    cuts = np.flatnonzero(np.diff(owner[found], prepend=-1))
     for start, end in zip(cuts, np.append(cuts[1:], len(found))):
         document = owner[found[start]]
         yield int(ids[document]), int(texts[document]), spans[start:end].tobytes()

@@ -35,6 +35,7 @@ def removed(spark, docs):
 @pytest.mark.parametrize("run_bytes", [repeated_passages.RUN_BYTES, 3000])
 def test_removal_equals_comparing_all_strings(spark, monkeypatch, run_bytes):
     monkeypatch.setattr(repeated_passages, "RUN_BYTES", run_bytes)  # 3000: many runs and parts
+    monkeypatch.setattr(repeated_passages, "SLICE", run_bytes // 30)
     pick = random.Random(11)
 
     def letters(alphabet, size):
