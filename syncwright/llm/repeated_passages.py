@@ -17,14 +17,17 @@ position in 22, and to keep the bytes before them.
 from __future__ import annotations
 
 import pickle
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 LENGTH = 50  # bytes of a string that counts as repeated
 GRAM = 8  # bytes that choose an anchor
@@ -73,11 +76,19 @@ def _as_strings(rows: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(rows).view(f"V{rows.shape[1]}").ravel()
 
 
+def _packed(*arrays: np.ndarray) -> bytes:
+    return zstandard.compress(pickle.dumps(arrays), 3)
+
+
 def _planes(numbers: np.ndarray) -> np.ndarray:
     """The first bytes of all numbers, then the second ones, and so on: the high ones hardly differ."""
     return np.ascontiguousarray(numbers.astype(np.int64).view(np.uint8).reshape(-1, 8).T)
 
 
+def _numbers(planes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(planes.T).view(np.int64).ravel()
+
+
 def _order(rows: np.ndarray) -> np.ndarray:
     """The order of byte rows."""
     return np.argsort(np.ascontiguousarray(rows).view(f"S{rows.shape[1]}").ravel(), kind="stable")
@@ -131,14 +142,14 @@ def _run(documents: list[tuple[int, int, bytes]], parts: int) -> Iterator[tuple[
         span = slice(*np.searchsorted(row_of, [start, end]))
         used, local = np.unique(owner[span], return_inverse=True)
         copies = np.bincount(row_of[span] - start)
-        packed = (shared.astype(np.uint8), tails, lead, nearest.ravel(), furthest.ravel(), ids[used], texts[used], *map(_planes, (copies, local, at[span])))
-        yield number, zstandard.compress(pickle.dumps(packed), 3)
+        places = map(_planes, (copies, local, at[span]))
+        yield number, _packed(shared.astype(np.uint8), tails, lead, nearest.ravel(), furthest.ravel(), ids[used], texts[used], *places)
 
 
 def _unpacked(run: bytes) -> tuple[np.ndarray, ...]:
     """(shared, after, before, nearest, furthest, ids, texts, row, document, at) of a packed run."""
     shared, tails, lead, nearest, furthest, ids, texts, *planes = pickle.loads(zstandard.decompress(run))
-    copies, document, at = (np.ascontiguousarray(p.T).view(np.int64).ravel() for p in planes)
+    copies, document, at = map(_numbers, planes)
     after = np.zeros((len(shared), LENGTH), np.uint8)
     after[np.arange(LENGTH) >= shared[:, None]] = tails
     for column in range(LENGTH):  # shared bytes are those of the last row that has its own
@@ -211,8 +222,8 @@ def _earliest(after: np.ndarray, before: np.ndarray, nearest: np.ndarray, furthe
         yield earliest
 
 
-def _repeats(runs: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[int, int, bytes]]:
-    """(id, text hash, packed first and last bytes) of what documents repeat, from all runs of a part."""
+def _repeats(runs: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, ...]:
+    """(id, text hash, start, end) of what documents repeat, from all runs of a part."""
     sources, after = (np.array(x, np.int64) for x in merged([(_as_strings(r[1]).tolist(), r[0].tolist()) for r in runs]))
     sorted_rows = np.argsort(np.argsort(sources, kind="stable"))  # a run's rows keep their order
     rows_before, documents_before = (np.cumsum([0, *(len(r[i]) for r in runs)]) for i in (0, 5))
@@ -233,7 +244,7 @@ def _repeats(runs: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[int, int, byt
     found = np.flatnonzero(new_row[row] >= 0)
     row, owner, at = new_row[row[found]], owner[found], at[found]
     if not len(kept):
-        return
+        return ids[:0], texts[:0], at, at
     between = np.append(0, candidates[:-1] + 1)
     after = np.minimum.reduceat(after[: candidates[-1] + 1], between)
 
@@ -243,22 +254,20 @@ def _repeats(runs: list[tuple[np.ndarray, ...]]) -> Iterator[tuple[int, int, byt
         low[seen & (low == LENGTH)] = distance
         high[seen] = distance
     found = np.flatnonzero(high >= 0)
-    found = found[np.argsort(owner[found], kind="stable")]
-    spans = np.stack([at[found] - high[found], at[found] - low[found] + LENGTH], axis=1)
-    cuts = np.flatnonzero(np.diff(owner[found], prepend=-1))
-    for start, end in zip(cuts, np.append(cuts[1:], len(found))):
-        document = owner[found[start]]
-        yield int(ids[document]), int(texts[document]), spans[start:end].tobytes()
+    return ids[owner[found]], texts[owner[found]], at[found] - high[found], at[found] - low[found] + LENGTH
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
-    """(id, text_hash, spans): bytes of documents that lie in a string which an earlier one holds.
+def _group(ids: np.ndarray, texts: np.ndarray, groups: int) -> np.ndarray:
+    """The group that a document belongs to; ``_group_column`` states the same for Spark."""
+    return (ids ^ texts) % groups
+
+
+def _group_column(groups: int) -> Column:
+    return F.pmod(F.col("id").bitwiseXOR(F.col("text_hash")), F.lit(groups))
 
-    ``docs`` has columns id (never null), text_hash and text (binary). A document can have several
-    rows, one per part; ``spans`` packs pairs of 64-bit start and end, which may overlap.
-    """
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    parts = 1 + total // RUN_BYTES
+
+def _repeated_spans(docs: DataFrame, parts: int) -> DataFrame:
+    """Which bytes lie in a string that an earlier document holds: packed arrays (id, text hash, start, end) by group."""
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -267,38 +276,43 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                 waiting.append(tuple(v.as_py() for v in values))
                 size += len(waiting[-1][2])
                 if size >= RUN_BYTES:
-                    yield from packed(waiting)
+                    yield from rows(waiting)
                     waiting, size = [], 0
         if waiting:
-            yield from packed(waiting)
+            yield from rows(waiting)
 
-    def packed(documents: list[tuple]) -> Iterator[pa.RecordBatch]:
+    def rows(documents: list[tuple]) -> Iterator[pa.RecordBatch]:
         for part, run in _run(documents, parts):
             yield pa.RecordBatch.from_pydict({"part": [part], "run": [run]}, pa.schema([("part", pa.int64()), ("run", pa.binary())]))
 
     def merge(part: pa.Table) -> pa.Table:
-        rows = list(_repeats([_unpacked(run.as_py()) for run in part.column("run")]))
-        schema = pa.schema([("id", pa.int64()), ("text_hash", pa.int64()), ("spans", pa.binary())])
-        return pa.table([list(column) for column in zip(*rows)] or [[], [], []], schema=schema)
+        ids, texts, starts, ends = _repeats([_unpacked(run.as_py()) for run in part.column("run")])
+        group = _group(ids, texts, parts)
+        order = np.lexsort((starts, texts, ids, group))
+        cuts = np.flatnonzero(np.diff(group[order], prepend=-1))
+        spans = [_packed(*(_planes(x[rows]) for x in (ids, texts, starts, ends - starts))) for rows in np.split(order, cuts[1:]) if len(rows)]
+        return pa.table({"group": pa.array(group[order][cuts], pa.int64()), "spans": pa.array(spans, pa.binary())})
 
     long_enough = docs.where(F.octet_length("text") >= LENGTH).select("id", "text_hash", "text")
-    runs = long_enough.mapInArrow(sort, "part long, run binary")
-    return runs.groupBy("part").applyInArrow(merge, "id long, text_hash long, spans binary")
+    return long_enough.mapInArrow(sort, "part long, run binary").groupBy("part").applyInArrow(merge, "group long, spans binary")
 
 
-def _kept(text: bytes, spans: list[bytes]) -> tuple[bytes, int]:
-    """What remains of a text without the spans, and how many runs of bytes were removed."""
-    pairs = np.frombuffer(b"".join(spans), np.int64).reshape(-1, 2)
-    pairs = pairs[np.argsort(pairs[:, 0], kind="stable")]
+def _kept(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
+    """What remains of a text without the spans (start, length), and how many runs of bytes were removed."""
     kept, end, removed = [], 0, 0
-    for start, stop in pairs.tolist():
+    for start, length in sorted(spans):
         if start > end or not removed:
             removed += 1
             kept.append(text[end:start])
-        end = max(end, stop)
+        end = max(end, start + length)
     return b"".join([*kept, text[end:]]), removed
 
 
+@F.pandas_udf(T.BinaryType())
+def _compressed(texts: pd.Series) -> pd.Series:
+    return texts.map(zstandard.ZstdCompressor(level=3).compress)
+
+
 def without_repeated_passages(docs: DataFrame) -> DataFrame:
     """Documents as doc_id, n_bytes, n_spans and ``kept``: the text in UTF-8 without repeated passages.
 
@@ -312,16 +326,24 @@ def without_repeated_passages(docs: DataFrame) -> DataFrame:
     given = docs.select(
         "doc_id", F.coalesce("doc_id", F.lit(int(NO_ID))).alias("id"), F.xxhash64(text).alias("text_hash"), text.cast("binary").alias("text")
     )
-    spans = repeated_spans(given).groupBy("id", "text_hash").agg(F.collect_list("spans").alias("spans"))
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [t.as_py() for t in batch.column("text")]
-            kept = [_kept(t, s.as_py() or []) for t, s in zip(texts, batch.column("spans"))]
-            columns = [batch.column("doc_id"), pa.array(map(len, texts), pa.int64()), pa.array([n for _, n in kept], pa.int64()), pa.array([k for k, _ in kept], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_spans", "kept"])
-
-    return given.join(spans, ["id", "text_hash"], "left").mapInArrow(remove, "doc_id long, n_bytes long, n_spans long, kept binary")
+    parts = 1 + (given.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RUN_BYTES
+
+    def remove(documents: pa.Table, found: pa.Table) -> pa.Table:
+        spans = defaultdict(list)
+        for packed in found.column("spans"):
+            for doc_id, text_hash, *span in zip(*(_numbers(p).tolist() for p in pickle.loads(zstandard.decompress(packed.as_py())))):
+                spans[doc_id, text_hash].append(span)
+        rows = []
+        for doc_id, key, text_hash, text in zip(*(documents.column(c) for c in ("doc_id", "id", "text_hash", "text"))):
+            text = zstandard.decompress(text.as_py())
+            kept, removed = _kept(text, spans.get((key.as_py(), text_hash.as_py()), []))
+            rows.append((doc_id.as_py(), len(text), removed, kept))
+        names, types = ("doc_id", "n_bytes", "n_spans", "kept"), (pa.int64(), pa.int64(), pa.int64(), pa.binary())
+        return pa.table({name: pa.array(column, kind) for name, column, kind in zip(names, zip(*rows), types)})
+
+    texts = given.select("doc_id", "id", "text_hash", _compressed("text").alias("text"), _group_column(parts).alias("group"))
+    grouped = texts.groupBy("group").cogroup(_repeated_spans(given, parts).groupBy("group"))
+    return grouped.applyInArrow(remove, "doc_id long, n_bytes long, n_spans long, kept binary")
 
 
 def document_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
