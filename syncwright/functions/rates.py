@@ -9,6 +9,9 @@ cast straight to the decimal type, never through a floating-point value, so
 
 from __future__ import annotations
 
+import re
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -19,6 +22,12 @@ RATE_TYPE = T.DecimalType(4, 3)
 RATE_TEXT_PATTERN = r"^[+-]?[0-9]+(\.[0-9]{1,3})?\z"
 
 
+def check_rate(text: str) -> None:
+    """Raise an error unless the text of a run parameter is a rate that fits DECIMAL(4,3)."""
+    if not re.fullmatch(RATE_TEXT_PATTERN.replace(r"\z", ""), text.strip(" ")) or abs(Decimal(text)) >= 10:
+        raise ValueError(f"rate {text!r} does not fit DECIMAL(4,3)")
+
+
 def _trimmed(text: Column) -> Column:
     return F.trim(text)
 

@@ -1,18 +1,15 @@
 """Surrogate numbering: IDENTITY columns without a single-partition window.
 
-A global ``row_number()`` with no ``partitionBy`` moves every row into one task. At
-scale the rows are instead cut into ranges of the leading order column:
-
-1. one small aggregate gives the column's minimum, maximum and the row count;
-2. rows fall into equal-width ranges of that column, about ``rows_per_range`` each;
-3. a count per range and a running sum over that small table give each range's
-   first number;
-4. ``row_number()`` within each range, plus the range's first number, is the
-   row's global position.
-
-The result equals a global ``row_number()`` ordered by ``order_by`` and does not
-depend on how the input is partitioned. The table of range offsets has one row per
-range, so its size is bounded by ``count / rows_per_range`` and it is broadcast.
+A global ``row_number()`` with no ``partitionBy`` moves every row into one task. At scale the rows
+stay where they are instead, and are numbered from row counts per partition:
+
+1. the rows are written once, each with its partition and its place in it;
+2. a running sum over the partitions' row counts gives each partition's first number;
+3. that number plus the place is the row's number.
+
+When the numbers must follow an order, Spark first sorts the rows into ranges. It takes the ranges'
+boundaries from a sample, so they hold similar numbers of rows whatever the values are: a single
+far-off key doesn't push all others into one task.
 """
 
 from __future__ import annotations
@@ -20,27 +17,35 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from syncwright.functions.times import micros
+from syncwright.sources.tables import written
 
-_RANGE = "_identity_range"
+_PLACE = "_identity_place"
+# monotonically_increasing_id() holds the partition above this bit and the row's place below it.
+_PLACE_BITS = 33
 
 
-def _numeric(column: Column, dtype: T.DataType) -> Column:
-    if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return micros(column, dtype)
-    if isinstance(dtype, T.DateType):
-        return F.unix_date(column)
-    if isinstance(dtype, T.StringType):
-        # The first 7 UTF-8 bytes as a number: monotone in binary string order, so
-        # ranges stay ordered; strings sharing the prefix share a range.
-        return F.conv(F.rpad(F.substring(F.hex(column), 1, 14), 14, "0"), 16, 10).cast("long")
-    if isinstance(dtype, (T.DecimalType, T.DoubleType, T.FloatType)):
-        return F.floor(column).cast("long")
-    return column.cast("long")
+def _first(start: int | DataFrame) -> int:
+    return start.first()[0] if isinstance(start, DataFrame) else start
+
+
+def number_rows(df: DataFrame, column: str, start: int | DataFrame = 1, step: int = 1) -> DataFrame:
+    """Add ``column`` numbering the rows start, start + step, ... without a gap.
+
+    Rows are numbered in the order of partitions and of rows within them, without a shuffle. The
+    table of first numbers has one row per partition and is broadcast. ``start`` is a number or a
+    one-row DataFrame whose first column holds it (see ``next_identity_frame``).
+    """
+    placed = written(df.withColumn(_PLACE, F.monotonically_increasing_id()), "numbered")
+    partition = F.shiftright(_PLACE, _PLACE_BITS)
+    sizes = placed.groupBy(partition.alias("_partition")).agg(F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.orderBy("_partition").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_partition", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"))
+    position = F.col("_before") + F.col(_PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    numbered = placed.join(F.broadcast(offsets), partition == F.col("_partition"))
+    return numbered.withColumn(column, (F.lit(_first(start)) + position * F.lit(step)).cast("long")).drop(_PLACE, "_partition", "_before")
 
 
 def assign_identity(
@@ -53,41 +58,17 @@ def assign_identity(
 ) -> DataFrame:
     """Add ``column`` numbering the rows start, start + step, ... in ``order_by`` order.
 
-    ``order_by`` should identify rows uniquely (ties are broken arbitrarily). NULLs
-    in the leading column sort first. ``start`` is a number or a one-row DataFrame
-    whose first column holds it (see ``next_identity_frame``).
-
-    The statistics are read with one small eager aggregate when the plan is built;
-    measured against scalar subqueries evaluated inside the plan, this was faster,
-    since each subquery runs as its own job.
+    ``order_by`` should identify rows uniquely (ties are broken arbitrarily); NULLs sort first. The
+    input is evaluated once. Up to ``rows_per_range`` rows are numbered by one task, more are sorted
+    into ranges of about that size. ``start`` is as in ``number_rows``.
     """
-    lead = order_by[0]
-    lead_num = _numeric(F.col(lead), df.schema[lead].dataType)
-    stats = df.agg(F.min(lead_num).alias("lo"), F.max(lead_num).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-    lo, hi, n = stats["lo"], stats["hi"], stats["n"]
-    ranges = max(1, math.ceil(n / rows_per_range))
-    if lo is None or ranges == 1:
-        range_col = F.lit(0).cast("long")
-    else:
-        width = (hi - lo + 1) / ranges
-        range_col = F.least(F.floor((lead_num - F.lit(lo)) / F.lit(width)).cast("long"), F.lit(ranges - 1))
-    range_col = F.when(F.col(lead).isNull(), F.lit(-1).cast("long")).otherwise(range_col)
-
-    ranged = df.withColumn(_RANGE, range_col)
-    counts = ranged.groupBy(_RANGE).agg(F.count(F.lit(1)).alias("_range_rows"))
-    offsets = counts.select(
-        _RANGE,
-        (F.sum("_range_rows").over(Window.orderBy(_RANGE).rowsBetween(Window.unboundedPreceding, -1))).alias("_before"),
-    ).fillna(0, subset=["_before"])
-
-    if isinstance(start, DataFrame):
-        start = start.first()[0]
-    start_col = F.lit(start).cast("long")
-    position = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*[F.col(c).asc_nulls_first() for c in order_by]))
-    numbered = ranged.join(F.broadcast(offsets), _RANGE).withColumn(
-        column, (start_col + (F.col("_before") + position - 1) * F.lit(step)).cast("long")
-    )
-    return numbered.drop(_RANGE, "_before")
+    rows = written(df, "identity")
+    order = [F.col(c).asc_nulls_first() for c in order_by]
+    ranges = math.ceil(rows.count() / rows_per_range)
+    if ranges > 1:
+        return number_rows(rows.repartitionByRange(ranges, *order).sortWithinPartitions(*order), column, start, step)
+    position = F.row_number().over(Window.orderBy(*order))
+    return rows.withColumn(column, (F.lit(_first(start)) + (position - 1) * F.lit(step)).cast("long"))
 
 
 def next_identity_frame(df: DataFrame, column: str) -> DataFrame:

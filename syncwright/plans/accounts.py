@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from syncwright.functions.compare import differs
-from syncwright.functions.rates import parse_rate, rate_text_valid
+from syncwright.functions.rates import check_rate, parse_rate, rate_text_valid
 from syncwright.operators.changes import (
     DELETE,
     INSERT,
@@ -34,11 +34,12 @@ from syncwright.operators.changes import (
     snapshot_diff,
 )
 from syncwright.operators.clean import clean_rows
-from syncwright.operators.identity import assign_identity
+from syncwright.operators.dml import apply_defaults
+from syncwright.operators.identity import assign_identity, next_identity_frame, number_rows
 from syncwright.operators.merge import Insert, DeleteBySource, Update, merge, src, tgt
 from syncwright.operators.scan import max_before_within_key, next_within_key
 from syncwright.plans.context import REPLAY_AS_OF, SAMPLE_CLIENT, SAMPLE_RATE, RunContext, stamp
-from syncwright.sources.schemas import ACCOUNT_AUDIT, ACCOUNT_REPORT
+from syncwright.sources.schemas import ACCOUNT, ACCOUNT_AUDIT, ACCOUNT_REPORT
 from syncwright.sources.tables import read_table
 
 KEY = "account_number"
@@ -333,3 +334,22 @@ def update_rate(accounts: DataFrame, client_id: int, rate_text: str) -> DataFram
 def update_rate_where(spark: SparkSession, root: str, client_id: int = SAMPLE_CLIENT, rate_text: str = SAMPLE_RATE) -> DataFrame:
     """The accounts after setting one client's interest rate, as the sample statement does."""
     return update_rate(read_table(spark, root, "accounts"), client_id, rate_text)
+
+
+# ---------------------------------------------------------------------------
+# New accounts
+
+
+def opened_accounts(accounts: DataFrame, clients: DataFrame, account_type: str, rate_text: str, ctx: RunContext) -> DataFrame:
+    """One new account per client, numbered on from the largest account number.
+
+    The rows name only client, type and rate; number and modified date are filled in. A type longer
+    than declared or a rate that isn't a DECIMAL(4,3) is an error before anything is computed.
+    """
+    longest = ACCOUNT.max_lengths["account_type"]
+    if len(account_type) > longest:
+        raise ValueError(f"account type {account_type!r} is longer than {longest} characters")
+    check_rate(rate_text)
+    partial = clients.select("client_id", F.lit(account_type).alias("account_type"), parse_rate(F.lit(rate_text)).alias("interest_rate"))
+    completed = apply_defaults(partial, ACCOUNT.schema, {"modified_date": ctx.now_col})
+    return number_rows(completed.drop(KEY), KEY, start=next_identity_frame(accounts, KEY)).select(*ACCOUNT.columns)

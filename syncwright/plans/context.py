@@ -22,6 +22,11 @@ REPLAY_AS_OF = datetime(2024, 3, 15, 12, 0, 0)
 # Client whose accounts the sample rate update touches, and the new rate text.
 SAMPLE_CLIENT = 3
 SAMPLE_RATE = "0.23"
+# Type (as the sample statement spells it) and rate of the accounts opened for every client.
+NEW_ACCOUNT_TYPE = "Temorary"
+NEW_ACCOUNT_RATE = "4.33"
+# Date of the appointments that a reload of the source gives every customer.
+RELOAD_DATE = "2021-09-23"
 
 
 def stamp(moment: datetime) -> Column:

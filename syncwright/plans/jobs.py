@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import replace
+from datetime import date, datetime, time, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -18,16 +19,17 @@ from pyspark.sql import functions as F
 
 from syncwright.operators.changes import distinct_changes
 from syncwright.operators.constraints import duplicate_keys
-from syncwright.operators.identity import next_identity_frame
+from syncwright.operators.dml import delete_all
+from syncwright.operators.identity import next_identity_frame, number_rows
 from syncwright.operators.merge import MergeResult
 from syncwright.plans import accounts as acc
 from syncwright.plans import appointments as appt
 from syncwright.plans import holders as hold
-from syncwright.plans.context import RunContext
+from syncwright.plans.context import NEW_ACCOUNT_RATE, NEW_ACCOUNT_TYPE, RELOAD_DATE, RunContext, stamp
 from syncwright.session import job_folder
 from syncwright.sources.runs import RunStore, publish
-from syncwright.sources.schemas import ACCOUNT_REPORT, APPOINTMENT_REPORT, DATE_AUDIT, HOLDER_REPORT
-from syncwright.sources.tables import copy_to_namespace, read_table
+from syncwright.sources.schemas import ACCOUNT_REPORT, APPOINTMENT, APPOINTMENT_REPORT, DATE_AUDIT, HOLDER_REPORT
+from syncwright.sources.tables import copy_to_namespace, read_table, read_tables
 
 
 def run_store(spark: SparkSession, job: str, root: str, dest: str | None) -> RunStore:
@@ -72,11 +74,12 @@ def run_daily_sync(
     audit: DataFrame,
     store: RunStore,
     ctx: RunContext,
+    also: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One daily run: quarantine, specified sync, date audit, checks, then publish together.
 
-    Returns the run's report snapshot as published (or, if a check blocked the
-    commit, as written for inspection).
+    ``also`` names further outputs that the run publishes with these. Returns the run's report
+    snapshot as published (or, if a check blocked the commit, as written for inspection).
     """
     schema = APPOINTMENT_REPORT.schema
     if store.is_committed(ctx.run_id):
@@ -94,6 +97,7 @@ def run_daily_sync(
         first_log_id = next_identity_frame(audit, "log_id")
         new_report = result.table
         outputs = {
+            **(also or {}),
             "quarantine": appointment_quarantine(appointments, customers, (clean, rejected)),
             "audit": appt.date_audit_rows(result.changes, first_log_id, ctx),
             "report_key_violations": duplicate_keys(new_report, [appt.KEY]),
@@ -130,14 +134,32 @@ def daily_appointment_sync(spark: SparkSession, root: str, ctx: RunContext = Run
     )
 
 
-def _afresh(ctx: RunContext) -> RunContext:
+def consecutive_daily_syncs(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
+    """The audit rows of the daily job on two days, the second starting from what the first published.
+
+    ``ctx`` is the first day's; the second runs a day later under its own run id. Days that are
+    already published are read, not run again.
+    """
+    store = run_store(spark, "consecutive_daily_syncs", root, dest)
+    report, audit = read_tables(spark, root, "appointment_report", "date_audit")
+    days = []
+    for day, tables in enumerate([("appointments", "appt_customers"), ("appointments_next", "appt_customers_next")]):
+        today = replace(ctx, now=ctx.now + timedelta(days=day), run_id=f"{ctx.run_id}-day-{day + 1}")
+        report = run_daily_sync(spark, *read_tables(spark, root, *tables), report, audit, store, today)
+        rows = store.read("audit", today.run_id, DATE_AUDIT.schema)
+        audit = audit.unionByName(rows)
+        days.append(rows.select("log_id", F.lit(day + 1).alias("sync_day"), *DATE_AUDIT.columns[1:]))
+    return days[0].unionByName(days[1])
+
+
+def afresh(ctx: RunContext) -> RunContext:
     """The same run parameters under an id of their own: the job reads its input anew on every call."""
     return replace(ctx, run_id=f"{ctx.run_id}-{uuid.uuid4().hex}")
 
 
 def truncate_reload_report(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
     """Rebuild the report from scratch: one publication replaces all its rows by today's view."""
-    store, ctx = run_store(spark, "truncate_reload_report", root, dest), _afresh(ctx)
+    store, ctx = run_store(spark, "truncate_reload_report", root, dest), afresh(ctx)
     schema = APPOINTMENT_REPORT.schema
     view = appt.appointment_source_view(spark, root).select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
     written = publish(
@@ -150,12 +172,57 @@ def truncate_reload_report(spark: SparkSession, root: str, ctx: RunContext = Run
     return written["report"]
 
 
+def reload_appointments_and_sync(
+    spark: SparkSession, root: str, date_text: str = RELOAD_DATE, ctx: RunContext = RunContext(), dest: str | None = None, chain: bool = False
+) -> DataFrame:
+    """Replace all appointments by one per customer on a given date, then bring report and audit in line.
+
+    New appointments are numbered after the largest id in source and report, so ids of deleted ones
+    aren't used again. A reload that is followed by deletions could still free its highest ids:
+    with ``chain``, ids go on after those of every reload published under ``dest``. A text that is no
+    date is an error before anything is written.
+    """
+    day = stamp(datetime.combine(date.fromisoformat(date_text), time()))
+    store, ctx = run_store(spark, "reload_appointments_and_sync", root, dest), afresh(ctx)
+    appointments, customers, report, audit = read_tables(spark, root, "appointments", "appt_customers", "appointment_report", "date_audit")
+    used = appointments.select(appt.KEY).union(report.select(appt.KEY))
+    if chain:
+        used = used.union(store.read_published("appointments", APPOINTMENT.schema).select(appt.KEY))
+        audit = audit.unionByName(store.read_published("audit", DATE_AUDIT.schema).drop("run_id"))
+    rows = customers.select("customer_id", day.cast("date").alias("appointment_date"), day.alias("modified_date"))
+    numbered = number_rows(rows, appt.KEY, start=next_identity_frame(used, appt.KEY))
+    reloaded = delete_all(appointments).unionByName(numbered)
+    return run_daily_sync(spark, reloaded, customers, report, audit, store, ctx, also={"appointments": reloaded})
+
+
+# ---------------------------------------------------------------------------
+# New accounts
+
+
+def open_account_for_every_client(
+    spark: SparkSession,
+    root: str,
+    account_type: str = NEW_ACCOUNT_TYPE,
+    rate_text: str = NEW_ACCOUNT_RATE,
+    ctx: RunContext = RunContext(),
+    dest: str | None = None,
+) -> DataFrame:
+    """Insert an account for every client from partial rows; returns the inserted rows.
+
+    The published accounts table holds all former rows unchanged, followed by the new ones.
+    """
+    accounts, clients = read_tables(spark, root, "accounts", "holders")
+    opened = acc.opened_accounts(accounts, clients, account_type, rate_text, ctx)
+    store, ctx = run_store(spark, "open_account_for_every_client", root, dest), afresh(ctx)
+    return publish(store, ctx.run_id, {"inserted": opened, "accounts": accounts.unionByName(opened)}, ctx.now)["inserted"]
+
+
 # ---------------------------------------------------------------------------
 # Feed staging
 
 
 def _staging(spark: SparkSession, job: str, root: str, staged: DataFrame, ctx: RunContext, dest: str | None) -> DataFrame:
-    store, ctx = run_store(spark, job, root, dest), _afresh(ctx)
+    store, ctx = run_store(spark, job, root, dest), afresh(ctx)
     with_date = staged.withColumn("commit_date", F.to_date("commit_time"))
     publish(store, ctx.run_id, {"staging": with_date}, ctx.now, partition_by={"staging": ["commit_date"]})
     return store.read("staging", ctx.run_id, with_date.schema).drop("commit_date")
@@ -175,7 +242,7 @@ def account_feed_staging(spark: SparkSession, root: str, ctx: RunContext = RunCo
 
 def account_feed_quarantine_job(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
     """Rejected account changes written to their own table for the run."""
-    store, ctx = run_store(spark, "account_feed_quarantine", root, dest), _afresh(ctx)
+    store, ctx = run_store(spark, "account_feed_quarantine", root, dest), afresh(ctx)
     rejected = acc.quarantine_reasons(distinct_changes(read_table(spark, root, "account_feed")))
     publish(store, ctx.run_id, {"quarantine": rejected}, ctx.now)
     return store.read("quarantine", ctx.run_id, rejected.schema)
@@ -186,17 +253,10 @@ def account_feed_quarantine_job(spark: SparkSession, root: str, ctx: RunContext
 
 
 def _append_whole_source(spark, job, root, replica, source, key, schema, ctx, dest) -> DataFrame:
-    store = run_store(spark, job, root, dest)
+    store, ctx = run_store(spark, job, root, dest), afresh(ctx)
     appended = replica.select(*schema.fieldNames()).unionAll(source.select(*schema.fieldNames()))
-    if not store.is_committed(ctx.run_id):
-        publish(
-            store,
-            ctx.run_id,
-            {"key_violations": duplicate_keys(appended, [key]), "replica": appended},
-            ctx.now,
-            gates=("key_violations",),
-        )
-    return store.read("replica", ctx.run_id, schema)
+    outputs = {"key_violations": duplicate_keys(appended, [key]), "replica": appended}
+    return publish(store, ctx.run_id, outputs, ctx.now, gates=("key_violations",))["replica"]
 
 
 def account_replica_insert_as_written(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
@@ -250,7 +310,7 @@ def cross_database_copy(spark: SparkSession, root: str, namespace: str = "syncwr
 
 def account_replica_daily_snapshots(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
     """Backfill one account replica snapshot per day of the feed's span, written per snapshot_date."""
-    store, ctx = run_store(spark, "account_replica_daily_snapshots", root, dest), _afresh(ctx)
+    store, ctx = run_store(spark, "account_replica_daily_snapshots", root, dest), afresh(ctx)
     snapshots = acc.daily_replicas(read_table(spark, root, "account_report"), read_table(spark, root, "account_feed"))
     publish(store, ctx.run_id, {"snapshots": snapshots}, ctx.now, partition_by={"snapshots": ["snapshot_date"]})
     return store.read("snapshots", ctx.run_id, snapshots.schema).select(*snapshots.columns)
@@ -258,7 +318,7 @@ def account_replica_daily_snapshots(spark: SparkSession, root: str, ctx: RunCont
 
 def holder_replica_daily_snapshots(spark: SparkSession, root: str, ctx: RunContext = RunContext(), dest: str | None = None) -> DataFrame:
     """Backfill one client replica snapshot per day of the client feed's span, written per snapshot_date."""
-    store, ctx = run_store(spark, "holder_replica_daily_snapshots", root, dest), _afresh(ctx)
+    store, ctx = run_store(spark, "holder_replica_daily_snapshots", root, dest), afresh(ctx)
     snapshots = hold.daily_replicas(read_table(spark, root, "holder_report"), read_table(spark, root, "holder_feed"))
     publish(store, ctx.run_id, {"snapshots": snapshots}, ctx.now, partition_by={"snapshots": ["snapshot_date"]})
     return store.read("snapshots", ctx.run_id, snapshots.schema).select(*snapshots.columns)

@@ -8,7 +8,7 @@ enforce them.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import types as T
 
@@ -153,6 +153,16 @@ def _feed_schema(key: str, image: T.StructType) -> T.StructType:
 HOLDER_FEED = TableSpec("holder_feed", _feed_schema("client_id", HOLDER_IMAGE), key=("seq",))
 ACCOUNT_FEED = TableSpec("account_feed", _feed_schema("account_number", ACCOUNT_IMAGE), key=("seq",))
 
+# The next day's appointment sources, as snapshots and as the changes between the two days.
+CUSTOMER_NEXT = replace(CUSTOMER, name="appt_customers_next")
+APPOINTMENT_NEXT = replace(APPOINTMENT, name="appointments_next")
+CUSTOMER_FEED = TableSpec("appt_customer_feed", _feed_schema("customer_id", _schema(("last_name", STRING), ("first_name", STRING))), key=("seq",))
+APPOINTMENT_FEED = TableSpec(
+    "appointment_feed",
+    _feed_schema("appointment_id", _schema(("customer_id", LONG), ("appointment_date", DATE), ("modified_date", STAMP))),
+    key=("seq",),
+)
+
 # Audit log layouts: one row per audited change, numbered by audit_pk.
 HOLDER_AUDIT = _schema(
     ("audit_pk", LONG),
@@ -191,5 +201,9 @@ SPECS = {
         ACCOUNT_REPORT,
         HOLDER_FEED,
         ACCOUNT_FEED,
+        CUSTOMER_NEXT,
+        APPOINTMENT_NEXT,
+        CUSTOMER_FEED,
+        APPOINTMENT_FEED,
     )
 }

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from syncwright.session import checkpoint_root
 from syncwright.sources.schemas import SPECS
 
 
@@ -27,6 +28,17 @@ def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, name) for name in names]
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder below the shared checkpoint folder, and read from there.
+
+    Its plan runs once, however many consumers the result has, and a lost executor costs no more than
+    the tasks it was running.
+    """
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def copy_to_namespace(spark: SparkSession, tables: dict[str, DataFrame], namespace: str, location: str) -> dict[str, str]:
     """Copy DataFrames unchanged into catalog tables of another namespace.
 

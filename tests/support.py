@@ -20,6 +20,10 @@ TABLES = [
     "accounts",
     "account_report",
     "account_feed",
+    "appt_customers_next",
+    "appointments_next",
+    "appt_customer_feed",
+    "appointment_feed",
 ]
 
 

@@ -14,7 +14,7 @@ from syncwright.functions.rates import parse_rate, rate_text_valid
 from syncwright.operators.changes import apply_registers, change_registers, merge_registers
 from syncwright.operators.clean import split_clean_rows
 from syncwright.operators.constraints import check_primary_key
-from syncwright.operators.identity import assign_identity
+from syncwright.operators.identity import assign_identity, number_rows
 from syncwright.operators.scan import max_before_within_key, next_within_key
 
 
@@ -237,3 +237,19 @@ def test_daily_replicas_reach_the_last_day_of_the_feed_even_if_its_changes_are_r
     feed = spark.createDataFrame([(1, "INSERT", 1, None, good, first, first), (2, "UPDATE", 1, good, bad, last, last)], ACCOUNT_FEED.schema)
     days = daily_replicas(spark.createDataFrame([], ACCOUNT_REPORT.schema), feed).collect()
     assert sorted((r.snapshot_date.day, str(r.interest_rate)) for r in days) == [(d, "1.500") for d in range(1, 5)]
+
+
+def test_identity_ranges_stay_even_with_one_far_off_key(spark):
+    keys = [*range(1000), 10**15]
+    df = spark.createDataFrame([(k,) for k in keys], "k long").repartition(5)
+    numbered = assign_identity(df, "n", ["k"], rows_per_range=101)
+    assert {r.k: r.n for r in numbered.collect()} == {k: i for i, k in enumerate(keys, 1)}
+    sizes = [spark.read.parquet(file).count() for file in set(numbered.inputFiles())]
+    assert len(sizes) == 10 and max(sizes) < 300
+
+
+def test_numbers_without_an_order_have_no_gap(spark):
+    df = spark.createDataFrame([(i % 3,) for i in range(500)], "v int").repartition(7)
+    numbered = number_rows(df.where("v < 2"), "n", start=11, step=2)
+    assert sorted(r.n for r in numbered.collect()) == list(range(11, 11 + 2 * df.where("v < 2").count(), 2))
+    assert number_rows(df.where("v > 5"), "n").count() == 0

@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from support import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
-from syncwright.plans import accounts, appointments, checks, holders, jobs, monitoring, propagation, reference_sql
+from syncwright.plans import accounts, appointment_changes, appointments, checks, holders, jobs, monitoring, propagation, reference_sql
 
 QUERIES = {
     "appointment_source_view": appointments.appointment_source_view,
@@ -28,6 +28,8 @@ QUERIES = {
     "sync_preset_divergence": appointments.sync_preset_divergence,
     "daily_appointment_sync": jobs.daily_appointment_sync,
     "truncate_reload_report": jobs.truncate_reload_report,
+    "consecutive_daily_syncs": jobs.consecutive_daily_syncs,
+    "incremental_appointment_sync": appointment_changes.incremental_appointment_sync,
     "check_primary_key_appointments": checks.check_primary_key_appointments,
     "check_primary_key_accounts": checks.check_primary_key_accounts,
     "check_foreign_key_appointments": checks.check_foreign_key_appointments,
