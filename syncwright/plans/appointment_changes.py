@@ -29,18 +29,30 @@ APPOINTMENT_FIELDS = APPOINTMENT.columns[1:]
 CUSTOMER_FIELDS = CUSTOMER.columns[1:]
 
 
-def last_changes(feed: DataFrame, key: str, fields: list[str]) -> DataFrame:
+def last_changes(feed: DataFrame, key: str | list[str], fields: list[str]) -> DataFrame:
     """Per key, the last change and the last INSERT by seq; repeated deliveries don't matter."""
     return change_registers(feed, key, F.struct(*[F.col(f"after.{f}").alias(f) for f in fields]))
 
 
-def after_changes(rows: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """``rows`` of a source after its last changes (see ``last_changes``).
+@dataclass
+class ChangedSource:
+    """A source divided by what changed: the changed keys, their rows now, and the rows of all other keys."""
+
+    keys: DataFrame
+    rows: DataFrame
+    others: DataFrame
+
+
+def changed_source(start: DataFrame, changes: DataFrame, key: str, current: DataFrame | None = None) -> ChangedSource:
+    """A source after its last changes (see ``last_changes``) since ``start``.
 
-    A deleted key leaves. Other changed keys take the last image, if they are in ``rows`` or were
-    inserted; changes of unknown keys are ignored.
+    A deleted key leaves. Other changed keys take the last image, if they are in ``start`` or were
+    inserted; changes of unknown keys are ignored. If earlier runs have applied other keys' changes
+    already, ``current`` holds the rows as they left them.
     """
-    return apply_registers(rows, changes, key, from_last=[c for c in rows.columns if c != key])
+    keys, fields = changes.select(key), [c for c in start.columns if c != key]
+    rows = apply_registers(start.join(keys, key, "left_semi"), changes, key, from_last=fields)
+    return ChangedSource(keys, rows, (start if current is None else current).join(keys, key, "left_anti").select(*start.columns))
 
 
 @dataclass
@@ -55,22 +67,15 @@ class ReportDelta:
     view: DataFrame
 
 
-def report_delta(appointments: DataFrame, customers: DataFrame, appointment_changes: DataFrame, customer_changes: DataFrame) -> ReportDelta:
+def report_delta(appointments: ChangedSource, customers: ChangedSource) -> ReportDelta:
     """The part of the report that changes of clean appointments and of customers can affect.
 
-    Both sources are given as they were before the changes. A customer change meets only appointments
-    that still belong to the customer; an appointment that moved is among the changed ones.
+    Changed appointments meet all customers; changed customers meet the other appointments.
     """
-    key = appt.KEY
-    changed_ids = appointment_changes.select(key)
-    changed = after_changes(appointments.join(changed_ids, key, "left_semi"), appointment_changes, key)
-    of_changed_customers = appointments.join(changed_ids, key, "left_anti").join(
-        customer_changes.select(CUSTOMER_KEY), CUSTOMER_KEY, "left_semi"
-    ).select(*appointments.columns)
-    concerned = changed.unionByName(of_changed_customers)
-    needed = customers.join(concerned.select(CUSTOMER_KEY), CUSTOMER_KEY, "left_semi")
-    view = appt.view_of_clean(concerned, after_changes(needed, customer_changes, CUSTOMER_KEY))
-    return ReportDelta(changed_ids.unionByName(of_changed_customers.select(key)), view)
+    of_changed_customers = appointments.others.join(customers.keys, CUSTOMER_KEY, "left_semi").select(*appointments.others.columns)
+    view = appt.view_of_clean(appointments.rows, customers.others.unionByName(customers.rows))
+    renamed = appt.view_of_clean(of_changed_customers, customers.rows)
+    return ReportDelta(appointments.keys.unionByName(of_changed_customers.select(appt.KEY)), view.unionByName(renamed))
 
 
 def merge_delta(report: DataFrame, delta: ReportDelta) -> tuple[DataFrame, MergeResult]:
@@ -82,11 +87,10 @@ def merge_delta(report: DataFrame, delta: ReportDelta) -> tuple[DataFrame, Merge
 
 
 def _feed_delta(appointments: DataFrame, customers: DataFrame, appointment_feed: DataFrame, customer_feed: DataFrame) -> ReportDelta:
+    changed_appointments = written(last_changes(appointment_feed, appt.KEY, APPOINTMENT_FIELDS), "appointment-changes")
+    changed_customers = written(last_changes(customer_feed, CUSTOMER_KEY, CUSTOMER_FIELDS), "customer-changes")
     return report_delta(
-        appointments,
-        customers,
-        written(last_changes(appointment_feed, appt.KEY, APPOINTMENT_FIELDS), "appointment-changes"),
-        written(last_changes(customer_feed, CUSTOMER_KEY, CUSTOMER_FIELDS), "customer-changes"),
+        changed_source(appointments, changed_appointments, appt.KEY), changed_source(customers, changed_customers, CUSTOMER_KEY)
     )
 
 

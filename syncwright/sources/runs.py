@@ -71,6 +71,23 @@ class RunStore:
             return False
         return not commits.where(F.col("run_id") == run_id).isEmpty()
 
+    def _holding(self, output: str) -> DataFrame | None:
+        commits = self._commits()
+        return None if commits is None else commits.where(F.array_contains(F.split("outputs", ","), output))
+
+    def newest_with(self, output: str) -> str | None:
+        """The committed run with the largest id that published ``output``."""
+        commits = self._holding(output)
+        return None if commits is None else commits.agg(F.max("run_id")).first()[0]
+
+    def attempts_with(self, output: str, after: str | None = None) -> dict[str, str]:
+        """Committed runs that published ``output``, with their attempts; only ids larger than ``after``."""
+        commits = self._holding(output)
+        if commits is None:
+            return {}
+        newer = commits.where(F.col("run_id") > after) if after else commits
+        return {r["run_id"]: r["attempt"] for r in newer.groupBy("run_id").agg(F.min_by("attempt", "committed_at").alias("attempt")).collect()}
+
     def committed_runs(self) -> list[str]:
         return sorted(self.committed_attempts())
 
@@ -102,13 +119,16 @@ class RunStore:
 
         A committed run whose folder is missing is an error, never an empty log.
         """
+        return self.read_attempts(output, self.committed_attempts(), schema)
+
+    def read_attempts(self, output: str, attempts: dict[str, str], schema: T.StructType) -> DataFrame:
+        """An output of several runs, given as run ids with their attempts, with a column run_id."""
         full = T.StructType(list(schema.fields) + [T.StructField("run_id", T.StringType())])
-        published = self.committed_attempts()
-        if not published:
+        if not attempts:
             return self.spark.createDataFrame([], full)
         with_attempt = T.StructType(list(full.fields) + [T.StructField("attempt", T.StringType())])
         df = self.spark.read.schema(with_attempt).option("basePath", f"{self.root}/{output}").parquet(
-            *[self.path(output, run, attempt) for run, attempt in sorted(published.items())]
+            *[self.path(output, run, attempt) for run, attempt in sorted(attempts.items())]
         )
         return df.drop("attempt")
 

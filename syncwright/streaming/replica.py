@@ -7,11 +7,11 @@ because registers merge by maximum, batch splits, late arrivals and redeliveries
 cannot change the result, and a late change never overwrites a newer one.
 
 Each micro-batch receives the updated registers of the keys it touched. The batch
-function rebuilds those keys' rows from the start replica and their registers,
-keeps every other row of the previous replica version, and publishes the new
-version under the batch id through a ``RunStore``. A batch that is retried after a
-failure rewrites only its own version, and the stream's checkpoint (offsets and
-state) makes a restarted query continue where it stopped.
+function rebuilds those keys' rows from the start replica and their registers and
+publishes them, and only them, as a layer over the replica (``sources.layers``)
+under the batch id. A batch that is retried after a failure rewrites only its own
+layer, and the stream's checkpoint (offsets and state) makes a restarted query
+continue where it stopped.
 """
 
 from __future__ import annotations
@@ -25,29 +25,25 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from syncwright.operators.changes import INSERT
+from syncwright.sources.layers import LayeredTable, layer_rows
 from syncwright.sources.runs import RunStore
 
+# Layers that readers put over a base before a batch writes a new one.
+COMPACT_AFTER = 50
+
 
 def version_id(batch_id: int) -> str:
     """Run id of a batch's version: zero-padded so that text order is batch order."""
     return f"{batch_id:012d}"
 
 
-def latest_version(store: RunStore, output: str, schema: T.StructType, before: str) -> DataFrame | None:
-    """The newest committed version of ``output`` older than ``before``, if any."""
-    older = [run for run in store.committed_runs() if run < before]
-    if not older:
-        return None
-    return store.read(output, older[-1], schema)
+def replica_table(store: RunStore, start: DataFrame) -> LayeredTable:
+    return LayeredTable(store, "replica", start, start.columns[0])
 
 
 def current_replica(spark: SparkSession, output: str, start: DataFrame) -> DataFrame:
     """The replica as last published by a stream writing to ``output`` (the start replica before any batch)."""
-    store = RunStore(spark, output)
-    runs = store.committed_runs()
-    if not runs:
-        return start
-    return store.read("replica", runs[-1], start.schema)
+    return replica_table(RunStore(spark, output), start).current()
 
 
 def replica_stream(
@@ -63,15 +59,16 @@ def replica_stream(
     accept: Column | None = None,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_after: int = COMPACT_AFTER,
 ) -> StreamingQuery:
     """Start a stream that maintains a replica of ``start`` from the feed files in ``landing``.
 
     ``image`` builds the register image from a change row (after image, typed);
-    ``apply(start_rows, registers)`` turns start rows and registers of the same keys
+    ``key`` is the first column of ``start``. ``apply(start_rows, registers)`` turns start rows and registers of the same keys
     into replica rows (``operators.changes.apply_registers`` with the table's
-    column rules). ``accept`` filters out changes to reject. Versions of the
-    replica are published under ``output``; ``checkpoint`` holds the stream's
-    offsets and the registers' state.
+    column rules). ``accept`` filters out changes to reject. Layers of the replica
+    are published under ``output``, and every ``compact_after`` of them become a new
+    base; ``checkpoint`` holds the stream's offsets and the registers' state.
     """
     reader = spark.readStream.schema(feed_schema)
     if max_files_per_trigger:
@@ -88,7 +85,7 @@ def replica_stream(
         F.max_by(F.when(is_insert, image), insert_seq).alias("inserted"),
     )
     store = RunStore(spark, output)
-    schema = start.schema
+    replica = replica_table(store, start)
 
     def publish_batch(updated: DataFrame, batch_id: int) -> None:
         run = version_id(batch_id)
@@ -96,18 +93,15 @@ def replica_stream(
             # Spark commits its state only for a batch that was read to the end.
             updated.write.format("noop").mode("overwrite").save()
             return
-        previous = latest_version(store, "replica", schema, run)
-        previous = start if previous is None else previous
         # The batch's registers are written once and read back, so the stateful
         # aggregation runs once per batch however often they are used below.
         updated = store.write("registers", run, updated)
         if updated.isEmpty():
-            return  # nothing changed: the previous version stays current
+            return
         touched = updated.select(key)
-        kept = previous.join(touched, key, "left_anti")
         rebuilt = apply(start.join(touched, key, "left_semi"), updated)
-        store.write("replica", run, kept.unionByName(rebuilt))
-        store.commit(run, ["registers", "replica"], datetime.now(timezone.utc).replace(tzinfo=None))
+        outputs = replica.write_layer(run, layer_rows(touched, rebuilt, key), compact_after)
+        store.commit(run, ["registers", *outputs], datetime.now(timezone.utc).replace(tzinfo=None))
 
     writer = (
         registers.writeStream.outputMode("update")

@@ -41,11 +41,10 @@ def test_a_delta_names_only_what_changes_can_affect(spark):
          (4, "INSERT", 3, None, ("C", "c"), DAY, DAY)],
         CUSTOMER_FEED.schema,
     )
+    sources = [(appts, appointment_feed, "appointment_id"), (customers, customer_feed, "customer_id")]
+    changes = [appointment_changes.last_changes(feed, key, table.columns[1:]) for table, feed, key in sources]
     delta = appointment_changes.report_delta(
-        appts,
-        customers,
-        appointment_changes.last_changes(appointment_feed, "appointment_id", appointment_changes.APPOINTMENT_FIELDS),
-        appointment_changes.last_changes(customer_feed, "customer_id", appointment_changes.CUSTOMER_FIELDS),
+        *[appointment_changes.changed_source(table, changed, key) for (table, _, key), changed in zip(sources, changes)]
     )
     assert sorted(r[0] for r in delta.touched.collect()) == [10, 11, 12, 13, 99]  # 14 and 15 are never looked at
     assert {r.appointment_id: (r.customer_id, r.last_name, r.first_name) for r in delta.view.collect()} == {10: (1, "A2", None), 12: (3, "C", "c"), 13: (4, "D", "d")}
