@@ -114,12 +114,26 @@ class RunStore:
         row = self.spark.createDataFrame([(at, ",".join(outputs), self.attempt, run_id)], COMMIT_SCHEMA)
         row.drop("run_id").coalesce(1).write.mode("append").parquet(f"{self.root}/commits/run_id={run_id}")
 
+    def write_runs(self, output: str, df: DataFrame) -> set[str]:
+        """Write an output of many runs at once, given by a column run_id; returns the runs that have rows."""
+        attempts = df.repartition("run_id").withColumn("attempt", F.lit(self.attempt))
+        attempts.write.mode("append").partitionBy("run_id", "attempt").parquet(f"{self.root}/{output}")
+        found = self.spark.read.schema("run_id string, attempt string").parquet(f"{self.root}/{output}").where(F.col("attempt") == self.attempt)
+        return {r["run_id"] for r in found.select("run_id").distinct().collect()}
+
+    def commit_runs(self, outputs: dict[str, list[str]], at: datetime) -> None:
+        """Make many runs visible at once, each with its outputs."""
+        rows = [(at, ",".join(names), self.attempt, run_id) for run_id, names in outputs.items()]
+        if rows:
+            commits = self.spark.createDataFrame(rows, COMMIT_SCHEMA).coalesce(1)
+            commits.write.mode("append").partitionBy("run_id").parquet(f"{self.root}/commits")
+
     def read_published(self, output: str, schema: T.StructType) -> DataFrame:
         """All committed runs of an output (an append-only log), with their run_id.
 
         A committed run whose folder is missing is an error, never an empty log.
         """
-        return self.read_attempts(output, self.committed_attempts(), schema)
+        return self.read_attempts(output, self.attempts_with(output), schema)
 
     def read_attempts(self, output: str, attempts: dict[str, str], schema: T.StructType) -> DataFrame:
         """An output of several runs, given as run ids with their attempts, with a column run_id."""

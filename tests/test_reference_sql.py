@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from support import assert_same_rows, data_dir, duck, rows_of_spark, rows_of_sql
-from syncwright.plans import accounts, appointment_changes, appointments, checks, holders, jobs, monitoring, propagation, reference_sql
+from syncwright.plans import accounts, appointment_changes, appointments, checks, holders, jobs, monitoring, propagation, reference_sql, run_history
 
 QUERIES = {
     "appointment_source_view": appointments.appointment_source_view,
@@ -54,6 +54,7 @@ QUERIES = {
     "account_replica_apply": accounts.account_replica_apply,
     "account_change_audit": accounts.account_change_audit,
     "account_propagation": propagation.account_propagation,
+    "propagation_run_history": run_history.propagation_run_history,
     "account_replica_as_written": accounts.account_replica_as_written,
     "account_audit_as_written": accounts.account_audit_as_written,
     "account_replica_insert_as_written": jobs.account_replica_insert_as_written,
