@@ -1,13 +1,13 @@
 """Removes passages of 50 bytes or more that an earlier document holds too.
 
 Sorting the suffixes of all texts brings equal strings together. Not every suffix is needed: each
-50-byte string has an anchor, the position in it whose next 8 bytes have the smallest hash. Equal
+50-byte string has an anchor, the position in it whose next 12 bytes have the smallest hash. Equal
 strings have equal anchors, so it is enough to sort the suffixes that start at anchors, about one
-position in 22, and to keep the bytes before them.
+position in 20, and to keep the bytes before them.
 
 1. Tasks turn their documents into sorted runs of suffixes. A run stores, per suffix, only what
    differs from the one before it, and each different suffix once. Runs are cut by the hash of the
-   first 8 bytes and exchanged.
+   first 12 bytes and exchanged. Different texts around a very frequent 12-byte string share a part.
 2. Each part is merged by a loser tree that remembers how many bytes each suffix shares with the
    last one it gave out, and compares only what follows them.
 3. Along the merged order, shared lengths show which strings are equal, so the first document of
@@ -30,19 +30,20 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LENGTH = 50  # bytes of a string that counts as repeated
-GRAM = 8  # bytes that choose an anchor
+GRAM = 12  # bytes that choose an anchor
 BEFORE = LENGTH - GRAM  # the furthest that a string starts before its anchor
 RUN_BYTES = 1 << 23  # text in a run, and on average in a part
 SLICE = 1 << 18  # text whose anchors are found at a time
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # odd, with evenly spread bits
+FACTOR = np.uint64(0x100000001B3)  # odd, and larger than a byte
 NO_ID = np.iinfo(np.int64).max  # stands for a null id, which counts as the largest
 
 
 def _hashes(text: np.ndarray) -> np.ndarray:
-    """A 32-bit hash of the 8 bytes from each position on, for all positions that have them."""
+    """A 32-bit hash of the 12 bytes from each position on, for all positions that have them."""
     grams = np.zeros(len(text) - GRAM + 1, np.uint64)
     for i in range(GRAM):
-        grams = (grams << np.uint64(8)) | text[i : len(grams) + i]
+        grams = (grams * FACTOR) ^ text[i : len(grams) + i]
     grams = (grams ^ (grams >> np.uint64(31))) * MULTIPLIER
     return (grams ^ (grams >> np.uint64(29))) * MULTIPLIER >> np.uint64(32)
 
@@ -77,7 +78,7 @@ def _as_strings(rows: np.ndarray) -> np.ndarray:
 
 
 def _packed(*arrays: np.ndarray) -> bytes:
-    return zstandard.compress(pickle.dumps(arrays), 3)
+    return zstandard.compress(pickle.dumps(arrays), 7)
 
 
 def _planes(numbers: np.ndarray) -> np.ndarray:
@@ -294,7 +295,8 @@ def _repeated_spans(docs: DataFrame, parts: int) -> DataFrame:
         return pa.table({"group": pa.array(group[order][cuts], pa.int64()), "spans": pa.array(spans, pa.binary())})
 
     long_enough = docs.where(F.octet_length("text") >= LENGTH).select("id", "text_hash", "text")
-    return long_enough.mapInArrow(sort, "part long, run binary").groupBy("part").applyInArrow(merge, "group long, spans binary")
+    runs = long_enough.mapInArrow(sort, "part long, run binary").repartition(parts, "part")
+    return runs.groupBy("part").applyInArrow(merge, "group long, spans binary")
 
 
 def _kept(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
