@@ -7,7 +7,6 @@ the runner-up comes close, the text is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -19,7 +18,6 @@ from syncwright.llm.frames import free_name, in_fold, text_sample
 
 UNDETERMINED = "und"
 RESULT = "language string, score double, accepted boolean"
-LETTER = re.compile(r"[^\W\d_]")
 # Lower-case ASCII letters and bytes of other scripts stay; anything else separates words.
 LETTERS_ONLY = bytes(b if b > 127 or chr(b).islower() else 32 for b in range(256))
 
@@ -71,7 +69,7 @@ def classifier(dictionaries: dict[str, bytes], min_margin: float = 0.004, block:
             return sizes[0][1], 1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0
 
         def one(text: str | None) -> tuple[str, float, bool]:
-            if text is None or not dictionaries or not LETTER.search(text):
+            if text is None or not dictionaries or not any(map(str.isalpha, text)):
                 return UNDETERMINED, 0.0, False
             data = _letters(text)
             blocks = [data[i : i + block] for i in range(0, len(data), block)]

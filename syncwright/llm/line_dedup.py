@@ -123,11 +123,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     Documents that had lines and keep none are removed; others stay, with null and empty texts as
     they are.
     """
-    dropped, text_hash = free_name(docs, "dropped_lines"), free_name(docs, "text_hash")
+    dropped, text_hash, repeated_id, repeated_hash = (free_name(docs, n) for n in ("dropped_lines", "text_hash", "repeated_id", "repeated_hash"))
     per_document = repeated_lines(docs.select("doc_id", "text")).groupBy("doc_id", "text_hash").agg(F.collect_set("line_no").alias("line_nos"))
-    per_document = per_document.select(F.col("doc_id").alias("repeated_id"), F.col("text_hash").alias("repeated_hash"), F.col("line_nos").alias(dropped))
+    per_document = per_document.select(F.col("doc_id").alias(repeated_id), F.col("text_hash").alias(repeated_hash), F.col("line_nos").alias(dropped))
     keyed = docs.withColumn(text_hash, F.xxhash64("text"))
-    same = keyed["doc_id"].eqNullSafe(per_document["repeated_id"]) & (keyed[text_hash] == per_document["repeated_hash"])
+    same = F.col("doc_id").eqNullSafe(F.col(repeated_id)) & (F.col(text_hash) == F.col(repeated_hash))
     joined = keyed.join(per_document, same, "left")
     split = F.split("text", "\n")
     # Marking lines by a map from their number keeps the work in proportion to the lines.

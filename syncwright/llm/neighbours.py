@@ -137,6 +137,11 @@ def search(queries: np.ndarray, layers: list[np.ndarray], vectors: np.ndarray, b
     return np.concatenate(found)
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """The vectors with their largest components near 1, by powers of two: squares of tiny ones would vanish."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+
+
 def _unit(vectors: np.ndarray) -> np.ndarray:
     return (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
 
@@ -164,7 +169,7 @@ def build_index(vectors: DataFrame, copies: int) -> DataFrame:
         order = np.argsort([i[0] for i in rows["ids"]], kind="stable")
         order = order[np.random.default_rng(3).permutation(len(order))]
         original = original[order]
-        sizes, layers = build(_unit(original))
+        sizes, layers = build(_unit(_scaled(original)))
         links = b"".join(layer.astype(np.int32).tobytes() for layer in layers)
         return pd.DataFrame({"dims": [key[0]], "shard": [key[1]], "sizes": [sizes], "links": [links], "vectors": [original.tobytes()], "ids": [[list(i) for i in rows["ids"].iloc[order]]]})
 
@@ -190,13 +195,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 5) -> DataFrame
         result = []
         if len(shard) and len(wanted):
             row = shard.iloc[0]
-            original = np.frombuffer(row["vectors"]).reshape(-1, row["dims"])
+            original = _scaled(np.frombuffer(row["vectors"]).reshape(-1, row["dims"]))
             links, layers = np.frombuffer(row["links"], np.int32), []
             for level, size in enumerate(row["sizes"]):
                 width = LINKS if level else 2 * LINKS
                 layers.append(links[: size * width].reshape(size, width))
                 links = links[size * width :]
-            asked_for = np.stack(wanted["embedding"].to_numpy())
+            asked_for = _scaled(np.stack(wanted["embedding"].to_numpy()))
             norms = np.linalg.norm(original, axis=1)
             for query, own, found in zip(asked_for, wanted["vec_id"], search(_unit(asked_for), layers, _unit(original)), strict=True):
                 found = found[found >= 0][: count + 4]

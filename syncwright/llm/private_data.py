@@ -64,7 +64,8 @@ def _is_card(found: str) -> bool:
 
 
 def _is_ip(found: str) -> bool:
-    return all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in found.split("."))
+    parts = [p.lstrip("0") for p in found.split(".")]
+    return all(len(p) <= 3 and int(p or 0) <= 255 for p in parts)
 
 
 def _is_phone(found: str) -> bool:
