@@ -129,11 +129,11 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     keyed = docs.withColumn(text_hash, F.xxhash64("text"))
     same = F.col("doc_id").eqNullSafe(F.col(repeated_id)) & (F.col(text_hash) == F.col(repeated_hash))
     joined = keyed.join(per_document, same, "left")
+    # Both the set difference and the look-up by number take time in proportion to the lines.
     split = F.split("text", "\n")
-    # Marking lines by a map from their number keeps the work in proportion to the lines.
-    numbered = F.arrays_zip(split.alias("line"), F.sequence(F.lit(0), F.size(split) - 1).alias("no"))
-    kept = F.filter(numbered, lambda line: ~F.array_contains(F.col(dropped), line["no"]))
-    text = F.when(F.col(dropped).isNull(), F.col("text")).otherwise(F.array_join(F.transform(kept, lambda line: line["line"]), "\n"))
+    numbers = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), dropped)
+    kept = F.transform(F.array(split), lambda lines: F.array_join(F.transform(numbers, lambda no: F.get(lines, no)), "\n"))
+    text = F.when(F.col(dropped).isNull(), F.col("text")).otherwise(kept[0])
     return joined.withColumn("text", text).where(F.col(dropped).isNull() | (F.trim("text") != "")).select(*docs.columns)
 
 
