@@ -12,6 +12,7 @@ import os
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pandas as pd
@@ -20,8 +21,7 @@ from pyspark.sql import functions as F
 
 from syncwright.llm.chunks import ChunkEncoder
 from syncwright.llm.frames import documents, free_name
-
-NO_RANK = 1 << 31
+from syncwright.llm.memory import released
 
 
 def read_ranks(path: str) -> bytes:
@@ -46,17 +46,27 @@ class BytePairCodec:
         ranks = self.ranks
         if data in ranks:
             return struct.pack("<I", ranks[data])
-        parts = [data[i : i + 1] for i in range(len(data))]
-        pairs = [ranks.get(data[i : i + 2], NO_RANK) for i in range(len(data) - 1)]
-        while pairs and (lowest := min(pairs)) < NO_RANK:
-            i = pairs.index(lowest)
-            parts[i] += parts.pop(i + 1)
-            del pairs[i]
-            if i:
-                pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], NO_RANK)
-            if i < len(pairs):
-                pairs[i] = ranks.get(parts[i] + parts[i + 1], NO_RANK)
-        return struct.pack(f"<{len(parts)}I", *map(ranks.__getitem__, parts))
+        size = len(data)
+        following = list(range(1, size + 1))  # where each piece ends, by its start; -1: merged into another
+        previous = list(range(-1, size - 1))
+        pairs = [(ranks[data[i : i + 2]], i, i + 2) for i in range(size - 1) if data[i : i + 2] in ranks]
+        heapify(pairs)
+        while pairs:
+            _, left, end = heappop(pairs)
+            middle = following[left]
+            if not 0 <= middle < end or following[middle] != end:
+                continue  # one of the two has been merged since
+            following[left], following[middle] = end, -1
+            if end < size:
+                previous[end] = left
+            for start, stop in ((previous[left], end), (left, following[end] if end < size else 0)):
+                if start >= 0 and (rank := ranks.get(data[start:stop])) is not None and stop > start:
+                    heappush(pairs, (rank, start, stop))
+        ids, start = [], 0
+        while start < size:
+            ids.append(ranks[data[start : following[start]]])
+            start = following[start]
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""
@@ -65,7 +75,7 @@ class BytePairCodec:
 
 @lru_cache(maxsize=1)
 def codec(content: bytes) -> BytePairCodec:
-    """The codec of a rank file; a worker keeps it, with its remembered words, between tasks."""
+    """The codec of a rank file; a worker keeps it between tasks, without the words it remembers."""
     return BytePairCodec(content)
 
 
@@ -78,9 +88,12 @@ def round_trip(ranks: bytes) -> Column:
     @F.pandas_udf("ids binary, decoded string")
     def encode_and_decode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(ranks)
-        for texts in batches:
+
+        def rows(texts: pd.Series) -> pd.DataFrame:
             ids = [own.encode(t) for t in texts]
-            yield pd.DataFrame({"ids": ids, "decoded": [own.decode(i).decode("utf-8", "replace") for i in ids]})
+            return pd.DataFrame({"ids": ids, "decoded": [own.decode(i).decode("utf-8", "replace") for i in ids]})
+
+        return released(map(rows, batches), own.encode.forget)
 
     return encode_and_decode
 
@@ -104,12 +117,15 @@ def digests(ranks: bytes) -> Column:
     @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         own = codec(ranks)
-        for texts in batches:
-            rows = []
+
+        def rows(texts: pd.Series) -> pd.DataFrame:
+            found = []
             for text in texts:
                 ids = own.encode(text)
-                rows.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
-            yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+                found.append((len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(own.decode(ids)).hexdigest()))
+            return pd.DataFrame(found, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
+
+        return released(map(rows, batches), own.encode.forget)
 
     return digest
 

@@ -13,16 +13,18 @@ from collections.abc import Callable
 
 import regex
 
+from syncwright.llm.memory import Memory
+
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 
 
-class _Memory(dict):
-    """Encoded pieces by text, emptied when it holds ``limit`` of them."""
+class _Pieces(Memory):
+    """Encoded pieces by text."""
 
     def __init__(self, encode: Callable[[str], bytes], prefix: str, limit: int):
-        super().__init__()
-        self.encode, self.prefix, self.limit = encode, prefix, limit
+        super().__init__(limit)
+        self.encode, self.prefix = encode, prefix
 
     def __missing__(self, piece: str) -> bytes:
         word, last = piece[:-1], piece[-1:]
@@ -32,24 +34,25 @@ class _Memory(dict):
             ids = self[word] + self.encode(last)
         else:
             ids = b"".join(map(self.encode, PATTERN.findall(self.prefix + piece)))
-        if len(self) >= self.limit:
-            self.clear()
-        self[piece] = ids
-        return ids
+        return self.keep(piece, ids, len(piece) + len(ids))
 
 
 class ChunkEncoder:
     """Encodes texts to ids, four little-endian bytes each.
 
-    ``encode`` gives the ids of one match of the split pattern. ``limit`` bounds the number
-    of remembered pieces, and so the memory of a task.
+    ``encode`` gives the ids of one match of the split pattern. ``limit`` bounds the bytes
+    of remembered pieces; ``forget`` drops them at the end of a task.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 1_000_000):
-        self.first = _Memory(encode, "", limit)  # pieces at the start of a line
-        self.spaced = _Memory(encode, " ", limit)  # pieces after a space
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 128 << 20):
+        self.first = _Pieces(encode, "", limit // 2)  # pieces at the start of a line
+        self.spaced = _Pieces(encode, " ", limit // 2)  # pieces after a space
         self.newline = encode("\n")
 
+    def forget(self) -> None:
+        self.first.clear()
+        self.spaced.clear()
+
     def __call__(self, text: str | None) -> bytes:
         """The ids of a whole text; none for a null or empty one."""
         if not text:

@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from syncwright.llm.frames import documents, stored
-from syncwright.llm.words import window_hashes, word_hashes
+from syncwright.llm.frames import documents, free_name, stored
+from syncwright.llm.words import hashing, window_hashes, word_hashes
 
 # Positions that count in a window; a replaced word spoils only the masks that use its position.
 MASKS = ((0, 1, 2, 4, 5, 8), (0, 2, 3, 6, 7, 8), (0, 1, 3, 5, 7, 8))
@@ -43,7 +43,7 @@ def benchmark_seeds(benchmark: DataFrame) -> DataFrame:
                 for at, found in _seeds(word_hashes(text.as_py())):
                     yield pa.RecordBatch.from_arrays([pa.array([item.as_py()] * len(at), pa.int64()), pa.array(at, pa.int32()), pa.array(found.view(np.int64))], ["item_id", "position", "seed"])
 
-    return benchmark.select("item_id", "text").mapInArrow(seeds, SEEDS)
+    return benchmark.select("item_id", "text").mapInArrow(hashing(seeds), SEEDS)
 
 
 def _filter_bits(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -91,7 +91,7 @@ def seeded_regions(docs: DataFrame, table: np.ndarray) -> DataFrame:
             types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.struct([("position", pa.int64()), ("seed", pa.int64())]))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], ["doc_id", "first_word", "words", "hits"])
 
-    return docs.select("doc_id", "text").mapInArrow(regions, REGIONS)
+    return docs.select("doc_id", "text").mapInArrow(hashing(regions), REGIONS)
 
 
 def best_overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -133,14 +133,20 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             yield result[equal >= AGREEMENT * compared]
 
     both = laid.join(benchmark.select("item_id", "text"), "item_id").join(regions.select("region", "doc_id", "first_word", "words"), "region")
-    found = both.select("doc_id", "item_id", "first_word", "words", "text", "shift").mapInPandas(verify, "doc_id long, item_id long, first_word long, compared long, equal long")
+    found = both.select("doc_id", "item_id", "first_word", "words", "text", "shift").mapInPandas(hashing(verify), "doc_id long, item_id long, first_word long, compared long, equal long")
     best = F.max(F.struct(F.col("equal") / F.col("compared"), "compared", -F.col("first_word"), "equal")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", (-F.col("best")["col3"]).alias("first_word"), "best.compared", "best.equal")
 
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` without the documents that share a passage with the benchmark, columns unchanged."""
-    return docs.join(overlaps(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` without the documents that share a passage with the benchmark, columns unchanged.
+
+    Texts decide, not ids, so rows without an id or with a repeated one are judged on their own.
+    """
+    key = free_name(docs, "text_hash")
+    keyed = docs.withColumn(key, F.xxhash64("text"))
+    found = overlaps(keyed.select(F.col(key).alias("doc_id"), "text"), benchmark)
+    return keyed.join(found.select(F.col("doc_id").alias(key)).distinct(), key, "left_anti").select(*docs.columns)
 
 
 def document_contamination(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from syncwright.llm.components import connected
 from syncwright.llm.frames import documents, stored
-from syncwright.llm.words import shingles
+from syncwright.llm.words import hashing, shingles
 
 WORDS = 5
 SIMILARITY = 75  # per cent of the union that two documents must share
@@ -77,7 +77,7 @@ def sketches(docs: DataFrame) -> DataFrame:
                 bands.append(registers(found).view(np.int64) if len(found) else None)
             yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(a, pa.int64()), pa.array(b, pa.int64()), pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
-    return docs.select("doc_id", "text").mapInArrow(sketch, SKETCH)
+    return docs.select("doc_id", "text").mapInArrow(hashing(sketch), SKETCH)
 
 
 def _sizes_fit(a: Column, b: Column) -> Column:
@@ -125,7 +125,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     def side(name: str) -> DataFrame:
         return docs.select(F.col("doc_id").alias(name), F.col("text").alias(f"text_{name}"))
 
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(similar, "a long, b long")
+    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(hashing(similar), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

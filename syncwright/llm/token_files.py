@@ -23,6 +23,7 @@ from tokenizers import Tokenizer
 
 from syncwright.llm.chunks import ChunkEncoder
 from syncwright.llm.frames import documents
+from syncwright.llm.memory import released
 from syncwright.session import checkpoint_root
 
 SCHEMA = "doc_id long, shard int, shard_start long, n_tokens long, tokens array<int>"
@@ -43,7 +44,7 @@ def byte_characters() -> dict[int, str]:
 
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer: str) -> ChunkEncoder:
-    """Encoder of a byte-level BPE tokenizer given as JSON; a worker keeps it between tasks."""
+    """Encoder of a byte-level BPE tokenizer given as JSON; a worker keeps it between tasks, without the pieces it remembers."""
     model, characters = Tokenizer.from_str(tokenizer).model, byte_characters()
 
     def encode(word: str) -> bytes:
@@ -74,7 +75,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, r
             before += int(offsets[-1])
 
     in_order = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    rows = in_order.withColumn("shard", F.spark_partition_id()).mapInArrow(encode, SCHEMA)
+    rows = in_order.withColumn("shard", F.spark_partition_id()).mapInArrow(lambda batches: released(encode(batches), text_encoder(tokenizer).forget), SCHEMA)
     sorted_columns = {f"parquet.enable.dictionary#{c}": "false" for c in ("doc_id", "shard_start", "n_tokens")}
     rows.write.options(
         **{"parquet.writer.version": "v2", "parquet.block.size": str(row_group_bytes), "parquet.page.size": str(page_bytes), "compression": "zstd"},

@@ -2,29 +2,33 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import xxhash
 
-MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # odd, with evenly spread bits
+from syncwright.llm.memory import Memory, released
 
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)  # odd, with evenly spread bits
+MEMORY_BYTES = 96 << 20  # of remembered words in a worker
 
-class _Hashes(dict):
-    """Hashes by word, emptied when it holds ``limit`` of them."""
 
-    limit = 1_000_000
+class _Hashes(Memory):
+    """Hashes by word."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.limit:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
+        return self.keep(word, xxhash.xxh3_64_intdigest(word), len(word))
 
 
 @lru_cache(maxsize=1)
 def _hashes() -> _Hashes:
-    return _Hashes()
+    return _Hashes(MEMORY_BYTES)
+
+
+def hashing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` over a task's batches, after which the hashes of its words are forgotten."""
+    return lambda batches: released(work(batches), lambda: _hashes().clear())
 
 
 def word_hashes(text: str | None) -> np.ndarray:
