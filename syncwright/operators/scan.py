@@ -7,7 +7,8 @@ inside each (key, segment), and stitch segments together through a small table
 with one row per (key, segment):
 
 * ``next_within_key``: the following row's value in order (``lead``);
-* ``max_before_within_key``: the largest value among rows strictly earlier in order.
+* ``max_before_within_key``: the largest value among rows strictly earlier in order;
+* ``running_max``: the largest values so far, which also carries states forward.
 
 The number of segments follows from the row count (about ``rows_per_segment`` rows
 each), so the hottest key's rows spread over as many tasks as the data needs.
@@ -78,3 +79,19 @@ def max_before_within_key(df: DataFrame, key: str, order: str, value: str, out:
         key, order, F.greatest(F.col("_inside_before"), F.col("_segments_before")).alias(out)
     )
     return df.join(prefix, [key, order], "left")
+
+
+def running_max(df: DataFrame, key: str, order: str, columns: list[str], rows_per_segment: int = 1_000_000) -> DataFrame:
+    """Turn each of ``columns`` into its largest value up to and including the row, within the key.
+
+    ``order`` must be unique within a key and non-NULL. NULLs are passed over, so a struct that starts
+    with ``order`` is carried forward to the rows that have none.
+    """
+    seg = with_segments(df, order, rows_per_segment)
+    inside = Window.partitionBy(key, _SEG).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    seg = seg.withColumns({c: F.max(c).over(inside) for c in columns})
+    across = Window.partitionBy(key).orderBy(_SEG).rowsBetween(Window.unboundedPreceding, -1)
+    tops = seg.groupBy(key, _SEG).agg(*[F.max(c).alias(c) for c in columns])
+    earlier = tops.select(key, _SEG, *[F.max(c).over(across).alias(f"_earlier_{c}") for c in columns])
+    joined = seg.join(earlier, [key, _SEG], "left")
+    return joined.select(*[F.greatest(c, f"_earlier_{c}").alias(c) if c in columns else F.col(c) for c in df.columns])

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 from support import data_dir
 
+from syncwright.operators import scan
 from syncwright.operators.changes import distinct_changes
-from syncwright.plans import accounts, holders, run_history
+from syncwright.plans import accounts, holders, owner_history, run_history
 from syncwright.plans.context import RunContext
 from syncwright.sources.layers import LayeredTable
 from syncwright.sources.runs import RunStore
@@ -81,3 +83,27 @@ def test_restatements_turn_published_snapshots_into_the_corrected_ones(spark):
         expected = {k: (published.get(k), restated.get(k)) for k in published.keys() | restated.keys() if published.get(k) != restated.get(k)}
         found = {r.account_number: (None if r.op == "INSERT" else tuple(r)[3::2], None if r.op == "DELETE" else tuple(r)[4::2]) for r in rows if r.snapshot_date == day}
         assert found == expected
+
+
+def test_owner_history_gives_both_replicas_at_any_moment(spark):
+    root = data_dir("odd")
+    tables = read_tables(spark, root, "account_report", "account_feed", "holder_report", "holder_feed")
+    account_rows, account_feed, client_rows, client_feed = tables
+    history = [tuple(r) for r in owner_history.account_owner_history(spark, root).collect()]
+    times = sorted({r.commit_time for feed in (account_feed, client_feed) for r in feed.select("commit_time").collect()})
+    for moment in (times[0] - timedelta(days=1), times[0], times[len(times) // 2], times[-1]):
+        until = F.col("commit_time") <= F.lit(moment).cast("timestamp_ntz")
+        names = {r.client_id: (r.last_name, r.first_name) for r in holders.replica_after(client_rows, client_feed.where(until)).collect()}
+        replica = accounts.replica_after(account_rows, accounts.accepted(account_feed).where(until)).collect()
+        expected = Counter((r[0], r[1], r[2], r[3], r[1] in names, *names.get(r[1], (None, None))) for r in replica)
+        assert Counter((r[0], *r[3:]) for r in history if (r[1] is None or r[1] <= moment) and (r[2] is None or moment < r[2])) == expected
+    rows = {(r[0], r[1]): r[3:] for r in history}
+    assert len(rows) == len(history)
+    assert all(rows.get((r[0], r[2])) != r[3:] for r in history if r[2] is not None)  # periods are as long as can be
+
+
+def test_running_max_across_segments(spark):
+    values = [None, 3, None, 1, 5, 2, None, 4]
+    df = spark.createDataFrame([(k, i, v) for k in (1, 2) for i, v in enumerate(values)], "k long, at long, v long")
+    found = {(r.k, r.at): r.v for r in scan.running_max(df, "k", "at", ["v"], rows_per_segment=3).collect()}
+    assert found == {(k, i): max((v for v in values[: i + 1] if v is not None), default=None) for k in (1, 2) for i in range(len(values))}
