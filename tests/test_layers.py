@@ -8,12 +8,17 @@ import tempfile
 from datetime import date, datetime
 
 from pyspark.sql import functions as F
+from support import data_dir
 
+from syncwright.plans import accounts as account_plans
+from syncwright.plans import holders as holder_plans
 from syncwright.plans.appointments import source_view, sync_as_specified
 from syncwright.sources.layers import LayeredTable, layer_rows
 from syncwright.sources.runs import RunStore
 from syncwright.sources.schemas import APPOINTMENT, APPOINTMENT_FEED, APPOINTMENT_REPORT, CUSTOMER, CUSTOMER_FEED
+from syncwright.sources.tables import read_tables
 from syncwright.streaming.appointment_report import appointment_report_stream, current_report
+from syncwright.streaming.linked_replicas import LinkedReplicas, linked_replica_stream
 
 DAY = datetime(2024, 3, 1)
 
@@ -77,3 +82,25 @@ def test_report_stream_joins_changes_of_both_feeds_across_batches_and_a_restart(
         assert query.exception() is None
         found = current_report(spark, folders[2], report).select("appointment_id", "customer_id", "last_name", F.dayofmonth("appointment_date"))
         assert {r[0]: tuple(r)[1:] for r in found.collect()} == after
+
+
+def test_linked_replicas_hold_accounts_back_until_their_owner_is_there(spark):
+    root, base = data_dir("odd"), _new_folder()
+    clients, accounts, *feeds = read_tables(spark, root, "holder_report", "account_report", "holder_feed", "account_feed")
+    folders = [os.path.join(base, name) for name in ("clients", "accounts", "output", "checkpoint")]
+    for leg in range(2):
+        # The second leg brings the other half of the changes, older ones included, and repeats some.
+        for feed, folder in zip(feeds, folders):
+            feed.where((F.col("seq") % 2 == leg) | (F.col("seq") % 10 == 0)).coalesce(1).write.mode("append").parquet(folder)
+        query = linked_replica_stream(spark, *folders[:2], clients, accounts, *folders[2:], compact_after=1)
+        query.awaitTermination()
+        assert query.exception() is None
+        arrived = [spark.read.parquet(folder) for folder in folders[:2]]
+        owners = {tuple(r) for r in holder_plans.replica_after(clients, arrived[0]).collect()}
+        known = {r[0] for r in owners}
+        found = LinkedReplicas(spark, folders[2], clients, accounts)
+        assert {tuple(r) for r in found.clients.current().select(clients.columns).collect()} == owners
+        replica = account_plans.replica_after(accounts, account_plans.accepted(arrived[1])).select(accounts.columns).collect()
+        rows = found.all_accounts().select(*accounts.columns, "held").collect()
+        assert len(rows) == len(replica) and {tuple(r) for r in rows} == {(*r, r.client_id not in known) for r in replica}
+        assert any(r.held for r in rows)
