@@ -23,6 +23,9 @@ from syncwright.llm.chunks import ChunkEncoder
 from syncwright.llm.frames import documents, free_name
 from syncwright.llm.memory import released
 
+NO_RANK = 1 << 31
+SHORT = 100  # bytes of a word
+
 
 def read_ranks(path: str) -> bytes:
     """The content of a rank file: lines of a base64-coded piece and its rank."""
@@ -46,6 +49,27 @@ class BytePairCodec:
         ranks = self.ranks
         if data in ranks:
             return struct.pack("<I", ranks[data])
+        ids = self._merge_short(data) if len(data) <= SHORT else self._merge_long(data)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _merge_short(self, data: bytes) -> list[int]:
+        """Looks through all pairs for the lowest rank each time, which is fastest for few of them."""
+        ranks = self.ranks
+        parts = [data[i : i + 1] for i in range(len(data))]
+        pairs = [ranks.get(data[i : i + 2], NO_RANK) for i in range(len(data) - 1)]
+        while pairs and (lowest := min(pairs)) < NO_RANK:
+            i = pairs.index(lowest)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i:
+                pairs[i - 1] = ranks.get(parts[i - 1] + parts[i], NO_RANK)
+            if i < len(pairs):
+                pairs[i] = ranks.get(parts[i] + parts[i + 1], NO_RANK)
+        return [ranks[part] for part in parts]
+
+    def _merge_long(self, data: bytes) -> list[int]:
+        """Keeps the pairs in a heap, so that the time hardly grows faster than the word."""
+        ranks = self.ranks
         size = len(data)
         following = list(range(1, size + 1))  # where each piece ends, by its start; -1: merged into another
         previous = list(range(-1, size - 1))
@@ -66,7 +90,7 @@ class BytePairCodec:
         while start < size:
             ids.append(ranks[data[start : following[start]]])
             start = following[start]
-        return struct.pack(f"<{len(ids)}I", *ids)
+        return ids
 
     def decode(self, ids: bytes) -> bytes:
         """The bytes that the ids stand for."""

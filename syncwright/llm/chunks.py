@@ -44,7 +44,7 @@ class ChunkEncoder:
     of remembered pieces; ``forget`` drops them at the end of a task.
     """
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 128 << 20):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 192 << 20):
         self.first = _Pieces(encode, "", limit // 2)  # pieces at the start of a line
         self.spaced = _Pieces(encode, " ", limit // 2)  # pieces after a space
         self.newline = encode("\n")
