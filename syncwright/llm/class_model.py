@@ -1,9 +1,9 @@
 """A class-based bigram model of text: scores how likely a corpus makes each document.
 
 Exchange clustering assigns words to classes so that classes predict each other well. A text's
-probability is that of its sequence of classes, times that of each word within its class. The
-most frequent words are clustered one by one; all others move together with the words that end
-alike, so every word has a class.
+probability is that of its sequence of classes, times that of each word within its class. The most
+frequent words are exchanged one by one. Every other word then joins the class that fits the classes
+of its own neighbours best, in sweeps over the whole vocabulary.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
-from zlib import crc32
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +22,13 @@ from pyspark.sql import functions as F
 from syncwright.llm.frames import documents, in_fold, stored
 
 ADDED = 0.1  # added to each word's count, so that unseen words have a probability
-CLASSES = 32
-SINGLE_WORDS = 383  # words that are clustered on their own
-ENDINGS = 128  # groups of the other words, by their last two bytes
-UNITS = 1 + SINGLE_WORDS + ENDINGS  # unit 0 is the end of a text
-LOOKED_UP = 200_000  # frequent words whose counts every task holds; others are joined
+CLASSES = 32  # class 0 is the end of a text
+SINGLE_WORDS = 511  # words that are exchanged one by one, which starts the classes
+SWEEPS = 2  # over all other words
+LOOKED_UP = 200_000  # frequent words that every task holds; others are joined
+UNPLACED = CLASSES  # stands for the class of a neighbour that has none yet
+SIDE = CLASSES + 1
+SLICE = 2_000  # texts whose words are counted at once
 
 
 def _words(text: str | None) -> list[bytes]:
@@ -34,16 +36,12 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "replace").lower().split()
 
 
-def _ending(word: bytes) -> int:
-    return crc32(word[-2:]) % ENDINGS
-
-
 def word_counts(texts: DataFrame, flush: int = 500_000) -> DataFrame:
-    """How often each word occurs in ``texts`` (text): word, ending, n. A task holds ``flush`` words at most, and one text's."""
+    """How often each word occurs in ``texts`` (text): word, n. A task holds ``flush`` words at most, and one text's."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def rows(counts: Counter) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(map(_ending, counts), pa.int32()), pa.array(counts.values(), pa.int64())], ["word", "ending", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(list(counts), pa.binary()), pa.array(counts.values(), pa.int64())], ["word", "n"])
 
         counts: Counter = Counter()
         for batch in batches:
@@ -54,14 +52,14 @@ def word_counts(texts: DataFrame, flush: int = 500_000) -> DataFrame:
                     counts = Counter()
         yield rows(counts)
 
-    return texts.select("text").mapInArrow(count, "word binary, ending int, n long").groupBy("word", "ending").agg(F.sum("n").alias("n"))
+    return texts.select("text").mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 class _Codes(dict):
-    """Numbers of the frequent words; other words get -1 less their ending."""
+    """Numbers of the frequent words; other words get -1."""
 
     def __missing__(self, word: bytes) -> int:
-        return -1 - _ending(word)
+        return -1
 
 
 @lru_cache(maxsize=1)
@@ -69,32 +67,127 @@ def _codes(frequent: bytes) -> _Codes:
     return _Codes((word, i) for i, word in enumerate(frequent.split()))
 
 
-def _units(codes: np.ndarray, endings: np.ndarray) -> np.ndarray:
-    """The unit of each word: its own, or that of its ending."""
-    known = codes >= 0
-    ending = np.where(known, endings[np.where(known, codes, 0)] if len(endings) else 0, -1 - codes)
-    return np.where(known & (codes < SINGLE_WORDS), codes + 1, 1 + SINGLE_WORDS + ending)
+def encoded(docs: DataFrame, frequent: bytes) -> DataFrame:
+    """``docs`` (doc_id, text) as ``codes`` of their words, -1 for each of the ``rare`` ones, with a unique ``row``."""
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes = _codes(frequent)
+        for whole in batches:
+            for batch in _slices(whole):
+                texts = [_words(text.as_py()) for text in batch["text"]]
+                ends = np.cumsum([0, *map(len, texts)])
+                words = list(chain.from_iterable(texts))
+                found = np.fromiter(map(codes.__getitem__, words), np.int32, len(words))
+                rare = np.flatnonzero(found < 0)
+                rare_words = pa.array([words[i] for i in rare], pa.binary())
+                columns = [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(found)), pa.ListArray.from_arrays(pa.array(np.searchsorted(rare, ends), pa.int32()), rare_words)]
+                yield pa.RecordBatch.from_arrays([batch["doc_id"].cast(pa.int64()), *columns], ["doc_id", "codes", "rare"])
+
+    rows = docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, codes array<int>, rare array<binary>")
+    return stored(rows.withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
+
+
+def with_rare(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """``encoded`` rows with ``found``: what ``known`` (word, class, n) holds about each rare word, in order.
+
+    Words that are unknown have class -1 and n 0. Each of the joined words is rare, so none makes a hot key.
+    """
+    rare = rows.select("row", F.posexplode("rare").alias("i", "word")).join(known, "word", "left")
+    item = F.struct("i", F.coalesce("class", F.lit(-1)).alias("class"), F.coalesce("n", F.lit(0)).alias("n"))
+    return rows.join(rare.groupBy("row").agg(F.sort_array(F.collect_list(item)).alias("found")), "row", "left")
+
 
+def _slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(i, SLICE) for i in range(0, batch.num_rows, SLICE))
 
-def unit_pairs(texts: DataFrame, frequent: bytes, endings: np.ndarray) -> np.ndarray:
-    """How often each unit follows each other one in ``texts``: a table of fixed size."""
+
+def _sequence(batch: pa.RecordBatch, classes: np.ndarray, unknown: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The codes of a batch's words, its classes with an end before and after each text, and the words' places there."""
+    codes = batch["codes"].flatten().to_numpy()
+    sizes = batch["codes"].value_lengths().to_numpy()
+    own = np.append(classes, unknown)[codes]
+    if "found" in batch.schema.names:
+        rare = batch["found"].flatten().field("class").to_numpy()
+        own[codes < 0] = np.where(rare < 0, unknown, rare)
+    places = np.arange(len(codes)) + np.repeat(np.arange(len(sizes)), sizes) + 1
+    sequence = np.zeros(len(codes) + len(sizes) + 1, np.int64)
+    sequence[places] = own
+    return codes, sequence, places
+
+
+def pair_counts(rows: DataFrame, classes: np.ndarray, unknown: int, size: int) -> np.ndarray:
+    """How often each class follows each other one in ``rows``: a table of fixed size."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, total = _codes(frequent), np.zeros(UNITS * UNITS, np.int64)
-        for batch in batches:
-            sequence = [np.zeros(1, np.int64)]
-            for text in batch["text"]:
-                words = _words(text.as_py())
-                sequence += [_units(np.fromiter(map(codes.__getitem__, words), np.int64, len(words)), endings), np.zeros(1, np.int64)]
-            units = np.concatenate(sequence)
-            total += np.bincount(units[:-1] * UNITS + units[1:], minlength=UNITS * UNITS)
+        total = np.zeros(size * size, np.int64)
+        for whole in batches:
+            for batch in _slices(whole):
+                _, sequence, _ = _sequence(batch, classes, unknown)
+                total += np.bincount(sequence[:-1] * size + sequence[1:], minlength=size * size)
         pairs = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(pairs, pa.int32()), pa.array(total[pairs])], ["pair", "n"])
 
-    found = texts.select("text").mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    table = np.zeros(UNITS * UNITS)
+    columns = [c for c in ("codes", "found") if c in rows.columns]
+    found = rows.select(*columns).mapInArrow(count, "pair int, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
+    table = np.zeros(size * size)
     table[found["pair"].to_numpy()] = found["n"].to_numpy()
-    return table.reshape(UNITS, UNITS)
+    return table.reshape(size, size)
+
+
+def neighbour_classes(rows: DataFrame, frequent: bytes, classes: np.ndarray) -> DataFrame:
+    """How often each word has a neighbour of each class: word, code, and ``around``, a list of n * 2 * SIDE + place.
+
+    Places below SIDE are classes of the word before, others those of the word after.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = pa.array(list(_codes(frequent)), pa.binary())
+        for whole in batches:
+            for batch in _slices(whole):
+                codes, sequence, places = _sequence(batch, classes, UNPLACED)
+                rare = batch["rare"].flatten().dictionary_encode()
+                words = codes.astype(np.int64)
+                words[codes < 0] = rare.indices.to_numpy() + len(names)
+                keys, n = np.unique(np.concatenate([words * 2 * SIDE + sequence[places - 1], words * 2 * SIDE + SIDE + sequence[places + 1]]), return_counts=True)
+                owners, starts = np.unique(keys // (2 * SIDE), return_index=True)
+                few = np.searchsorted(owners, len(names))
+                word = pa.concat_arrays([names.take(pa.array(owners[:few])), rare.dictionary.take(pa.array(owners[few:] - len(names)))])
+                around = pa.ListArray.from_arrays(pa.array(np.append(starts, len(keys)), pa.int32()), pa.array(n * 2 * SIDE + keys % (2 * SIDE)))
+                yield pa.RecordBatch.from_arrays([word, pa.array(np.where(owners < len(names), owners, -1), pa.int32()), around], ["word", "code", "around"])
+
+    columns = [c for c in ("codes", "rare", "found") if c in rows.columns]
+    return rows.select(*columns).mapInArrow(count, "word binary, code int, around array<long>")
+
+
+def best_classes(around: DataFrame, between: np.ndarray, single: np.ndarray) -> DataFrame:
+    """The class of each word that makes its neighbours' classes most likely: word, code, class.
+
+    ``between`` counts how often classes follow each other. Words with a class in ``single`` keep it.
+    """
+    moves = np.log(_moves(between))
+    fits = np.zeros((2 * SIDE, CLASSES))
+    fits[:CLASSES], fits[SIDE : SIDE + CLASSES] = moves, moves.T
+    fits[:SIDE] -= np.log(between.sum(axis=0) + 1)  # each word has one before it, and shares its class with others
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed, sizes = batch["around"].flatten().to_numpy(), batch["around"].value_lengths().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            counts = np.bincount(row * 2 * SIDE + packed % (2 * SIDE), packed // (2 * SIDE), len(sizes) * 2 * SIDE).reshape(-1, 2 * SIDE)
+            best = (counts @ fits[:, 1:]).argmax(axis=1) + 1
+            codes = batch["code"].to_numpy()
+            kept = (codes >= 0) & (codes < len(single))
+            best[kept] = single[codes[kept]]
+            yield pa.RecordBatch.from_arrays([batch["word"], batch["code"], pa.array(best, pa.int32())], ["word", "code", "class"])
+
+    lists = around.repartition("word").groupBy("word", "code").agg(F.flatten(F.collect_list("around")).alias("around"))
+    return lists.mapInArrow(choose, "word binary, code int, class int")
+
+
+def _moves(between: np.ndarray) -> np.ndarray:
+    """The probability of each class after each other one."""
+    share = (between.sum(axis=0) + 1) / (between.sum() + CLASSES)
+    return (between + share) / (between.sum(axis=1, keepdims=True) + 1)
 
 
 def _information(pairs: np.ndarray) -> float:
@@ -149,15 +242,16 @@ def exchange(pairs: np.ndarray, classes: int = CLASSES, sweeps: int = 12) -> np.
 
 @dataclass(frozen=True)
 class ClassModel:
-    """What scoring needs besides the counts of rare words; its size doesn't depend on the corpus."""
+    """What scoring needs besides the words' counts. Only ``words`` grows with the corpus, and it stays in storage."""
 
     frequent: bytes  # words, most frequent first
     counts: np.ndarray  # of these words
-    endings: np.ndarray  # of these words
+    classes: np.ndarray  # of these words
+    words: DataFrame = field(repr=False)  # all words with their class
     texts: int  # learned from
     tokens: int  # in them, with one end each
     different: int  # different tokens
-    unit_class: np.ndarray
+    open_class: int  # the class with the most different words, to which unseen ones count
     moves: np.ndarray = field(repr=False)  # log10 probability of each class after each other one
     within: np.ndarray = field(repr=False)  # log10 of what a word's raised count is divided by, per class
 
@@ -165,29 +259,36 @@ class ClassModel:
 def train(texts: DataFrame, counts: DataFrame) -> ClassModel:
     """A model of ``texts`` (text), given their ``word_counts``."""
     top = counts.orderBy(F.desc("n"), "word").limit(LOOKED_UP).toArrow()
-    words = top["word"].to_pylist()
-    n, endings = top["n"].to_numpy().astype(np.int64), top["ending"].to_numpy().astype(np.int64)
-    by_ending = counts.groupBy("ending").agg(F.sum("n"), F.count("n")).collect()
-    number = texts.count()
+    frequent, n = b" ".join(top["word"].to_pylist()), top["n"].to_numpy().astype(np.int64)
+    rows = encoded(texts.select(F.lit(0).alias("doc_id"), "text"), frequent)
 
-    occurrences, vocabulary = np.zeros(UNITS), np.zeros(UNITS)
-    occurrences[0], vocabulary[0] = number, 1
-    for ending, total, different in by_ending:
-        occurrences[1 + SINGLE_WORDS + ending], vocabulary[1 + SINGLE_WORDS + ending] = total, different
-    single = slice(0, SINGLE_WORDS)
-    np.subtract.at(occurrences, 1 + SINGLE_WORDS + endings[single], n[single])
-    np.subtract.at(vocabulary, 1 + SINGLE_WORDS + endings[single], 1)
-    occurrences[1 : 1 + len(n[single])], vocabulary[1 : 1 + len(n[single])] = n[single], 1
-
-    frequent = b" ".join(words)
-    pairs = unit_pairs(texts, frequent, endings)
+    # Units are the end of a text, the single words, and all other words, which have no class yet.
+    singles = min(SINGLE_WORDS, len(n))
+    units = np.minimum(np.arange(len(n)), singles) + 1
+    pairs = pair_counts(rows.select("codes"), units, singles + 1, singles + 2)[:-1, :-1]
     assigned = exchange(pairs)
     member = np.eye(CLASSES)[assigned]
     between = member.T @ pairs @ member
-    share = (between.sum(axis=0) + 1) / (between.sum() + CLASSES)
-    moves = np.log10((between + share) / (between.sum(axis=1, keepdims=True) + 1))
-    within = np.log10(occurrences @ member + ADDED * (vocabulary @ member + 1))
-    return ClassModel(frequent, n, endings, number, int(occurrences.sum()), int(vocabulary[1:].sum()) + (number > 0), assigned, moves, within)
+    single = assigned[1:]
+    classes = np.append(single, np.full(len(n) - singles, UNPLACED))
+
+    placed = rows
+    for sweep in range(SWEEPS):
+        words = stored(best_classes(neighbour_classes(placed, frequent, classes), between, single), "word-classes")
+        found = words.where("code >= 0").select("code", "class").toArrow()
+        classes[found["code"].to_numpy()] = found["class"].to_numpy()
+        placed = with_rare(rows.drop("doc_id"), words.select("word", "class", F.lit(0).alias("n")))
+        placed = stored(placed, "placed-texts") if sweep + 1 < SWEEPS else placed
+        between = pair_counts(placed, classes, UNPLACED, SIDE)[:CLASSES, :CLASSES]
+
+    number = texts.count()
+    occurrences, vocabulary = np.zeros(CLASSES), np.zeros(CLASSES)
+    for of, total, different in counts.join(words, "word").groupBy("class").agg(F.sum("n"), F.count("n")).collect():
+        occurrences[of], vocabulary[of] = total, different
+    open_class = int(vocabulary[1:].argmax()) + 1
+    occurrences[0], vocabulary[0] = number, 1
+    within = np.log10(occurrences + ADDED * (vocabulary + 1))
+    return ClassModel(frequent, n, classes, words, number, int(occurrences.sum()), int(vocabulary[1:].sum()) + (number > 0), open_class, np.log10(_moves(between)), within)
 
 
 def scores(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
@@ -195,39 +296,35 @@ def scores(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
 
     Returns doc_id, n_tokens, n_known, base_score and score. A text ends with one end token, so a
     null or empty text has that alone; repeated rows are scored each. Words outside the model's
-    frequent ones are joined with ``counts``; each of them is rare, so none makes a hot key.
+    frequent ones are joined with ``counts`` and their classes.
     """
-    frequent, known_logs = model.frequent, np.log10(model.counts + ADDED)
-    endings, unit_class, moves, within = model.endings, model.unit_class, model.moves, model.within
+    known_logs, classes, open_class, moves, within = np.log10(model.counts + ADDED), model.classes, model.open_class, model.moves, model.within
+    one, end = float(np.log10(model.tokens + ADDED * (model.different + 1))), float(np.log10(model.texts + ADDED))
+    no_end = int(model.texts == 0)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = _codes(frequent)
-        for batch in batches:
-            sizes, counted, placed, rare = [], [], [], []
-            for text in batch["text"]:
-                words = _words(text.as_py())
-                found = np.fromiter(map(codes.__getitem__, words), np.int64, len(words))
-                classes = np.concatenate([[0], unit_class[_units(found, endings)], [0]])
-                sizes.append(len(words))
-                counted.append(known_logs[found[found >= 0]].sum())
-                placed.append(moves[classes[:-1], classes[1:]].sum() - within[classes[1:-1]].sum())
-                rare.append([words[i] for i in np.flatnonzero(found < 0)])
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(counted, pa.float64()), pa.array(placed, pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
-                ["doc_id", "words", "counted", "placed", "rare"],
-            )
-
-    rows = docs.select("doc_id", "text").mapInArrow(score, "doc_id long, words long, counted double, placed double, rare array<binary>")
-    rows = stored(rows.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
-    rare = rows.select("row", F.explode("rare").alias("word")).join(counts.select("word", "n"), "word", "left")
-    n = F.coalesce("n", F.lit(0))
-    added = rare.groupBy("row").agg(F.sum(F.log10(n + ADDED)).alias("logs"), F.sum(F.when(n == 0, 1).otherwise(0)).alias("unknown"))
-    all_rows = rows.drop("rare").join(added, "row", "left")
-    logs = F.col("counted") + F.coalesce("logs", F.lit(0.0))
-    tokens = F.col("words") + 1
-    one = float(np.log10(model.tokens + ADDED * (model.different + 1)))
-    unknown = F.coalesce("unknown", F.lit(0)) + int(model.texts == 0)
-    return all_rows.select("doc_id", tokens.alias("n_tokens"), (tokens - unknown).alias("n_known"), (logs + float(np.log10(model.texts + ADDED)) - tokens * one).alias("base_score"), (logs + F.col("placed")).alias("score"))
+        for whole in batches:
+            for batch in _slices(whole):
+                codes, sequence, places = _sequence(batch, classes, open_class)
+                n = batch["found"].flatten().field("n").to_numpy()
+                logs = np.append(known_logs, 0.0)[codes]
+                logs[codes < 0] = np.log10(n + ADDED)
+                unseen = np.zeros(len(codes), np.int64)
+                unseen[codes < 0] = n == 0
+                sizes = batch["codes"].value_lengths().to_numpy()
+                text, rows = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
+                steps = moves[sequence[:-1], sequence[1:]]
+                last = np.cumsum(sizes + 1) - 1  # the step from each text's last word to its end
+                placed = np.bincount(text, steps[places - 1] - within[sequence[places]], rows) + steps[last]
+                counted, tokens = np.bincount(text, logs, rows), sizes.astype(np.int64) + 1
+                known = tokens - np.bincount(text, unseen, rows).astype(np.int64) - no_end
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], pa.array(tokens), pa.array(known), pa.array(counted + end - tokens * one), pa.array(counted + placed)],
+                    ["doc_id", "n_tokens", "n_known", "base_score", "score"],
+                )
+
+    rows = with_rare(encoded(docs, model.frequent), counts.join(model.words.select("word", "class"), "word"))
+    return rows.select("doc_id", "codes", "found").mapInArrow(score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def document_scores(spark: SparkSession, root: str) -> DataFrame:
