@@ -10,6 +10,8 @@ with one row per (key, segment):
 * ``max_before_within_key``: the largest value among rows strictly earlier in order;
 * ``running_max``: the largest values so far, which also carries states forward.
 
+Segments cost further exchanges of all rows. ``by_length`` keeps them to the keys that need them.
+
 The number of segments follows from the row count (about ``rows_per_segment`` rows
 each), so the hottest key's rows spread over as many tasks as the data needs.
 """
@@ -17,6 +19,7 @@ each), so the hottest key's rows spread over as many tasks as the data needs.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +49,18 @@ def with_segments(df: DataFrame, order: str, rows_per_segment: int = 1_000_000)
     return df.withColumn(_SEG, seg)
 
 
+def by_length(df: DataFrame, key: str, scan: Callable[[DataFrame, bool], DataFrame], longest: int = 1_000_000) -> DataFrame:
+    """``scan(rows, long)`` of the keys with up to ``longest`` rows, and apart from them of those with more.
+
+    Keys with more rows are few, whatever the size of ``df``, which is read once more to find them.
+    """
+    keys = [r[0] for r in df.groupBy(key).count().where(F.col("count") > longest).select(key).collect()]
+    if not keys:
+        return scan(df, False)
+    long = F.coalesce(F.col(key).isin(keys), F.lit(False))
+    return scan(df.where(~long), False).unionByName(scan(df.where(long), True))
+
+
 def next_within_key(df: DataFrame, key: str, order: str, value: str, out: str, rows_per_segment: int = 1_000_000) -> DataFrame:
     """Add ``out``: ``value`` of the next row of the same key in ``order`` order (NULL for the last).
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import functions as F
 from support import data_dir
@@ -102,6 +103,15 @@ def test_owner_history_gives_both_replicas_at_any_moment(spark):
     assert all(rows.get((r[0], r[2])) != r[3:] for r in history if r[2] is not None)  # periods are as long as can be
 
 
+def test_owner_history_exchanges_ordinary_time_lines_once(spark, monkeypatch):
+    root = data_dir("odd")
+    history = owner_history.account_owner_history(spark, root)
+    assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    # The same rows when time lines of more than ten rows count as too long for one task.
+    monkeypatch.setattr(owner_history, "by_length", partial(scan.by_length, longest=10))
+    assert _rows(owner_history.account_owner_history(spark, root)) == _rows(history)
+
+
 def test_running_max_across_segments(spark):
     values = [None, 3, None, 1, 5, 2, None, 4]
     df = spark.createDataFrame([(k, i, v) for k in (1, 2) for i, v in enumerate(values)], "k long, at long, v long")
