@@ -104,7 +104,7 @@ def merge_registers(registers: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _replica_rows(key, columns, types, from_last, from_insert, t, in_start, r_key) -> tuple[Column, list[Column]]:
+def replica_row(key, columns, types, from_last, from_insert, t, in_start, r_key) -> tuple[Column, list[Column]]:
     """(present, output columns) of a replica row from its start side ``t`` and register ``r``."""
     touched = r_key.isNotNull()
     has_insert = F.col("r.insert_seq").isNotNull()
@@ -146,70 +146,12 @@ def apply_registers(
     columns = start.columns
     types = {c: start.schema[c].dataType for c in columns}
     kept = start.alias("t").join(registers.alias("r"), F.col(f"t.{key}") == F.col(f"r.{key}"), "left")
-    present, out = _replica_rows(
+    present, out = replica_row(
         key, columns, types, from_last, from_insert, lambda c: F.col(f"t.{c}"), F.lit(True), F.col(f"r.{key}")
     )
     existing = kept.where(present).select(*out)
     fresh = registers.where(F.col("insert_seq").isNotNull()).join(start.select(key), key, "left_anti").alias("r")
-    present, out = _replica_rows(
+    present, out = replica_row(
         key, columns, types, from_last, from_insert, lambda c: F.lit(None).cast(types[c]), F.lit(False), F.col(f"r.{key}")
     )
     return existing.unionByName(fresh.where(present).select(*out))
-
-
-def replicas_by_day(
-    start: DataFrame,
-    changes: DataFrame,
-    feed: DataFrame,
-    key: str,
-    image: Column,
-    from_last: Sequence[str],
-    from_insert: Sequence[str] = (),
-) -> DataFrame:
-    """One replica per calendar day of the feed's commit span, as ``apply_registers`` would give
-    from the changes committed by the end of that day; adds a leading ``snapshot_date``.
-
-    ``feed`` also holds the changes that were rejected: a day with nothing else has a snapshot too.
-
-    Per (key, commit day) the day's changes reduce to a register (partial
-    aggregation absorbs hot keys); a running merge of those registers over the days
-    gives each key's state at the end of every day it changed, which holds until its
-    next change day. Keys are never expanded to days before their first change
-    from anything but their start row. The output is inherently days x replica rows.
-    """
-    span = feed.agg(F.min(F.to_date("commit_time")).alias("first"), F.max(F.to_date("commit_time")).alias("last")).first()
-    columns = start.columns
-    types = {c: start.schema[c].dataType for c in columns}
-    if span["first"] is None:
-        return start.where(F.lit(False)).select(F.lit(None).cast("date").alias("snapshot_date"), *columns)
-    first_day = F.lit(span["first"].isoformat()).cast("date")
-    last_day = F.lit(span["last"].isoformat()).cast("date")
-    per_day = change_registers(changes.withColumn("_day", F.to_date("commit_time")), [key, "_day"], image)
-    running = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, 0)
-    upto = per_day.select(
-        key,
-        "_day",
-        F.max("last_seq").over(running).alias("last_seq"),
-        F.max_by("last", "last_seq").over(running).alias("last"),
-        F.max("insert_seq").over(running).alias("insert_seq"),
-        F.max_by("inserted", "insert_seq").over(running).alias("inserted"),
-        F.lead("_day").over(Window.partitionBy(key).orderBy("_day")).alias("_next_day"),
-    )
-    # A key's state at the end of a change day holds until the day before its next change day.
-    held = upto.withColumn(
-        "snapshot_date", F.explode(F.sequence(F.col("_day"), F.coalesce(F.date_sub(F.col("_next_day"), 1), last_day)))
-    )
-    first_change = per_day.groupBy(key).agg(F.min("_day").alias("_first_day"))
-    before_first = (
-        start.join(first_change, key, "left")
-        .withColumn("snapshot_date", F.explode(F.sequence(first_day, last_day)))
-        .where(F.col("_first_day").isNull() | (F.col("snapshot_date") < F.col("_first_day")))
-        .select("snapshot_date", *columns)
-    )
-    joined = held.alias("r").join(start.alias("t"), F.col(f"r.{key}") == F.col(f"t.{key}"), "left")
-    in_start = F.col(f"t.{key}").isNotNull()
-    present, out = _replica_rows(
-        key, columns, types, from_last, from_insert, lambda c: F.col(f"t.{c}"), in_start, F.col(f"r.{key}")
-    )
-    touched = joined.where(present).select(F.col("r.snapshot_date").alias("snapshot_date"), *out)
-    return before_first.unionByName(touched)

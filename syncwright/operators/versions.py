@@ -7,13 +7,15 @@ grows with the number of changes, not with days times rows.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from syncwright.functions.compare import differs
-from syncwright.operators.changes import DELETE, INSERT, UPDATE, apply_registers, change_registers
+from syncwright.operators.changes import DELETE, INSERT, UPDATE, change_registers, replica_row
+from syncwright.sources.tables import written
 
 FROM, TO, PRESENT = "_from", "_to", "_present"
 
@@ -29,27 +31,58 @@ def daily_states(
     changes count by seq. Changes are reduced per key and day before they are exchanged.
     """
     per_day = change_registers(changes.withColumn(FROM, day), [key, FROM], image)
-    upto = Window.partitionBy(key).orderBy(FROM).rowsBetween(Window.unboundedPreceding, 0)
+    line = Window.partitionBy(key).orderBy(FROM)
+    upto = line.rowsBetween(Window.unboundedPreceding, 0)
     registers = per_day.select(
         key,
-        F.struct(FROM, F.lead(FROM).over(Window.partitionBy(key).orderBy(FROM)).alias(TO)).alias("_period"),
+        FROM,
+        F.lead(FROM).over(line).alias(TO),
+        (F.row_number().over(line) == 1).alias("first"),
         F.max("last_seq").over(upto).alias("last_seq"),
         F.max_by("last", "last_seq").over(upto).alias("last"),
         F.max("insert_seq").over(upto).alias("insert_seq"),
         F.max_by("inserted", "insert_seq").over(upto).alias("inserted"),
     )
-    periods = registers.select(key, "_period")
-    # One row per key and period: the start row if there is one, under a key that includes the period.
-    places = F.struct(F.col(key), F.col("_period"))
-    started = start.join(periods, key).withColumn("_place", places).drop("_period")
-    rows = apply_registers(started, registers.withColumn("_place", places).drop(key, "_period"), "_place", from_last, from_insert)
-    columns = [c for c in start.columns if c != key]
-    found = rows.select(F.col(f"_place.{key}").alias(key), F.col("_place._period").alias("_period"), *columns, F.lit(True).alias(PRESENT))
-    absent = periods.join(found.select(key, "_period"), [key, "_period"], "left_anti").withColumn(PRESENT, F.lit(False))
-    changed = found.unionByName(absent, allowMissingColumns=True).select(*start.columns, F.col(f"_period.{FROM}"), F.col(f"_period.{TO}"), PRESENT)
-    first = per_day.groupBy(key).agg(F.min(FROM).alias(TO))
-    before = start.join(first, key, "left").select(*start.columns, F.lit(None).cast("date").alias(FROM), TO, F.lit(True).alias(PRESENT))
-    return before.unionByName(changed)
+    columns = start.columns
+    types = {c: start.schema[c].dataType for c in columns}
+    joined = start.alias("t").join(registers.alias("r"), F.col(f"t.{key}") == F.col(f"r.{key}"), "full_outer")
+    started = F.col(f"t.{key}").isNotNull()
+    present, values = replica_row(key, columns, types, from_last, from_insert, lambda c: F.col(f"t.{c}"), started, F.col(f"r.{key}"))
+    row = [value if c == key else F.when(present, value).alias(c) for c, value in zip(columns, values)]
+    state = F.struct(*row, F.col(f"r.{FROM}").alias(FROM), F.col(f"r.{TO}").alias(TO), present.alias(PRESENT))
+    # The start row holds until the key's first day with changes.
+    before = F.struct(*[F.col(f"t.{c}").alias(c) for c in columns], F.lit(None).cast("date").alias(FROM), F.col(f"r.{FROM}").alias(TO), F.lit(True).alias(PRESENT))
+    states = F.when(started & F.col("r.first"), F.array(before, state)).otherwise(F.array(state))
+    return joined.select(F.explode(states).alias("state")).select("state.*")
+
+
+def replicas_by_day(
+    start: DataFrame,
+    changes: DataFrame,
+    feed: DataFrame,
+    key: str,
+    image: Column,
+    from_last: Sequence[str],
+    from_insert: Sequence[str] = (),
+    rows_per_task: int = 2_000_000,
+) -> DataFrame:
+    """One replica per calendar day of the feed's commit span, as ``apply_registers`` would give
+    from the changes committed by the end of that day; adds a leading ``snapshot_date``.
+
+    ``feed`` also holds the changes that were rejected: a day with nothing else has a snapshot too.
+
+    The output is inherently days x replica rows. Periods are dealt to tasks by the rows that they
+    will become, about ``rows_per_task`` each, so a task doesn't grow with the number of days or rows.
+    """
+    span = feed.agg(F.min(F.to_date("commit_time")).alias("first"), F.max(F.to_date("commit_time")).alias("last")).first()
+    if span["first"] is None:
+        return start.where(F.lit(False)).select(F.lit(None).cast("date").alias("snapshot_date"), *start.columns)
+    begin, end = F.coalesce(FROM, F.lit(span["first"])), F.coalesce(F.date_sub(TO, 1), F.lit(span["last"]))
+    states = daily_states(start, changes, F.to_date("commit_time"), key, image, from_last, from_insert)
+    periods = written(states.where(F.col(PRESENT) & (begin <= end)).select(begin.alias(FROM), end.alias(TO), *start.columns), "replica-periods")
+    rows = periods.agg(F.sum(F.date_diff(TO, FROM) + 1)).first()[0] or 0
+    dealt = periods.repartition(max(1, math.ceil(rows / rows_per_task)), key, FROM)
+    return dealt.select(F.explode(F.sequence(FROM, TO)).alias("snapshot_date"), *start.columns)
 
 
 def daily_changes(states: DataFrame, key: str) -> DataFrame:

@@ -30,7 +30,6 @@ from syncwright.operators.changes import (
     change_registers,
     distinct_changes,
     image_consistent,
-    replicas_by_day,
     snapshot_diff,
 )
 from syncwright.operators.clean import clean_rows
@@ -38,6 +37,7 @@ from syncwright.operators.dml import apply_defaults
 from syncwright.operators.identity import assign_identity, next_identity_frame, number_rows
 from syncwright.operators.merge import Insert, DeleteBySource, Update, merge, src, tgt
 from syncwright.operators.scan import max_before_within_key, next_within_key
+from syncwright.operators.versions import replicas_by_day
 from syncwright.plans.context import REPLAY_AS_OF, SAMPLE_CLIENT, SAMPLE_RATE, RunContext, stamp
 from syncwright.sources.schemas import ACCOUNT, ACCOUNT_AUDIT, ACCOUNT_REPORT
 from syncwright.sources.tables import read_table

@@ -26,12 +26,12 @@ from syncwright.operators.changes import (
     distinct_changes,
     flatten_images,
     image_consistent,
-    replicas_by_day,
     snapshot_diff,
 )
 from syncwright.operators.constraints import check_delete_restrict
 from syncwright.operators.identity import assign_identity
 from syncwright.operators.scan import next_within_key
+from syncwright.operators.versions import replicas_by_day
 from syncwright.plans.context import REPLAY_AS_OF, RunContext, stamp
 from syncwright.sources.schemas import HOLDER_AUDIT, HOLDER_REPORT
 from syncwright.sources.tables import read_table

@@ -7,10 +7,11 @@ from collections import Counter
 from datetime import timedelta
 from functools import partial
 
+import pytest
 from pyspark.sql import functions as F
 from support import data_dir
 
-from syncwright.operators import scan
+from syncwright.operators import scan, versions
 from syncwright.operators.changes import distinct_changes
 from syncwright.plans import accounts, holders, owner_history, run_history
 from syncwright.plans.context import RunContext
@@ -86,6 +87,14 @@ def test_restatements_turn_published_snapshots_into_the_corrected_ones(spark):
         assert found == expected
 
 
+@pytest.mark.parametrize("plan, start, feed", [(accounts, "account_report", "account_feed")])
+def test_daily_snapshots_are_dealt_to_tasks_by_their_own_rows(spark, monkeypatch, plan, start, feed):
+    monkeypatch.setattr(plan, "replicas_by_day", partial(versions.replicas_by_day, rows_per_task=2000))
+    snapshots = plan.daily_replicas(*read_tables(spark, data_dir("sf0.001"), start, feed))
+    tasks = [r["count"] for r in snapshots.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(tasks) > 4000 and max(tasks) < 4000
+
+
 def test_owner_history_gives_both_replicas_at_any_moment(spark):
     root = data_dir("odd")
     tables = read_tables(spark, root, "account_report", "account_feed", "holder_report", "holder_feed")
