@@ -52,12 +52,12 @@ def _store(spark: SparkSession, job: str, root: str, dest: str | None) -> RunSto
     return RunStore(spark, dest or f"{job_folder(spark, job, root)}/{uuid.uuid4().hex}")
 
 
-def _write_days(store: RunStore, outputs: dict[str, DataFrame], until: str | None, ctx: RunContext) -> None:
+def _write_days(store: RunStore, outputs: dict[str, DataFrame], until: str | None, ctx: RunContext, gather: bool = True) -> None:
     """Write outputs by day, without days that are visible already, and make those up to ``until`` visible."""
     visible = store.committed_runs()
     days: dict[str, list[str]] = {}
     for name, df in outputs.items():
-        for run_id in store.write_runs(name, df.where(~F.col("run_id").isin(visible)) if visible else df):
+        for run_id in store.write_runs(name, df.where(~F.col("run_id").isin(visible)) if visible else df, gather):
             days.setdefault(run_id, []).append(name)
     store.commit_runs({run_id: names for run_id, names in days.items() if until and run_id <= until}, ctx.now)
 
@@ -181,6 +181,8 @@ def account_snapshot_restatements(spark: SparkSession, root: str, ctx: RunContex
     dated = found.where(begin <= end).withColumn("snapshot_date", F.explode(F.sequence(begin, end)))
     pairs = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for c in acc.FIELDS for side in ("before", "after")]
     restated = written(dated.select("snapshot_date", acc.KEY, "op", *pairs), "restatements")
-    corrected = acc.daily_replicas(start, feed).join(restated.select("snapshot_date").distinct(), "snapshot_date", "left_semi")
-    _write_days(_store(spark, "account_snapshot_restatements", root, dest), {"snapshots": corrected.withColumn("run_id", _run_id(F.col("snapshot_date")))}, "9999-12-31", ctx)
+    affected = F.broadcast(restated.select("snapshot_date").distinct())  # days at most, so the snapshots stay where they are
+    corrected = acc.daily_replicas(start, feed).join(affected, "snapshot_date", "left_semi")
+    outputs = {"snapshots": corrected.withColumn("run_id", _run_id(F.col("snapshot_date")))}
+    _write_days(_store(spark, "account_snapshot_restatements", root, dest), outputs, "9999-12-31", ctx, gather=False)
     return restated

@@ -114,9 +114,13 @@ class RunStore:
         row = self.spark.createDataFrame([(at, ",".join(outputs), self.attempt, run_id)], COMMIT_SCHEMA)
         row.drop("run_id").coalesce(1).write.mode("append").parquet(f"{self.root}/commits/run_id={run_id}")
 
-    def write_runs(self, output: str, df: DataFrame) -> set[str]:
-        """Write an output of many runs at once, given by a column run_id; returns the runs that have rows."""
-        attempts = df.repartition("run_id").withColumn("attempt", F.lit(self.attempt))
+    def write_runs(self, output: str, df: DataFrame, gather: bool = True) -> set[str]:
+        """Write an output of many runs at once, given by a column run_id; returns the runs that have rows.
+
+        A run's rows are brought together in few files, but a run too large for one task gets several.
+        Without ``gather`` every task writes its own rows, which spares their exchange.
+        """
+        attempts = (df.hint("rebalance", "run_id") if gather else df).withColumn("attempt", F.lit(self.attempt))
         attempts.write.mode("append").partitionBy("run_id", "attempt").parquet(f"{self.root}/{output}")
         found = self.spark.read.schema("run_id string, attempt string").parquet(f"{self.root}/{output}").where(F.col("attempt") == self.attempt)
         return {r["run_id"] for r in found.select("run_id").distinct().collect()}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import partial
 
 import pytest
@@ -87,12 +87,45 @@ def test_restatements_turn_published_snapshots_into_the_corrected_ones(spark):
         assert found == expected
 
 
-@pytest.mark.parametrize("plan, start, feed", [(accounts, "account_report", "account_feed")])
-def test_daily_snapshots_are_dealt_to_tasks_by_their_own_rows(spark, monkeypatch, plan, start, feed):
-    monkeypatch.setattr(plan, "replicas_by_day", partial(versions.replicas_by_day, rows_per_task=2000))
-    snapshots = plan.daily_replicas(*read_tables(spark, data_dir("sf0.001"), start, feed))
+def _account_tables(spark):
+    """A replica of 200 accounts, and a feed with 600 changes of 300 accounts on 20 days."""
+    row = "id % 7 AS client_id, 'cheque' AS account_type, {} AS interest_rate, timestamp_ntz '2024-01-01' AS modified_date"
+    start = spark.range(200).selectExpr("id AS account_number", *row.format("CAST(0.1 AS decimal(4,3))").split(", "))
+    image = "struct(" + row.format("'0.' || id % 5") + ")"
+    moment = "timestamp_ntz '2024-03-01' + make_dt_interval(id % 20, id % 3)"
+    op = "CASE WHEN id % 11 = 0 THEN 'DELETE' WHEN id < 300 THEN 'INSERT' ELSE 'UPDATE' END AS op"
+    feed = spark.range(600).selectExpr("id AS seq", op, "id % 300 AS account_number", f"{image} AS before", f"{image} AS after", f"{moment} AS commit_time", f"{moment} AS arrival_time")
+    return start, feed
+
+
+def _client_tables(spark):
+    """A replica of 5 clients, and a feed that changes 10 of them at 60 moments on 20 days."""
+    row = "'name ' || id % 4 AS last_name, 'Ann' AS first_name, timestamp_ntz '2024-01-01' AS modified_date"
+    start = spark.range(5).selectExpr("id AS client_id", *row.split(", "))
+    moment = "timestamp_ntz '2024-03-01' + make_dt_interval(id % 20, id % 7)"
+    op = "CASE WHEN id % 7 = 0 THEN 'DELETE' ELSE 'INSERT' END AS op"
+    feed = spark.range(60).selectExpr("id AS seq", op, "id % 10 AS client_id", f"struct({row}) AS before", f"struct({row}) AS after", f"{moment} AS commit_time", f"{moment} AS arrival_time")
+    return start, feed
+
+
+@pytest.mark.parametrize("plan, tables, rows_per_task", [(accounts, _account_tables, 500)])
+def test_daily_snapshots_are_dealt_to_tasks_by_their_own_rows(spark, monkeypatch, plan, tables, rows_per_task):
+    monkeypatch.setattr(plan, "replicas_by_day", partial(versions.replicas_by_day, rows_per_task=rows_per_task))
+    snapshots = plan.daily_replicas(*tables(spark))
     tasks = [r["count"] for r in snapshots.groupBy(F.spark_partition_id()).count().collect()]
-    assert sum(tasks) > 4000 and max(tasks) < 4000
+    assert sum(tasks) > 4 * rows_per_task and max(tasks) < 3 * rows_per_task
+
+
+def test_a_large_run_is_written_by_several_tasks(spark):
+    folder = _new_folder()
+    rows = spark.range(0, 200_000, 1, 8).select("id", F.lit("2024-03-01").alias("run_id"))
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    try:
+        assert RunStore(spark, folder).write_runs("rows", rows) == {"2024-03-01"}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    written = spark.read.parquet(f"{folder}/rows")
+    assert written.count() == 200_000 and len(written.inputFiles()) > 1
 
 
 def test_owner_history_gives_both_replicas_at_any_moment(spark):
@@ -113,12 +146,12 @@ def test_owner_history_gives_both_replicas_at_any_moment(spark):
 
 
 def test_owner_history_exchanges_ordinary_time_lines_once(spark, monkeypatch):
-    root = data_dir("odd")
-    history = owner_history.account_owner_history(spark, root)
+    tables = (*_account_tables(spark), *_client_tables(spark), datetime(2024, 1, 1))
+    history = owner_history.owner_history(*tables)
     assert history._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
-    # The same rows when time lines of more than ten rows count as too long for one task.
-    monkeypatch.setattr(owner_history, "by_length", partial(scan.by_length, longest=10))
-    assert _rows(owner_history.account_owner_history(spark, root)) == _rows(history)
+    # The same rows when time lines of more than two rows count as too long for one task.
+    monkeypatch.setattr(owner_history, "by_length", partial(scan.by_length, longest=2))
+    assert _rows(owner_history.owner_history(*tables)) == _rows(history)
 
 
 def test_running_max_across_segments(spark):
