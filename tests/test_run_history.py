@@ -108,7 +108,7 @@ def _client_tables(spark):
     return start, feed
 
 
-@pytest.mark.parametrize("plan, tables, rows_per_task", [(accounts, _account_tables, 500)])
+@pytest.mark.parametrize("plan, tables, rows_per_task", [(accounts, _account_tables, 500), (holders, _client_tables, 20)])
 def test_daily_snapshots_are_dealt_to_tasks_by_their_own_rows(spark, monkeypatch, plan, tables, rows_per_task):
     monkeypatch.setattr(plan, "replicas_by_day", partial(versions.replicas_by_day, rows_per_task=rows_per_task))
     snapshots = plan.daily_replicas(*tables(spark))
