@@ -116,6 +116,12 @@ def test_daily_snapshots_are_dealt_to_tasks_by_their_own_rows(spark, monkeypatch
     assert sum(tasks) > 4 * rows_per_task and max(tasks) < 3 * rows_per_task
 
 
+def test_daily_states_exchange_changes_and_replica_no_more_than_needed(spark):
+    start, feed = _account_tables(spark)
+    states = run_history.account_states(start, feed, F.to_date("commit_time"))
+    assert states._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 3
+
+
 def test_a_large_run_is_written_by_several_tasks(spark):
     folder = _new_folder()
     rows = spark.range(0, 200_000, 1, 8).select("id", F.lit("2024-03-01").alias("run_id"))
