@@ -10,6 +10,7 @@ encoding whole texts.
 from __future__ import annotations
 
 from collections.abc import Callable
+from string import punctuation
 
 import regex
 
@@ -22,16 +23,17 @@ PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L
 class _Pieces(Memory):
     """Encoded pieces by text."""
 
-    def __init__(self, encode: Callable[[str], bytes], prefix: str, limit: int):
+    def __init__(self, encode: Callable[[str], bytes], prefix: str, limit: int, marks: _Pieces | None = None):
         super().__init__(limit)
         self.encode, self.prefix = encode, prefix
+        self.marks = self if marks is None else marks
 
     def __missing__(self, piece: str) -> bytes:
-        word, last = piece[:-1], piece[-1:]
+        word = piece.rstrip(punctuation)
         if piece.isalpha():  # letters alone are one match of the pattern
             ids = self.encode(self.prefix + piece)
-        elif last in ".,;:!?" and word.isalpha():  # and so are they before a mark
-            ids = self[word] + self.encode(last)
+        elif word.isalpha():  # and so are they before marks, which are the next match
+            ids = self[word] + self.marks[piece[len(word) :]]
         else:
             ids = b"".join(map(self.encode, PATTERN.findall(self.prefix + piece)))
         return self.keep(piece, ids, len(piece) + len(ids))
@@ -46,7 +48,7 @@ class ChunkEncoder:
 
     def __init__(self, encode: Callable[[str], bytes], limit: int = 192 << 20):
         self.first = _Pieces(encode, "", limit // 2)  # pieces at the start of a line
-        self.spaced = _Pieces(encode, " ", limit // 2)  # pieces after a space
+        self.spaced = _Pieces(encode, " ", limit // 2, marks=self.first)  # pieces after a space
         self.newline = encode("\n")
 
     def forget(self) -> None:
@@ -57,14 +59,12 @@ class ChunkEncoder:
         """The ids of a whole text; none for a null or empty one."""
         if not text:
             return b""
-        words = text.split()
-        gaps = len(words) - 1
-        # Only single characters between words, and all of them spaces or line breaks.
-        if not len(text) - len("".join(words)) == gaps == text.count(" ") + text.count("\n"):
-            return b"".join(map(self.first.__getitem__, PATTERN.findall(text)))
         parts = []
         for line in text.split("\n"):
             head, *rest = line.split(" ")
+            # Only single spaces between words. Printable text has no other white space.
+            if not head or "" in rest or not (line.isprintable() or line.split() == [head, *rest]):
+                return b"".join(map(self.first.__getitem__, PATTERN.findall(text)))
             parts.append(self.first[head])
             parts += map(self.spaced.__getitem__, rest)
             parts.append(self.newline)

@@ -45,11 +45,16 @@ def byte_characters() -> dict[int, str]:
 @lru_cache(maxsize=1)
 def text_encoder(tokenizer: str) -> ChunkEncoder:
     """Encoder of a byte-level BPE tokenizer given as JSON; a worker keeps it between tasks, without the pieces it remembers."""
-    model, characters = Tokenizer.from_str(tokenizer).model, byte_characters()
+    library, characters = Tokenizer.from_str(tokenizer), byte_characters()
+    tokenize, space = library.model.tokenize, characters[ord(" ")]
+    packed = {i: struct.pack("<I", i) for i in library.get_vocab().values()}
 
     def encode(word: str) -> bytes:
-        tokens = model.tokenize(word.encode("utf-8", "replace").decode("latin-1").translate(characters))
-        return struct.pack(f"<{len(tokens)}I", *(t.id for t in tokens))
+        if word.isascii() and word.isprintable():  # all but the space stand for themselves
+            tokens = tokenize(word.replace(" ", space))
+        else:
+            tokens = tokenize(word.encode("utf-8", "replace").decode("latin-1").translate(characters))
+        return b"".join([packed[t.id] for t in tokens])
 
     return ChunkEncoder(encode)
 
