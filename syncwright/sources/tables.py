@@ -32,10 +32,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder below the shared checkpoint folder, and read from there.
 
     Its plan runs once, however many consumers the result has, and a lost executor costs no more than
-    the tasks it was running.
+    the tasks it was running. Wide intermediate rows are read once or twice only, so they are packed
+    tightly to spare the shared folder.
     """
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 from collections import Counter
 from datetime import datetime, timedelta
@@ -18,7 +19,7 @@ from syncwright.plans.context import RunContext
 from syncwright.sources.layers import LayeredTable
 from syncwright.sources.runs import RunStore
 from syncwright.sources.schemas import ACCOUNT_AUDIT, HOLDER_AUDIT
-from syncwright.sources.tables import read_table, read_tables
+from syncwright.sources.tables import read_table, read_tables, written
 
 
 def _rows(df):
@@ -165,3 +166,15 @@ def test_running_max_across_segments(spark):
     df = spark.createDataFrame([(k, i, v) for k in (1, 2) for i, v in enumerate(values)], "k long, at long, v long")
     found = {(r.k, r.at): r.v for r in scan.running_max(df, "k", "at", ["v"], rows_per_segment=3).collect()}
     assert found == {(k, i): max((v for v in values[: i + 1] if v is not None), default=None) for k in (1, 2) for i in range(len(values))}
+
+
+def test_intermediate_tables_take_less_room_than_plain_files(spark, tmp_path):
+    rows = spark.range(20_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"))
+    rows.write.parquet(str(tmp_path / "plain"))
+
+    def size(df) -> int:
+        return sum(os.path.getsize(file.removeprefix("file://")) for file in df.inputFiles())
+
+    packed = written(rows, "packed")
+    assert packed.exceptAll(rows).isEmpty() and packed.count() == 20_000
+    assert size(packed) < 0.75 * size(spark.read.parquet(str(tmp_path / "plain")))
