@@ -25,6 +25,9 @@ SIMILARITY = 75  # per cent of the union that two documents must share
 BUCKET_BITS = 7
 BUCKETS = 1 << BUCKET_BITS
 MANTISSA_BITS = 10
+BLOCK = 512  # documents in a block of a large bucket
+BLOCK_SHINGLES = 1_000_000  # that they hold together, about
+COLUMNS = 4096  # shingles that are counted at once
 BAND = 4  # registers of 16 bits in a band: together one 64-bit key
 HASH_BITS = 64 - BUCKET_BITS
 BUCKET_STARTS = np.arange(BUCKETS, dtype=np.uint64) << np.uint64(HASH_BITS)
@@ -128,6 +131,57 @@ def confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b").mapInArrow(hashing(similar), "a long, b long")
 
 
+def joining(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that join the rows (doc_id, component, text) wherever similar ones are in different components.
+
+    All rows are compared by their full shingle sets, but each yields one link at most.
+    """
+    rows = pa.Table.from_batches(batches)
+    sets = [shingles(text.as_py(), WORDS) for text in rows["text"]]
+    sizes = np.array([len(s) for s in sets])
+    _, column, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    row, shared = np.repeat(np.arange(len(sets)), sizes), holders > 1
+    row, column = row[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(shared.sum()), COLUMNS):
+        part = slice(*np.searchsorted(column, [start, start + COLUMNS]))
+        holds = np.zeros((len(sets), COLUMNS), np.float32)
+        holds[row[part], column[part] - start] = 1
+        common += holds @ holds.T
+    similar = (common > 0) & (100 * common >= SIMILARITY * (sizes[:, None] + sizes - common))
+    np.fill_diagonal(similar, True)
+
+    first, before = np.arange(len(sets)), None
+    while not np.array_equal(first, before):
+        before, first = first, np.where(similar, first, len(sets)).min(axis=1)
+    doc_id, component = rows["doc_id"].to_numpy(), rows["component"].to_numpy()
+    kept = component != component[first]
+    yield pa.RecordBatch.from_arrays([pa.array(doc_id[first[kept]]), pa.array(doc_id[kept])], ["a", "b"])
+
+
+def remaining(placed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Links (a, b) between components that share a bucket: ``placed`` has band, key, doc_id, component and n_shingles.
+
+    Buckets of up to three documents are left out, as their smallest and largest ids were
+    compared with all others. A large bucket is dealt into blocks, and each two of its blocks are
+    compared in a group of their own, so memory is bounded and no pair becomes a row. The
+    comparisons still grow with the square of such a bucket.
+    """
+    members = F.struct(F.count("doc_id"), F.min("doc_id"), F.max("doc_id"), F.bit_xor(F.xxhash64("doc_id"))).alias("members")
+    blocks = F.ceil(F.greatest(F.count("doc_id") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    ends = [F.min("component").alias("low"), F.max("component").alias("high"), F.count("doc_id").alias("n")]
+    apart = placed.groupBy("band", "key").agg(members, blocks, *ends).where("low < high AND n > 3")
+    apart = apart.groupBy("members").agg(F.min(F.struct("band", "key", "blocks")).alias("bucket")).select("bucket.*")  # bands often share buckets
+    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    dealt = placed.join(apart, ["band", "key"]).select("band", "key", "doc_id", "component", "blocks", block.alias("block"))
+    others = F.expr("CASE WHEN blocks = 1 THEN array(0) ELSE array_remove(sequence(0, blocks - 1), block) END")
+    dealt = dealt.withColumn("other", F.explode(others)).withColumns({"x": F.least("block", "other"), "y": F.greatest("block", "other")})
+    dealt = stored(dealt.select("band", "key", "x", "y", "doc_id", "component"), "apart").join(texts, "doc_id")
+    return dealt.groupBy("band", "key", "x", "y").applyInArrow(lambda rows: pa.Table.from_batches(hashing(joining)(rows.to_batches())), "a long, b long")
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Group near-duplicates of ``docs`` (doc_id, text): doc_id, n_shingles, component_id, kept.
 
@@ -137,9 +191,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     count as one document and stay or go together; rows without an id stay on their own.
 
     Equal sets are grouped first and only one document stands for them. In each bucket of a
-    band, all documents are compared with the smallest and the largest id; whatever these links
-    leave apart is then compared pair by pair, so no link that could join two groups is lost,
-    and a large group never yields all its pairs.
+    band, all documents are compared with the smallest and the largest id; buckets that these
+    links leave apart are then compared in whole blocks, so no link that could join two groups is
+    lost, and a large group never yields all its pairs.
     """
     sketched = stored(sketches(docs), "sketches")
     with_words = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
@@ -158,17 +212,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     groups = connected(links)
 
     placed = shared.select("band", "key", "doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    apart = placed.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band", "key")
-    earlier = single.select("doc_id", "n_shingles", "bands")
-    left = placed.join(apart, ["band", "key"]).join(earlier, "doc_id").withColumn("bands", F.slice("bands", 1, F.col("band")))
-    left = stored(left.select("band", "key", "doc_id", "component", "n_shingles", "bands"), "apart")
-    a, b = (left.select("band", "key", *(F.col(c).alias(f"{c}_{n}") for c in ("doc_id", "component", "n_shingles", "bands"))) for n in "ab")
-    # A pair comes from the first band that it shares, not from each of them.
-    first_shared = ~F.exists(F.zip_with("bands_a", "bands_b", lambda x, y: x == y), lambda same: same)
-    fits = _sizes_fit(F.col("n_shingles_a"), F.col("n_shingles_b"))
-    rest = a.join(b, ["band", "key"]).where(F.expr("doc_id_a < doc_id_b AND component_a != component_b") & fits & first_shared)
-    rest = rest.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).join(tried, ["a", "b"], "left_anti")
-    more = stored(confirmed(promising(rest, single), texts), "links")
+    more = stored(remaining(placed.join(single.select("doc_id", "n_shingles"), "doc_id"), texts), "links")
     if not more.isEmpty():
         groups = connected(links.union(more))
 
