@@ -170,7 +170,8 @@ def remaining(placed: DataFrame, texts: DataFrame) -> DataFrame:
     comparisons still grow with the square of such a bucket.
     """
     members = F.struct(F.count("doc_id"), F.min("doc_id"), F.max("doc_id"), F.bit_xor(F.xxhash64("doc_id"))).alias("members")
-    blocks = F.ceil(F.greatest(F.count("doc_id") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int").alias("blocks")
+    blocks = F.ceil(F.greatest(F.count("doc_id") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES))
+    blocks = F.least(blocks, F.count("doc_id")).cast("int").alias("blocks")
     ends = [F.min("component").alias("low"), F.max("component").alias("high"), F.count("doc_id").alias("n")]
     apart = placed.groupBy("band", "key").agg(members, blocks, *ends).where("low < high AND n > 3")
     apart = apart.groupBy("members").agg(F.min(F.struct("band", "key", "blocks")).alias("bucket")).select("bucket.*")  # bands often share buckets
